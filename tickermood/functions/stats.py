@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
-def pearson(y: Column, x: Column) -> Column:
+def pearson(y: Column, x: Column, w=None) -> Column:
     """Pearson correlation over rows where both are present.
 
     NULL when fewer than two such rows exist or either side is constant; the
-    co-moments come from Spark's numerically stable ``regr_*`` aggregates, so
-    it also works as a window aggregate.
+    co-moments come from Spark's numerically stable ``regr_*`` aggregates. Pass a
+    window spec ``w`` to evaluate it over a frame instead of a group.
     """
-    sxx = F.regr_sxx(y, x)
-    syy = F.regr_syy(y, x)
-    sxy = F.regr_sxy(y, x)
+    def agg(c: Column) -> Column:
+        return c.over(w) if w is not None else c
+
+    sxx = agg(F.regr_sxx(y, x))
+    syy = agg(F.regr_syy(y, x))
+    sxy = agg(F.regr_sxy(y, x))
     r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
     clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     return F.when((sxx > 0) & (syy > 0), clipped)

@@ -169,3 +169,16 @@ def sort_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     # Part files are numbered in range order, so reading the folder and sorting
     # again costs one sort of an already ordered table.
     return B.sort_series(spark.read.parquet(path))
+
+
+def csv_sink_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the clean bars as CSV twice into one folder (the second write
+    replaces the first) and reads them back with the clean-bars schema."""
+    from tickermood.schemas import CLEAN_BARS
+    from tickermood.sources.csv_io import csv_scan, csv_sink
+
+    path = workspace.join(out_dir or workspace.job_dir(spark, "csv_sink"), "clean_bars_csv")
+    bars = C.clean_bars(spark, tables_dir)
+    csv_sink(bars, path)
+    csv_sink(bars, path)
+    return csv_scan(spark, path, CLEAN_BARS, multi_line=False)
