@@ -138,19 +138,22 @@ def _step_grads(x: np.ndarray, y: np.ndarray, w: dict[str, np.ndarray]):
 
 
 STATE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("chunk", T.IntegerType()),
     T.StructField("rows", T.LongType()),
     T.StructField("loss_sum", T.DoubleType()),
     T.StructField("steps", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("idx", T.IntegerType()),
-    T.StructField("value", T.DoubleType()),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
 ])
+# Parameters travel in chunks of this many values, so the per-epoch reduction is
+# a keyed sum over a few hundred rows whatever the number of tasks.
+CHUNK = 2048
 
 
 def _epoch_fn(bc_state, lr: float, batch: int, seed: int, epoch: int,
               beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8):
     """Per partition: shuffled mini-batch Adam from the broadcast state; emits the
-    partition's parameters and moments (one row per number) weighted by its rows."""
+    partition's parameters and moments, weighted by its rows, in chunks."""
     def run(batches):
         from pyspark import TaskContext
 
@@ -184,16 +187,19 @@ def _epoch_fn(bc_state, lr: float, batch: int, seed: int, epoch: int,
                 vh = v[n] / (1 - beta2 ** t)
                 w[n] = w[n] - lr * mh / (np.sqrt(vh) + eps)
         rows = len(y)
-        parts = []
+        kinds, chunks, values = [], [], []
         for kind, d in (("p", w), ("m", m), ("v", v)):
-            vec = _flatten(d)
-            parts.append(pd.DataFrame({
-                "rows": rows, "loss_sum": 0.0, "steps": 0, "kind": kind,
-                "idx": np.arange(len(vec), dtype=np.int32), "value": vec * rows,
-            }))
-        parts.append(pd.DataFrame({"rows": [rows], "loss_sum": [loss_sum], "steps": [steps * rows],
-                                   "kind": ["meta"], "idx": [0], "value": [0.0]}))
-        yield pd.concat(parts, ignore_index=True)
+            vec = _flatten(d) * rows
+            for c, start in enumerate(range(0, len(vec), CHUNK)):
+                kinds.append(kind)
+                chunks.append(c)
+                values.append(vec[start:start + CHUNK])
+        n = len(kinds)
+        yield pd.DataFrame({
+            "kind": kinds + ["meta"], "chunk": chunks + [0], "rows": [rows] * (n + 1),
+            "loss_sum": [0.0] * n + [loss_sum], "steps": [0] * n + [steps * rows],
+            "values": values + [np.zeros(0)],
+        })
 
     return run
 
@@ -202,12 +208,18 @@ def run_epoch(train: DataFrame, state: dict, lr: float, batch: int, seed: int, e
     """One epoch over ``train`` (columns ticker, date, features, target). Returns the
     row-weighted average of every partition's parameters and moments, and the mean
     training loss over rows. The average is a keyed sum in Spark; the driver
-    receives one value per parameter."""
+    receives the model once, in a few hundred chunks."""
     sc = train.sparkSession.sparkContext
     bc = sc.broadcast(state)
     out = train.mapInPandas(_epoch_fn(bc, lr, batch, seed, epoch), STATE_SCHEMA)
-    sums = out.groupBy("kind", "idx").agg(F.sum("value").alias("s"), F.sum("rows").alias("r"),
-                                         F.sum("loss_sum").alias("l"), F.sum("steps").alias("st"))
+    summed = F.aggregate(
+        F.collect_list("values"),
+        F.array_repeat(F.lit(0.0), F.max(F.size("values"))),
+        lambda acc, x: F.zip_with(acc, x, lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))),
+    )
+    sums = out.groupBy("kind", "chunk").agg(
+        summed.alias("s"), F.sum("rows").alias("r"), F.sum("loss_sum").alias("l"), F.sum("steps").alias("st")
+    )
     rows = sums.collect()
     bc.unpersist()
     meta = next(r for r in rows if r["kind"] == "meta")
@@ -216,7 +228,9 @@ def run_epoch(train: DataFrame, state: dict, lr: float, batch: int, seed: int, e
     new = {k: np.zeros(size) for k in ("p", "m", "v")}
     for r in rows:
         if r["kind"] in new:
-            new[r["kind"]][r["idx"]] = r["s"] / total
+            start = r["chunk"] * CHUNK
+            vals = np.asarray(r["s"], dtype=np.float64) / total
+            new[r["kind"]][start:start + len(vals)] = vals
     steps = int(round(meta["st"] / total))
     nxt = dict(state, params=new["p"], m=new["m"], v=new["v"], t=int(state["t"]) + steps)
     return nxt, meta["l"] / total

@@ -29,7 +29,11 @@ def complete_rows(merged: DataFrame) -> DataFrame:
 
 def model_inputs(spark: SparkSession, tables_dir: str):
     """(complete rows, fitted scaler table, scaler params, scaled rows)."""
-    complete = complete_rows(C.merged_table(spark, tables_dir))
+    return inputs_from_merged(C.merged_table(spark, tables_dir))
+
+
+def inputs_from_merged(merged: DataFrame):
+    complete = complete_rows(merged)
     scaler = FT.fit_minmax(complete)
     params = FT.scaler_params(scaler)
     return complete, scaler, params, FT.scaled_features(complete, params)
@@ -170,10 +174,10 @@ def _training_sets(spark: SparkSession, ex: DataFrame, out_dir: str):
 HISTORY_SCHEMA = "epoch int, train_loss double, val_loss double, learning_rate double, is_best boolean"
 
 
-def train_model(spark: SparkSession, tables_dir: str, out_dir: str):
+def train_model(spark: SparkSession, merged: DataFrame, out_dir: str):
     """Fit the scaler, build and split the examples, train; writes scaler, best
     weights, examples and the loss history under ``out_dir``."""
-    _, scaler, params, scaled = model_inputs(spark, tables_dir)
+    _, scaler, params, scaled = inputs_from_merged(merged)
     ex = FT.sequence_windows(scaled)
     split, train, val, test = _training_sets(spark, ex, out_dir)
     weights, history = NN.train(train, val, seed=SEED)
@@ -186,7 +190,7 @@ def train_model(spark: SparkSession, tables_dir: str, out_dir: str):
 
 def train_forecaster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or workspace.job_dir(spark, "train_forecaster")
-    return train_model(spark, tables_dir, out_dir)[1]
+    return train_model(spark, C.merged_table(spark, tables_dir), out_dir)[1]
 
 
 def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -194,12 +198,11 @@ def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
     return workspace.join(workspace.shared_root(spark), "tickermood", "models", key)
 
 
-def train_next_day_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The training job: stores scaler and best weights, writes test metrics
-    overall and per ticker, and returns them."""
-    out_dir = out_dir or default_model_dir(spark, tables_dir)
-    weights, _, test = train_model(spark, tables_dir, out_dir)
-    _, stored = load_model(spark, out_dir)
+def train_from_merged(spark: SparkSession, merged: DataFrame, model_dir: str) -> DataFrame:
+    """The training job over a merged table: stores scaler and best weights under
+    ``model_dir``, writes test metrics overall and per ticker, returns them."""
+    _, _, test = train_model(spark, merged, model_dir)
+    _, stored = load_model(spark, model_dir)
     pred = NN.predict(test, stored)
     overall = MT.regression_metrics(pred).select(
         F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("ticker"), "n", "rmse", "mae", "r2"
@@ -207,7 +210,27 @@ def train_next_day_model(spark: SparkSession, tables_dir: str, out_dir: str | No
     per = MT.regression_metrics(pred, group=["ticker"]).select(
         F.lit("ticker").alias("scope"), "ticker", "n", "rmse", "mae", "r2"
     )
-    return C.write_table(overall.unionByName(per), workspace.join(out_dir, "metrics"))
+    return C.write_table(overall.unionByName(per), workspace.join(model_dir, "metrics"))
+
+
+def forecast_from_store(spark: SparkSession, merged: DataFrame, model_dir: str, out_path: str) -> DataFrame:
+    """The prediction job over a merged table with the stored scaler and weights;
+    writes the forecast file (CSV with header) and returns the forecast."""
+    from tickermood.sources.csv_io import csv_sink
+
+    scaler, weights = load_model(spark, model_dir)
+    params = FT.scaler_params(scaler)
+    scaled = FT.scaled_features(complete_rows(merged), params)
+    out = C.write_table(forecast(scaled, params, weights), out_path)
+    csv_sink(out.coalesce(1), out_path + "_csv")
+    return out
+
+
+def train_next_day_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training job: stores scaler and best weights, writes test metrics
+    overall and per ticker, and returns them."""
+    out_dir = out_dir or default_model_dir(spark, tables_dir)
+    return train_from_merged(spark, C.merged_table(spark, tables_dir), out_dir)
 
 
 def forecast_next_day_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
@@ -215,13 +238,9 @@ def forecast_next_day_job(spark: SparkSession, tables_dir: str, model_dir: str |
     """The prediction job: reloads the stored scaler and weights (training first
     when none are stored), forecasts every ticker and writes the forecast."""
     model_dir = model_dir or default_model_dir(spark, tables_dir)
+    merged = C.merged_table(spark, tables_dir)
     try:
-        scaler, weights = load_model(spark, model_dir)
+        load_model(spark, model_dir)
     except AnalysisException:
-        train_next_day_model(spark, tables_dir, model_dir)
-        scaler, weights = load_model(spark, model_dir)
-    params = FT.scaler_params(scaler)
-    complete = complete_rows(C.merged_table(spark, tables_dir))
-    scaled = FT.scaled_features(complete, params)
-    out_dir = out_dir or workspace.join(model_dir, "forecast")
-    return C.write_table(forecast(scaled, params, weights), out_dir)
+        train_from_merged(spark, merged, model_dir)
+    return forecast_from_store(spark, merged, model_dir, out_dir or workspace.join(model_dir, "forecast"))

@@ -1,0 +1,113 @@
+"""Versioned tables with a commit log, for jobs that must survive a stop.
+
+A commit writes every table of the new state into a fresh version folder and
+then appends one row (version, batch id) to the log. Readers take the newest
+logged version, so a stop before the log row leaves the previous state intact,
+and the unfinished batch is simply redone. A batch id already in the log is
+skipped, which makes replays harmless. All files go through Spark's writers, so
+the root can be any Hadoop-compatible shared folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.utils import AnalysisException
+
+from tickermood import workspace
+
+LOG_SCHEMA = "version long, batch_id string, folder string"
+
+
+class VersionedState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._log_path = workspace.join(self.root, "commits")
+
+    def log(self) -> list:
+        """Committed (version, batch_id, folder) rows, oldest first; one per batch."""
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
+        except AnalysisException:
+            return []
+        return sorted(rows, key=lambda r: r["version"])
+
+    def version(self) -> tuple[int, str | None]:
+        log = self.log()
+        if not log:
+            return 0, None
+        return log[-1]["version"], log[-1]["folder"]
+
+    def applied(self, batch_id: str) -> bool:
+        return self.folder_of(batch_id) is not None
+
+    def folder_of(self, batch_id: str) -> str | None:
+        """Version folder written by the commit of ``batch_id``, if committed."""
+        for r in self.log():
+            if r["batch_id"] == batch_id:
+                return r["folder"]
+        return None
+
+    def read(self, name: str, schema) -> DataFrame:
+        """Table ``name`` of the newest committed version (empty before any commit)."""
+        _, folder = self.version()
+        if folder is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(workspace.join(folder, name))
+
+    def commit(self, batch_id: str, tables: dict[str, DataFrame]) -> bool:
+        """Write ``tables`` as the next version and log it; False if ``batch_id``
+        was already committed."""
+        if self.applied(batch_id):
+            return False
+        version, _ = self.version()
+        folder = workspace.join(self.root, "versions", f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(workspace.join(folder, name))
+        entry = self.spark.createDataFrame([(version + 1, batch_id, folder)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        return True
+
+
+def latest_wins(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the greatest ``order``; an idempotent, order-free merge."""
+    values = [c for c in df.columns if c not in keys]
+    return (
+        df.groupBy(*keys)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order])).alias("_row"))
+        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    )
+
+
+class KeyedTable:
+    """A table keyed by ``keys`` where a later ``order`` replaces an earlier row.
+
+    ``merge`` rewrites the table as a new version: union of the current rows and
+    the batch, reduced by key (a partial aggregation, no global sort).
+    """
+
+    TABLE = "rows"
+
+    def __init__(self, spark: SparkSession, root: str, schema, keys: list[str], order: list[str]):
+        self.state = VersionedState(spark, root)
+        self.schema = schema
+        self.keys = keys
+        self.order = order
+
+    def read(self) -> DataFrame:
+        return self.state.read(self.TABLE, self.schema)
+
+    def merge(self, batch: DataFrame, batch_id: str, extra: dict[str, DataFrame] | None = None) -> bool:
+        """Merge ``batch``; ``extra`` tables (computed against the state before the
+        merge) are committed in the same version, atomically with it."""
+        if self.state.applied(batch_id):
+            return False
+        cols = [f.name for f in self.schema.fields]
+        combined = self.read().unionByName(batch.select(*cols))
+        merged = latest_wins(combined, self.keys, self.order).select(*cols)
+        tables = dict(extra or {})
+        tables[self.TABLE] = merged
+        # Extra tables are written first, while the previous version is current.
+        return self.state.commit(batch_id, dict(sorted(tables.items(), key=lambda kv: kv[0] == self.TABLE)))
