@@ -142,13 +142,13 @@ def with_exponential_averages(
 
 
 def with_indicators(df: DataFrame, by=("ticker",), order="date") -> DataFrame:
-    """All ten indicators on every row; one shuffle by the series key serves the
-    grouped pass and every window."""
-    out = with_exponential_averages(df, by=by, order=order)
+    """All ten indicators on every row. The native windows run first and the
+    grouped Arrow pass after them, so both share one shuffle by the series key
+    (the grouped pass's output partitioning is opaque to the planner)."""
     w = series_window(by, (order,))
     close = F.col("close")
     upper, lower = bollinger(close, 20, 2.0, w)
-    return out.withColumns({
+    windowed = df.withColumns({
         "sma_14": sma(close, 14, w),
         "rsi_14": rsi(close, 14, w),
         "bb_upper": upper,
@@ -156,3 +156,4 @@ def with_indicators(df: DataFrame, by=("ticker",), order="date") -> DataFrame:
         "momentum_10": momentum(close, 10, w),
         "obv": obv(close, F.col("volume"), w),
     })
+    return with_exponential_averages(windowed, by=by, order=order)
