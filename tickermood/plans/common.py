@@ -64,9 +64,8 @@ def raw_posts(
     """The raw posts the sentiment job reads: current posts of the known
     communities (forum spelling) in the look-back window that name an
     instrument, the newest ``limit`` per community, with comments rolled up."""
-    posts = read_table(spark, tables_dir, "forum_posts")
-    posts = P.lookback_filter(posts, as_of, days)  # literal bound on created_utc: pushed to the scan
-    posts = P.latest_posts(posts)
+    posts = P.latest_posts(read_table(spark, tables_dir, "forum_posts"))
+    posts = P.lookback_filter(posts, as_of, days)
     posts = P.canonical_community(posts, read_table(spark, tables_dir, "forums"))
     aliases = P.instrument_aliases(read_table(spark, tables_dir, "instruments"))
     posts = P.match_keywords(posts, aliases)

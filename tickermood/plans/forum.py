@@ -108,3 +108,47 @@ def ticker_mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.mention_counts(P.mentions(raw, aliases), labelled).select(
         "ticker", "date", "mentions", "count_positive", "count_negative"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the landed tables, stating what a query returns; tests compare
+# each query with its SQL.
+
+_CURRENT_POSTS_CTE = """
+WITH posts AS (
+  SELECT * FROM forum_posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1)
+"""
+
+LOOKBACK_FILTER_SQL = _CURRENT_POSTS_CTE + """
+SELECT post_id, created_utc FROM posts
+WHERE created_utc >= epoch(TIMESTAMP '2010-12-03 00:00:00')
+"""
+
+NEWEST_POSTS_SQL = _CURRENT_POSTS_CTE + """
+SELECT community, post_id, created_utc, CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY community ORDER BY created_utc DESC, post_id DESC) AS rank
+      FROM posts) t
+WHERE rank <= 3000
+"""
+
+DEDUP_FORUM_COMMENTS_SQL = """
+SELECT comment_id, post_id, parent_id, position, author, body, score, created_utc, fetched_at
+FROM forum_comments
+QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC) = 1
+"""
+
+COMMENT_ROLLUP_SQL = """
+WITH c AS (
+  SELECT * FROM forum_comments
+  QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC) = 1),
+top AS (
+  SELECT post_id, position, comment_id, coalesce(body, '') AS body,
+         row_number() OVER (PARTITION BY post_id ORDER BY position, comment_id) AS rn,
+         count(*) OVER (PARTITION BY post_id) AS n_top
+  FROM c WHERE parent_id IS NULL)
+SELECT post_id, string_agg(body, ' ||| ' ORDER BY position, comment_id) AS comments,
+       CAST(count(*) AS INTEGER) AS n_joined, CAST(max(n_top) AS BIGINT) AS n_top_level
+FROM top WHERE rn <= 100
+GROUP BY post_id
+"""

@@ -182,3 +182,95 @@ def csv_sink_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     csv_sink(bars, path)
     csv_sink(bars, path)
     return csv_scan(spark, path, CLEAN_BARS, multi_line=False)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the landed tables (registered as views under their names),
+# stating what a query returns; tests compare each query with its SQL. NaN is
+# tested through its text form: DuckDB's isnan() trusts Parquet statistics that
+# leave NaN out.
+
+_CLEAN_BARS_CTE = """
+WITH ranked AS (
+  SELECT *, CAST(timezone('UTC', bar_time) AS DATE) AS date,
+         row_number() OVER (PARTITION BY ticker, CAST(timezone('UTC', bar_time) AS DATE)
+                            ORDER BY fetched_at DESC, bar_time DESC) AS rn
+  FROM price_bars),
+clean AS (
+  SELECT ticker, date,
+         CASE WHEN CAST(open AS VARCHAR) LIKE '%nan' THEN NULL ELSE open END AS open,
+         CASE WHEN CAST(high AS VARCHAR) LIKE '%nan' THEN NULL ELSE high END AS high,
+         CASE WHEN CAST(low AS VARCHAR) LIKE '%nan' THEN NULL ELSE low END AS low,
+         CASE WHEN CAST(close AS VARCHAR) LIKE '%nan' THEN NULL ELSE close END AS close,
+         volume, dividends, stock_splits
+  FROM ranked WHERE rn = 1)
+"""
+
+LAND_PRICE_BARS_SQL = _CLEAN_BARS_CTE + "SELECT * FROM clean"
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT ticker, date, CASE WHEN CAST(close AS VARCHAR) LIKE '%nan' THEN NULL ELSE close END AS close, volume, fetched_at
+FROM (
+  SELECT *, CAST(timezone('UTC', bar_time) AS DATE) AS date,
+         row_number() OVER (PARTITION BY ticker, CAST(timezone('UTC', bar_time) AS DATE)
+                            ORDER BY fetched_at, bar_time) AS rn
+  FROM price_bars) t
+WHERE rn = 1
+"""
+
+NORMALIZE_DATE_SQL = """
+SELECT b.ticker, b.bar_time, b.fetched_at,
+       CAST(timezone('UTC', b.bar_time) AS DATE) AS date_utc,
+       CAST(timezone(i.exchange_tz, b.bar_time) AS DATE) AS date_local
+FROM price_bars b LEFT JOIN instruments i ON b.ticker = i.ticker
+"""
+
+MOMENTUM_SQL = _CLEAN_BARS_CTE + """
+SELECT ticker, date, close - lag(close, 10) OVER (PARTITION BY ticker ORDER BY date) AS momentum_10
+FROM clean
+"""
+
+OBV_SQL = _CLEAN_BARS_CTE + """
+SELECT ticker, date, CAST(sum(step) OVER (PARTITION BY ticker ORDER BY date
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS obv
+FROM (SELECT ticker, date,
+             CASE WHEN close > lag(close) OVER (PARTITION BY ticker ORDER BY date) THEN coalesce(volume, 0)
+                  WHEN close < lag(close) OVER (PARTITION BY ticker ORDER BY date) THEN -coalesce(volume, 0)
+                  ELSE 0 END AS step
+      FROM clean) s
+"""
+
+FORWARD_FILL_SQL = _CLEAN_BARS_CTE + """
+SELECT ticker, date,
+       last_value(open IGNORE NULLS) OVER w AS open,
+       last_value(high IGNORE NULLS) OVER w AS high,
+       last_value(low IGNORE NULLS) OVER w AS low,
+       last_value(close IGNORE NULLS) OVER w AS close,
+       last_value(volume IGNORE NULLS) OVER w AS volume
+FROM clean
+WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+PRICE_HISTORY_SQL = _CLEAN_BARS_CTE + """
+SELECT * FROM clean
+WHERE ticker IN (SELECT ticker FROM instruments WHERE exchange = 'NXS')
+  AND date >= DATE '2010-12-03' AND date < DATE '2026-12-01'
+"""
+
+BAR_QUALITY_REPORT_SQL = """
+WITH b AS (
+  SELECT ticker, bar_time, fetched_at, CAST(timezone('UTC', bar_time) AS DATE) AS date, volume,
+         CASE WHEN CAST(open AS VARCHAR) LIKE '%nan' THEN NULL ELSE open END AS o,
+         CASE WHEN CAST(high AS VARCHAR) LIKE '%nan' THEN NULL ELSE high END AS h,
+         CASE WHEN CAST(low AS VARCHAR) LIKE '%nan' THEN NULL ELSE low END AS l,
+         CASE WHEN CAST(close AS VARCHAR) LIKE '%nan' THEN NULL ELSE close END AS c
+  FROM price_bars),
+r AS (
+  SELECT *, 'missing_price' AS reason FROM b WHERE o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL
+  UNION ALL SELECT *, 'nonpositive_price' FROM b WHERE o <= 0 OR h <= 0 OR l <= 0 OR c <= 0
+  UNION ALL SELECT *, 'high_below' FROM b WHERE h < greatest(coalesce(o, l, c), coalesce(l, o, c), coalesce(c, o, l))
+  UNION ALL SELECT *, 'low_above' FROM b WHERE l > least(coalesce(o, h, c), coalesce(h, o, c), coalesce(c, o, h))
+  UNION ALL SELECT *, 'missing_volume' FROM b WHERE volume IS NULL
+  UNION ALL SELECT *, 'negative_volume' FROM b WHERE volume < 0)
+SELECT DISTINCT ticker, bar_time, fetched_at, date, reason FROM r
+"""
