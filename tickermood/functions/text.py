@@ -74,8 +74,8 @@ def tokens(c: Column) -> Column:
 def remove_stopwords(c: Column, stopwords=None) -> Column:
     """Tokenise, drop stop words, join the rest with single spaces ('' if none)."""
     words = list(stopwords if stopwords is not None else english_stopwords())
-    stop = F.array(*[F.lit(w) for w in words])
-    kept = F.filter(tokens(c), lambda t: ~F.array_contains(stop, t))
+    # A literal IN list becomes a hash-set lookup, not a scan of the list per token.
+    kept = F.filter(tokens(c), lambda t: ~t.isin(words))
     return F.array_join(kept, " ")
 
 

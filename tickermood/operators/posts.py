@@ -46,12 +46,18 @@ def latest_comments(comments: DataFrame) -> DataFrame:
     return latest_by_key(comments, "comment_id", COMMENT_COLUMNS)
 
 
-def comment_rollup(comments: DataFrame, cap: int = 100, separator: str = SEPARATOR) -> DataFrame:
+def top_level(comments: DataFrame) -> DataFrame:
+    """Top-level comments (no parent) with the columns a roll-up needs."""
+    return comments.where(F.col("parent_id").isNull()).select("post_id", "position", "comment_id", "body", "parent_id")
+
+
+def comment_rollup(comments: DataFrame, cap: int = 100, separator: str = SEPARATOR,
+                   with_counts: bool = True) -> DataFrame:
     """Per post: its first ``cap`` top-level comments by (position, comment_id)
     joined with ``separator``; NULL bodies count as ''. ``comments`` must already
-    hold one row per comment. Returns post_id, comments, n_joined, n_top_level."""
+    hold one row per comment. Returns post_id, comments, n_joined and, with
+    ``with_counts``, n_top_level (the count before the cap)."""
     top = comments.where(F.col("parent_id").isNull()).select("post_id", "position", "comment_id", "body")
-    counts = top.groupBy("post_id").agg(F.count(F.lit(1)).alias("n_top_level"))
     w = Window.partitionBy("post_id").orderBy("position", "comment_id")
     # row_number <= cap plans as a partial WindowGroupLimit before the shuffle.
     firsts = top.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
@@ -60,12 +66,15 @@ def comment_rollup(comments: DataFrame, cap: int = 100, separator: str = SEPARAT
             F.collect_list(F.struct("position", "comment_id", F.coalesce(F.col("body"), F.lit("")).alias("body")))
         ).alias("_items")
     )
-    return joined.join(counts, "post_id").select(
+    out = joined.select(
         "post_id",
         F.array_join(F.transform("_items", lambda s: s["body"]), separator).alias("comments"),
         F.size("_items").alias("n_joined"),
-        "n_top_level",
     )
+    if not with_counts:
+        return out
+    counts = top.groupBy("post_id").agg(F.count(F.lit(1)).alias("n_top_level"))
+    return out.join(counts, "post_id")
 
 
 def post_records(posts_latest: DataFrame, rollup: DataFrame) -> DataFrame:

@@ -102,28 +102,32 @@ def approx_quartiles(df: DataFrame, columns: list[str] | None = None, accuracy:
 
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair (self-pairs included) over the rows
-    where both are present; NULL when undefined. One pass computes each
-    unordered pair once."""
+    where both are present; NULL when undefined.
+
+    Each row is unpivoted to one (pair, x, y) entry per unordered pair and the
+    pairs are aggregated with partial aggregation, so the shuffle carries one
+    small buffer per pair and task, and the plan stays small however many
+    columns there are. Each unordered pair is computed once and mirrored.
+    """
     cols = columns or numeric_columns(df)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            y, x = F.col(a).cast("double"), F.col(b).cast("double")
-            k = len(pairs)
-            aggs += [F.regr_count(y, x).alias(f"_n{k}"), pearson(y, x).alias(f"_r{k}")]
-            pairs.append((a, b))
-    one = df.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        r = F.col(f"_r{k}")
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_n{k}").alias("n"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"_n{k}").alias("n"), r.alias("r")))
-    return one.select(_rows(rows))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    long = df.select(
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+            )
+            for a, b in pairs
+        ]))
+    )
+    y, x = F.col("y"), F.col("x")
+    g = long.groupBy("col_a", "col_b").agg(F.regr_count(y, x).alias("n"), pearson(y, x).alias("r"))
+    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r"))
+    g = g.withColumn("r", r)
+    fwd = F.struct(F.col("col_a"), F.col("col_b"), F.col("n"), F.col("r"))
+    back = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("n"), F.col("r"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(fwd)).otherwise(F.array(fwd, back))
+    return g.select(F.inline(both))
 
 
 def daily_means(df: DataFrame, measures: list[str], date_col: str = "date") -> DataFrame:

@@ -33,8 +33,7 @@ def clean_posts(raw: DataFrame, columns=(("title", "cleaned_title"), ("body", "c
 
 
 def _count_in(tokens: Column, words: list[str]) -> Column:
-    lit = F.array(*[F.lit(w) for w in words])
-    return F.size(F.filter(tokens, lambda t: F.array_contains(lit, t))).cast("int")
+    return F.size(F.filter(tokens, lambda t: t.isin(words))).cast("int")
 
 
 def lexicon_labels(cleaned: DataFrame, text: str = "cleaned_comments", date_col: str = "timestamp") -> DataFrame:

@@ -50,8 +50,19 @@ def current_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.latest_comments(read_table(spark, tables_dir, "forum_comments"))
 
 
-def rollup(spark: SparkSession, tables_dir: str, cap: int = COMMENT_CAP) -> DataFrame:
-    return P.comment_rollup(current_comments(spark, tables_dir), cap=cap)
+def rollup(spark: SparkSession, tables_dir: str, cap: int = COMMENT_CAP, with_counts: bool = True,
+           posts: DataFrame | None = None) -> DataFrame:
+    """Comment roll-up per post, for every post or only for ``posts`` (a table with
+    ``post_id``), which keeps the per-post work proportional to the selection.
+    With counts, the current top-level comments are checkpointed: the capped list
+    and the per-post count both read them, and the dedup of the largest table
+    should run once."""
+    top = P.top_level(current_comments(spark, tables_dir))
+    if posts is not None:
+        top = top.join(posts.select("post_id"), "post_id", "left_semi")
+    if with_counts:
+        top = top.checkpoint()
+    return P.comment_rollup(top, cap=cap, with_counts=with_counts)
 
 
 def raw_posts(
@@ -69,8 +80,11 @@ def raw_posts(
     posts = P.canonical_community(posts, read_table(spark, tables_dir, "forums"))
     aliases = P.instrument_aliases(read_table(spark, tables_dir, "instruments"))
     posts = P.match_keywords(posts, aliases)
-    posts = P.newest_per_group(posts, "community", limit).drop("rank")
-    return P.post_records(posts, rollup(spark, tables_dir)).select(*P.RAW_POST_COLUMNS)
+    # The selection is bounded by ``limit`` per community; it is checkpointed
+    # because both the comment roll-up and the output read it.
+    posts = P.newest_per_group(posts, "community", limit).drop("rank").checkpoint()
+    rolled = rollup(spark, tables_dir, with_counts=False, posts=posts)
+    return P.post_records(posts, rolled).select(*P.RAW_POST_COLUMNS)
 
 
 def labelled_posts(cleaned: DataFrame) -> DataFrame:

@@ -18,17 +18,13 @@ def dedup_forum_comments(spark: SparkSession, tables_dir: str, out_dir: str | No
     return C.write_table(C.current_comments(spark, tables_dir), workspace.join(out_dir, "comments"))
 
 
-def upsert_free_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.current_posts(spark, tables_dir)
-
-
 def comment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.rollup(spark, tables_dir)
 
 
 def post_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current post with its eight kept fields and rolled-up comments."""
-    return P.post_records(C.current_posts(spark, tables_dir), C.rollup(spark, tables_dir))
+    return P.post_records(C.current_posts(spark, tables_dir), C.rollup(spark, tables_dir, with_counts=False))
 
 
 def lookback_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def daily_sentiment_stream(spark: SparkSession, source_dir: str, comments: DataF
     forum ignoring case, comments rolled up from the static comments table) and
     adds their counts to the summary; seen posts and summary commit together."""
     state = VersionedState(spark, workspace.join(root, "state"))
-    current_comments = P.latest_comments(comments)
+    # Comments are static here: roll them up once, then each batch only joins.
+    rolled_all = P.comment_rollup(P.latest_comments(comments), with_counts=False).checkpoint()
     stream = spark.readStream.schema(FORUM_POSTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -43,8 +44,7 @@ def daily_sentiment_stream(spark: SparkSession, source_dir: str, comments: DataF
         arrived = P.latest_posts(batch)
         new = arrived.join(seen, "post_id", "left_anti")
         posts = P.canonical_community(new, forums)
-        rolled = P.comment_rollup(current_comments.join(posts.select("post_id"), "post_id", "left_semi"))
-        raw = P.post_records(posts, rolled)
+        raw = P.post_records(posts, rolled_all)
         counts = S.daily_summary(C.labelled_posts(S.clean_posts(raw))).select("date", "community", "count_negative", "count_positive")
         added = (
             summary.select("date", "community", "count_negative", "count_positive")
