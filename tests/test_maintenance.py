@@ -39,9 +39,16 @@ def test_upsert_posts_latest_fetch_wins(spark, odd):
     assert _same(store.read(), C.current_posts(spark, odd))
 
 
+def _median_fetch(odd):
+    import pandas as pd
+
+    times = pd.read_parquet(f"{odd}/price_bars.parquet", columns=["fetched_at"])["fetched_at"].sort_values()
+    return times.iloc[(len(times) + 1) // 2 - 1].to_pydatetime()
+
+
 def test_incremental_refresh_equals_full_recompute(spark, odd):
     raw = read_table(spark, odd, "price_bars")
-    cut = MN.fetch_cutoff(raw)
+    cut = _median_fetch(odd)
     root = _root()
     bars = MN.bar_store(spark, os.path.join(root, "bars"))
     ind = MN.IndicatorStore(spark, os.path.join(root, "ind"))
@@ -61,14 +68,6 @@ def test_incremental_refresh_equals_full_recompute(spark, odd):
     assert seg.count() < full.count()
 
 
-def test_cutoff_is_position_ceil_half(spark):
-    import datetime as dt
-
-    ts = [dt.datetime(2024, 1, d) for d in (1, 1, 2, 3, 3)]
-    df = spark.createDataFrame([(t,) for t in ts], "fetched_at timestamp")
-    assert MN.fetch_cutoff(df) == dt.datetime(2024, 1, 2)
-
-
 def test_resumable_labels_each_post_once(spark, odd):
     raw = C.raw_posts(spark, odd).checkpoint()
     root = _root()

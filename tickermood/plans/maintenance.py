@@ -135,17 +135,6 @@ def refresh_indicators(bars: KeyedTable, indicators: IndicatorStore, batch: Data
     indicators.write_segment(seg_id, recomputed.drop("from_date"), first)
 
 
-def fetch_cutoff(raw: DataFrame):
-    """The fetched_at at position ceil(n/2) of all n values sorted ascending,
-    repeats included. Counts per distinct fetch time, then a running sum."""
-    counts = raw.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.select("fetched_at", F.sum("_c").over(w).alias("_cum"), F.sum("_c").over(whole).alias("_n"))
-    row = ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2)).agg(F.min("fetched_at")).first()
-    return row[0]
-
-
 def build_indicator_store(bars: KeyedTable, indicators: IndicatorStore, raw: DataFrame, batch_id: str) -> None:
     """Initial load: merge ``raw`` into the bars table and write the full
     indicator table as the first segment."""
