@@ -150,10 +150,12 @@ STATE_SCHEMA = T.StructType([
 CHUNK = 2048
 
 
-def _epoch_fn(bc_state, lr: float, batch: int, seed: int, epoch: int,
+def _epoch_fn(bc_state, lr: float, batch: int, seed: int, epoch: int, train: bool,
               beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8):
-    """Per partition: shuffled mini-batch Adam from the broadcast state; emits the
-    partition's parameters and moments, weighted by its rows, in chunks."""
+    """Per partition: the validation loss of the broadcast weights on its 'val'
+    rows, and shuffled mini-batch Adam from the broadcast state on its 'train'
+    rows. Emits the trained parameters and moments weighted by rows, in chunks,
+    plus one row of loss sums per kind."""
     def run(batches):
         from pyspark import TaskContext
 
@@ -161,57 +163,62 @@ def _epoch_fn(bc_state, lr: float, batch: int, seed: int, epoch: int,
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True).sort_values(["ticker", "date"], kind="mergesort")
-        x = _stack(pdf["features"])
-        y = pdf["target"].to_numpy(dtype=np.float64)
         state = bc_state.value
         shp = state["shapes"]
         w = _unflatten(state["params"].copy(), shp)
-        m = _unflatten(state["m"].copy(), shp)
-        v = _unflatten(state["v"].copy(), shp)
-        t = int(state["t"])
-        pid = TaskContext.get().partitionId() if TaskContext.get() else 0
-        rng = np.random.default_rng([seed, epoch, pid])
-        order = rng.permutation(len(y))
-        loss_sum = 0.0
-        steps = 0
-        for s in range(0, len(y), batch):
-            idx = order[s:s + batch]
-            loss, grads = _step_grads(x[idx], y[idx], w)
-            loss_sum += float(loss.sum())
-            t += 1
-            steps += 1
-            for n in LAYERS:
-                m[n] = beta1 * m[n] + (1 - beta1) * grads[n]
-                v[n] = beta2 * v[n] + (1 - beta2) * grads[n] ** 2
-                mh = m[n] / (1 - beta1 ** t)
-                vh = v[n] / (1 - beta2 ** t)
-                w[n] = w[n] - lr * mh / (np.sqrt(vh) + eps)
-        rows = len(y)
-        kinds, chunks, values = [], [], []
-        for kind, d in (("p", w), ("m", m), ("v", v)):
-            vec = _flatten(d) * rows
-            for c, start in enumerate(range(0, len(vec), CHUNK)):
-                kinds.append(kind)
-                chunks.append(c)
-                values.append(vec[start:start + CHUNK])
-        n = len(kinds)
-        yield pd.DataFrame({
-            "kind": kinds + ["meta"], "chunk": chunks + [0], "rows": [rows] * (n + 1),
-            "loss_sum": [0.0] * n + [loss_sum], "steps": [0] * n + [steps * rows],
-            "values": values + [np.zeros(0)],
-        })
+        out = []
+        val = pdf[pdf["split"] == "val"]
+        if len(val):
+            pred = forward(_stack(val["features"]), w)
+            loss, _ = _huber_grad(pred - val["target"].to_numpy(dtype=np.float64))
+            out.append(("val_meta", 0, len(val), float(loss.sum()), 0, np.zeros(0)))
+        tr = pdf[pdf["split"] == "train"]
+        if train and len(tr):
+            x = _stack(tr["features"])
+            y = tr["target"].to_numpy(dtype=np.float64)
+            m = _unflatten(state["m"].copy(), shp)
+            v = _unflatten(state["v"].copy(), shp)
+            t = int(state["t"])
+            pid = TaskContext.get().partitionId() if TaskContext.get() else 0
+            rng = np.random.default_rng([seed, epoch, pid])
+            order = rng.permutation(len(y))
+            loss_sum = 0.0
+            steps = 0
+            for s in range(0, len(y), batch):
+                idx = order[s:s + batch]
+                loss, grads = _step_grads(x[idx], y[idx], w)
+                loss_sum += float(loss.sum())
+                t += 1
+                steps += 1
+                for n in LAYERS:
+                    m[n] = beta1 * m[n] + (1 - beta1) * grads[n]
+                    v[n] = beta2 * v[n] + (1 - beta2) * grads[n] ** 2
+                    mh = m[n] / (1 - beta1 ** t)
+                    vh = v[n] / (1 - beta2 ** t)
+                    w[n] = w[n] - lr * mh / (np.sqrt(vh) + eps)
+            rows = len(y)
+            for kind, d in (("p", w), ("m", m), ("v", v)):
+                vec = _flatten(d) * rows
+                for c, start in enumerate(range(0, len(vec), CHUNK)):
+                    out.append((kind, c, rows, 0.0, 0, vec[start:start + CHUNK]))
+            out.append(("meta", 0, rows, loss_sum, steps * rows, np.zeros(0)))
+        if out:
+            kinds, chunks, rows_, losses, steps_, values = zip(*out)
+            yield pd.DataFrame({"kind": kinds, "chunk": chunks, "rows": rows_, "loss_sum": losses,
+                                "steps": steps_, "values": list(values)})
 
     return run
 
 
-def run_epoch(train: DataFrame, state: dict, lr: float, batch: int, seed: int, epoch: int) -> tuple[dict, float]:
-    """One epoch over ``train`` (columns ticker, date, features, target). Returns the
-    row-weighted average of every partition's parameters and moments, and the mean
-    training loss over rows. The average is a keyed sum in Spark; the driver
-    receives the model once, in a few hundred chunks."""
-    sc = train.sparkSession.sparkContext
+def run_round(data: DataFrame, state: dict, lr: float, batch: int, seed: int, epoch: int, train: bool = True):
+    """One Spark job over ``data`` (columns ticker, date, features, target, split):
+    the validation loss of the current weights and, with ``train``, one epoch of
+    training from them. Returns (next state or None, mean training loss or None,
+    mean validation loss or None). Partition averages are reduced in Spark by
+    chunk, so the driver receives the model once per epoch."""
+    sc = data.sparkSession.sparkContext
     bc = sc.broadcast(state)
-    out = train.mapInPandas(_epoch_fn(bc, lr, batch, seed, epoch), STATE_SCHEMA)
+    out = data.mapInPandas(_epoch_fn(bc, lr, batch, seed, epoch, train), STATE_SCHEMA)
     summed = F.aggregate(
         F.collect_list("values"),
         F.array_repeat(F.lit(0.0), F.max(F.size("values"))),
@@ -222,7 +229,11 @@ def run_epoch(train: DataFrame, state: dict, lr: float, batch: int, seed: int, e
     )
     rows = sums.collect()
     bc.unpersist()
-    meta = next(r for r in rows if r["kind"] == "meta")
+    by_kind = {r["kind"]: r for r in rows if r["kind"] in ("meta", "val_meta")}
+    val_loss = by_kind["val_meta"]["l"] / by_kind["val_meta"]["r"] if "val_meta" in by_kind else None
+    if "meta" not in by_kind:
+        return None, None, val_loss
+    meta = by_kind["meta"]
     total = float(meta["r"])
     size = len(state["params"])
     new = {k: np.zeros(size) for k in ("p", "m", "v")}
@@ -233,7 +244,7 @@ def run_epoch(train: DataFrame, state: dict, lr: float, batch: int, seed: int, e
             new[r["kind"]][start:start + len(vals)] = vals
     steps = int(round(meta["st"] / total))
     nxt = dict(state, params=new["p"], m=new["m"], v=new["v"], t=int(state["t"]) + steps)
-    return nxt, meta["l"] / total
+    return nxt, meta["l"] / total, val_loss
 
 
 def mean_loss(df: DataFrame, weights: dict[str, np.ndarray]) -> float | None:
@@ -271,7 +282,18 @@ def train(train_df: DataFrame, val_df: DataFrame, epochs: int = 50, batch: int =
 
     Each history row is (epoch, train_loss, val_loss, learning_rate, is_best);
     the kept weights are those of the first epoch with the lowest val_loss.
+
+    Epoch e's job also measures the validation loss of epoch e-1's weights, so
+    one job serves each epoch. Epoch e trains at the current rate before the
+    plateau rule has seen epoch e-1's loss; when the rule then changes the rate,
+    the epoch is run again at the new rate, so the result equals the plain
+    sequential schedule.
     """
+    data = (
+        train_df.select("ticker", "date", "features", "target", F.lit("train").alias("split"))
+        .unionByName(val_df.select("ticker", "date", "features", "target", F.lit("val").alias("split")))
+        .cache()
+    )
     w0 = init_weights(seed, inputs, hidden)
     shp = shapes(inputs, hidden)
     flat = _flatten(w0)
@@ -279,15 +301,30 @@ def train(train_df: DataFrame, val_df: DataFrame, epochs: int = 50, batch: int =
     sched = Plateau(lr)
     history = []
     best_w, best_loss, best_epoch = None, math.inf, None
-    for epoch in range(1, epochs + 1):
-        used = sched.lr
-        state, train_loss = run_epoch(train_df, state, used, batch, seed, epoch)
-        weights = _unflatten(state["params"], shp)
-        val_loss = mean_loss(val_df, weights)
-        val_loss = float(val_loss) if val_loss is not None else float("nan")
+    pending = None  # (epoch, train_loss, lr used, weights) awaiting its validation loss
+
+    def settle(val_loss: float) -> None:
+        nonlocal best_w, best_loss, best_epoch
+        e, tl, used, weights = pending
         if val_loss < best_loss:
-            best_loss, best_epoch, best_w = val_loss, epoch, {k: v.copy() for k, v in weights.items()}
+            best_loss, best_epoch, best_w = val_loss, e, weights
         sched.step(val_loss)
-        history.append((epoch, float(train_loss), val_loss, float(used)))
+        history.append((e, tl, val_loss, used))
+
+    epoch = 1
+    while epoch <= epochs:
+        used = sched.lr
+        nxt, train_loss, val_prev = run_round(data, state, used, batch, seed, epoch, train=True)
+        if pending is not None:
+            settle(float(val_prev) if val_prev is not None else float("nan"))
+            if sched.lr != used:  # the rate changed after the previous epoch: redo this one
+                used = sched.lr
+                nxt, train_loss, _ = run_round(data, state, used, batch, seed, epoch, train=True)
+        pending = (epoch, float(train_loss), float(used), _unflatten(nxt["params"], shp))
+        state = nxt
+        epoch += 1
+    _, _, val_last = run_round(data, state, sched.lr, batch, seed, epoch, train=False)
+    settle(float(val_last) if val_last is not None else float("nan"))
+    data.unpersist()
     rows = [(e, tl, vl, lr_, e == best_epoch) for e, tl, vl, lr_ in history]
     return best_w, rows
