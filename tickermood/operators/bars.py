@@ -35,12 +35,17 @@ def _pick(raw: DataFrame, keys: list[str], values: list[str], order: list[str],
     return raw.groupBy(*keys).agg(pick(row, rank).alias("_row")).select(*keys, "_row.*")
 
 
-def land_bars(raw: DataFrame) -> DataFrame:
+def land_bars(raw: DataFrame, values=BAR_VALUES) -> DataFrame:
     """Clean bars: one row per (ticker, UTC date), the latest fetch then latest
-    bar_time winning; NaN prices become NULL, everything else is copied."""
+    bar_time winning; NaN prices become NULL, everything else is copied.
+
+    ``values`` names the bar columns to carry: fields inside the aggregate's
+    struct are not pruned by the optimizer, so a query that needs only the close
+    should say so and the scan then reads only that column."""
+    values = list(values)
     dated = with_utc_date(raw)
-    picked = _pick(dated, ["ticker", "date"], BAR_VALUES, ["fetched_at", "bar_time"], latest=True)
-    return prices_nan_to_null(picked).select(*CLEAN_COLUMNS)
+    picked = _pick(dated, ["ticker", "date"], values, ["fetched_at", "bar_time"], latest=True)
+    return prices_nan_to_null(picked, [c for c in PRICES if c in values]).select("ticker", "date", *values)
 
 
 def keep_first_bars(raw: DataFrame, columns=("close", "volume", "fetched_at")) -> DataFrame:

@@ -29,7 +29,8 @@ SEPARATOR = " ||| "
 
 
 def latest_by_key(df: DataFrame, key: str, columns: list[str], order: str = "fetched_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` (ties are copies)."""
+    """One row per ``key``: the row with the greatest ``order`` (ties are copies),
+    carrying ``columns``."""
     values = [c for c in columns if c != key]
     return (
         df.groupBy(key)
@@ -38,12 +39,14 @@ def latest_by_key(df: DataFrame, key: str, columns: list[str], order: str = "fet
     )
 
 
-def latest_posts(posts: DataFrame) -> DataFrame:
-    return latest_by_key(posts, "post_id", POST_COLUMNS)
+def latest_posts(posts: DataFrame, columns=POST_COLUMNS) -> DataFrame:
+    """Current row per post. Pass only the ``columns`` a query needs: fields inside
+    the aggregate's struct are not pruned, and post text is the bulk of a row."""
+    return latest_by_key(posts, "post_id", list(columns))
 
 
-def latest_comments(comments: DataFrame) -> DataFrame:
-    return latest_by_key(comments, "comment_id", COMMENT_COLUMNS)
+def latest_comments(comments: DataFrame, columns=COMMENT_COLUMNS) -> DataFrame:
+    return latest_by_key(comments, "comment_id", list(columns))
 
 
 def top_level(comments: DataFrame) -> DataFrame:
@@ -97,10 +100,29 @@ def lookback_filter(posts: DataFrame, as_of, days: int = 5840, seconds_col: str
     return posts.where(F.col(seconds_col) >= F.lit(midnight_epoch_seconds(start)))
 
 
-def newest_per_group(df: DataFrame, group: str, n: int, order=("created_utc", "post_id"), rank_col="rank") -> DataFrame:
-    """The ``n`` newest rows per group (descending ``order``), with their 1-based rank."""
-    w = Window.partitionBy(group).orderBy(*[F.desc(c) for c in order])
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+TOP_K_SALT = 32
+
+
+def newest_per_group(df: DataFrame, group: str, n: int, order=("created_utc", "post_id"), rank_col="rank",
+                     salt: int = TOP_K_SALT) -> DataFrame:
+    """The ``n`` newest rows per group (descending ``order``, which must be unique
+    within a group), with their 1-based rank.
+
+    Two stages keep a hot group from landing whole in one task: rows are first
+    ranked within (group, hash salt) sub-groups and only each sub-group's top
+    ``n`` survive, since a row of the group's top ``n`` is in its sub-group's top
+    ``n``; the final ranking then sees at most ``n * salt`` rows per group.
+    """
+    desc = [F.desc(c) for c in order]
+    sub = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(salt))
+    first = Window.partitionBy(F.col(group), F.col("_salt")).orderBy(*desc)
+    survivors = df.withColumn("_salt", sub).withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n)
+    final = Window.partitionBy(group).orderBy(*desc)
+    return (
+        survivors.withColumn(rank_col, F.row_number().over(final))
+        .where(F.col(rank_col) <= n)
+        .drop("_salt", "_r")
+    )
 
 
 def instrument_aliases(instruments: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def global_rank(df: DataFrame, bucket: Column, order: list[Column], rank_col: st
         F.sum("_cnt").over(whole).alias("_total"),
     )
     within = Window.partitionBy("_bucket").orderBy(*order)
-    ranked = b.withColumn("_rn", F.row_number().over(within)).join(offsets, "_bucket")
+    # One row per bucket: bounded by the bucket scheme (hash prefixes or dates),
+    # so it is broadcast rather than joined by shuffle.
+    ranked = b.withColumn("_rn", F.row_number().over(within)).join(F.broadcast(offsets), "_bucket")
     return ranked.withColumn(rank_col, F.col("_offset") + F.col("_rn")).drop("_bucket", "_rn", "_offset")
 
 

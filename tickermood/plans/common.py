@@ -34,20 +34,24 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.land_bars(read_table(spark, tables_dir, "price_bars"))
+def clean_bars(spark: SparkSession, tables_dir: str, values=B.BAR_VALUES) -> DataFrame:
+    return B.land_bars(read_table(spark, tables_dir, "price_bars"), values)
 
 
 def indicator_bars(bars: DataFrame) -> DataFrame:
     return I.with_indicators(bars).select(*INDICATOR_BAR_COLUMNS)
 
 
-def current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.latest_posts(read_table(spark, tables_dir, "forum_posts"))
+def current_posts(spark: SparkSession, tables_dir: str, columns=P.POST_COLUMNS) -> DataFrame:
+    return P.latest_posts(read_table(spark, tables_dir, "forum_posts"), columns)
 
 
-def current_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.latest_comments(read_table(spark, tables_dir, "forum_comments"))
+# What a comment roll-up needs of each comment.
+ROLLUP_COLUMNS = ["comment_id", "post_id", "parent_id", "position", "body"]
+
+
+def current_comments(spark: SparkSession, tables_dir: str, columns=P.COMMENT_COLUMNS) -> DataFrame:
+    return P.latest_comments(read_table(spark, tables_dir, "forum_comments"), columns)
 
 
 def rollup(spark: SparkSession, tables_dir: str, cap: int = COMMENT_CAP, with_counts: bool = True,
@@ -57,7 +61,7 @@ def rollup(spark: SparkSession, tables_dir: str, cap: int = COMMENT_CAP, with_co
     With counts, the current top-level comments are checkpointed: the capped list
     and the per-post count both read them, and the dedup of the largest table
     should run once."""
-    top = P.top_level(current_comments(spark, tables_dir))
+    top = P.top_level(current_comments(spark, tables_dir, ROLLUP_COLUMNS))
     if posts is not None:
         top = top.join(posts.select("post_id"), "post_id", "left_semi")
     if with_counts:
@@ -75,7 +79,8 @@ def raw_posts(
     """The raw posts the sentiment job reads: current posts of the known
     communities (forum spelling) in the look-back window that name an
     instrument, the newest ``limit`` per community, with comments rolled up."""
-    posts = P.latest_posts(read_table(spark, tables_dir, "forum_posts"))
+    keep = ["post_id", "community", "title", "body", "score", "num_comments", "created_utc", "url"]
+    posts = P.latest_posts(read_table(spark, tables_dir, "forum_posts"), keep)
     posts = P.lookback_filter(posts, as_of, days)
     posts = P.canonical_community(posts, read_table(spark, tables_dir, "forums"))
     aliases = P.instrument_aliases(read_table(spark, tables_dir, "instruments"))

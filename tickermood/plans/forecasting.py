@@ -65,10 +65,10 @@ def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minmax_inverse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    complete, _, params, scaled = model_inputs(spark, tables_dir)
+    complete, _, params, _ = model_inputs(spark, tables_dir)
     lo, hi = {f: (a, b) for f, a, b in params}["close"]
-    restored = scaled.select("ticker", "date", FT.unscale(F.col("close_scaled"), lo, hi).alias("restored"))
-    return complete.select("ticker", "date", "close").join(restored, ["ticker", "date"])
+    scaled_close = FT.scale(F.col("close"), lo, hi)
+    return complete.select("ticker", "date", "close", FT.unscale(scaled_close, lo, hi).alias("restored"))
 
 
 def sequence_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

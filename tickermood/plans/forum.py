@@ -24,16 +24,17 @@ def comment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current post with its eight kept fields and rolled-up comments."""
-    return P.post_records(C.current_posts(spark, tables_dir), C.rollup(spark, tables_dir, with_counts=False))
+    keep = ["post_id", "community", "title", "body", "score", "num_comments", "created_utc", "url"]
+    return P.post_records(C.current_posts(spark, tables_dir, keep), C.rollup(spark, tables_dir, with_counts=False))
 
 
 def lookback_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = C.current_posts(spark, tables_dir)
+    posts = C.current_posts(spark, tables_dir, ["post_id", "created_utc"])
     return P.lookback_filter(posts, C.AS_OF, C.LOOKBACK_DAYS).select("post_id", "created_utc")
 
 
 def newest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = C.current_posts(spark, tables_dir)
+    posts = C.current_posts(spark, tables_dir, ["post_id", "community", "created_utc"])
     return P.newest_per_group(posts, "community", C.POSTS_PER_COMMUNITY).select(
         "community", "post_id", "created_utc", "rank"
     )
@@ -42,7 +43,7 @@ def newest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current posts of the known communities (any case) that name a keyword
     (any instrument alias) as a whole word of title or body."""
-    posts = C.current_posts(spark, tables_dir)
+    posts = C.current_posts(spark, tables_dir, ["post_id", "community", "title", "body"])
     forums = read_table(spark, tables_dir, "forums").select(F.lower("community").alias("_lc"))
     posts = posts.withColumn("_lc", F.lower("community")).join(forums, "_lc", "left_semi")
     keywords = P.instrument_aliases(read_table(spark, tables_dir, "instruments")).select("word")
@@ -56,7 +57,7 @@ def land_forum_posts(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = C.current_posts(spark, tables_dir)
+    posts = C.current_posts(spark, tables_dir, ["post_id", "title", "body"])
     return posts.select(
         "post_id",
         X.normalize_text(F.col("title")).alias("norm_title"),
@@ -65,7 +66,7 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = C.current_posts(spark, tables_dir)
+    posts = C.current_posts(spark, tables_dir, ["post_id", "body"])
     return posts.select("post_id", X.clean_text(F.col("body")).alias("clean_body"))
 
 

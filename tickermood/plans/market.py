@@ -22,46 +22,46 @@ def _indicator_query(spark: SparkSession, tables_dir: str, columns: list[str]) -
 
 def sma(spark: SparkSession, tables_dir: str) -> DataFrame:
     """14-row simple moving average of each ticker's close."""
-    bars = C.clean_bars(spark, tables_dir)
+    bars = C.clean_bars(spark, tables_dir, ["close"])
     return bars.select("ticker", "date", I.sma(F.col("close"), 14).alias("sma_14"))
 
 
 def ema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """14-span exponential average of close, seeded with the first close."""
-    bars = C.clean_bars(spark, tables_dir).select("ticker", "date", "close")
+    bars = C.clean_bars(spark, tables_dir, ["close"])
     return I.with_exponential_averages(bars).select("ticker", "date", "ema_14")
 
 
 def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = C.clean_bars(spark, tables_dir)
+    bars = C.clean_bars(spark, tables_dir, ["close"])
     return bars.select("ticker", "date", I.rsi(F.col("close"), 14).alias("rsi_14"))
 
 
 def macd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = C.clean_bars(spark, tables_dir).select("ticker", "date", "close")
+    bars = C.clean_bars(spark, tables_dir, ["close"])
     return I.with_exponential_averages(bars).select("ticker", "date", "macd", "macd_signal", "macd_diff")
 
 
 def bollinger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = C.clean_bars(spark, tables_dir)
+    bars = C.clean_bars(spark, tables_dir, ["close"])
     upper, lower = I.bollinger(F.col("close"), 20, 2.0)
     return bars.select("ticker", "date", upper.alias("bb_upper"), lower.alias("bb_lower"))
 
 
 def momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = C.clean_bars(spark, tables_dir)
+    bars = C.clean_bars(spark, tables_dir, ["close"])
     return bars.select("ticker", "date", I.momentum(F.col("close"), 10).alias("momentum_10"))
 
 
 def obv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = C.clean_bars(spark, tables_dir)
+    bars = C.clean_bars(spark, tables_dir, ["close", "volume"])
     return bars.select("ticker", "date", I.obv(F.col("close"), F.col("volume")).alias("obv"))
 
 
 def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker, NULL prices and volume take the latest earlier present value."""
-    bars = C.clean_bars(spark, tables_dir)
     cols = ["open", "high", "low", "close", "volume"]
+    bars = C.clean_bars(spark, tables_dir, cols)
     return B.forward_fill(bars, cols).select("ticker", "date", *cols)
 
 
@@ -109,20 +109,20 @@ def indicator_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def asof_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean bar with the latest one-community-per-day summary row."""
     summary = one_per_day_first(C.sentiment_summary(C.raw_posts(spark, tables_dir)))
-    out = asof_join_daily(C.clean_bars(spark, tables_dir).select("ticker", "date"), summary)
+    out = asof_join_daily(C.clean_bars(spark, tables_dir, []), summary)
     return out.select("ticker", "date", "sentiment_date", "community", *SUMMARY_VALUES)
 
 
 def asof_join_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``asof_join`` with all communities of a day pooled."""
     summary = one_per_day_pooled(C.sentiment_summary(C.raw_posts(spark, tables_dir)))
-    out = asof_join_daily(C.clean_bars(spark, tables_dir).select("ticker", "date"), summary)
+    out = asof_join_daily(C.clean_bars(spark, tables_dir, []), summary)
     return out.select("ticker", "date", "sentiment_date", *SUMMARY_VALUES)
 
 
 def close_sma_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close, its 14-row average and the latest known positive ratio per bar."""
-    bars = C.clean_bars(spark, tables_dir)
+    bars = C.clean_bars(spark, tables_dir, ["close"])
     left = bars.select("ticker", "date", "close", I.sma(F.col("close"), 14).alias("sma_14"))
     summary = one_per_day_first(C.sentiment_summary(C.raw_posts(spark, tables_dir))).select("date", "positive_ratio")
     return asof_join_daily(left, summary, matched_date=None).select("ticker", "date", "close", "sma_14", "positive_ratio")
@@ -132,7 +132,7 @@ def merge_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     """The merge job: writes the merged table and the per-ticker row counts
     before and after the merge; returns the merged table."""
     out_dir = out_dir or workspace.job_dir(spark, "merge_market_sentiment")
-    bars = C.clean_bars(spark, tables_dir)
+    bars = C.clean_bars(spark, tables_dir, [])
     merged = C.write_table(C.merged_table(spark, tables_dir), workspace.join(out_dir, "merged"))
     counts = C.count_per_ticker(bars, "clean_rows").join(C.count_per_ticker(merged, "merged_rows"), "ticker", "full")
     C.write_table(counts, workspace.join(out_dir, "row_counts"))
@@ -146,7 +146,7 @@ def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker: landed rows, clean rows and merged rows (0 if none)."""
     raw = read_table(spark, tables_dir, "price_bars")
-    bars = C.clean_bars(spark, tables_dir)
+    bars = C.clean_bars(spark, tables_dir, [])
     merged_rows = C.count_per_ticker(C.merged_table(spark, tables_dir), "merged_rows")
     return (
         C.count_per_ticker(raw, "raw_rows")
