@@ -90,3 +90,19 @@ def test_end_to_end_resumes_at_unfinished_stage(spark, sf001):
     want = C.merged_table(spark, sf001).select(*merged.columns)
     assert _same(merged, want)
     assert spark.read.parquet(os.path.join(out, "forecast")).count() >= 0
+
+
+def test_merge_rewrites_only_touched_partitions(spark, odd):
+    raw = read_table(spark, odd, "price_bars")
+    root = _root()
+    store = MN.bar_store(spark, root)
+    MN.upsert_bars(store, raw, "all")
+    months = {r[0] for r in MN.stored_clean_bars(store).select(F.date_format("date", "yyyyMM")).distinct().collect()}
+    one = raw.where(F.date_format(F.col("bar_time"), "yyyyMM") == F.lit(sorted(months)[-1]))
+    one = one.where(F.col("ticker") == one.select("ticker").first()[0])
+    MN.upsert_bars(store, one.withColumn("close", F.col("close") + 1.0), "one-month")
+    folder = store.state.folder_of("one-month")
+    written = os.listdir(os.path.join(folder, "rows"))
+    parts = [d for d in written if d.startswith("_part=")]
+    assert 1 <= len(parts) <= 2 and len(parts) < len(months)
+    assert MN.stored_clean_bars(store).count() == C.clean_bars(spark, odd).count()

@@ -23,10 +23,21 @@ STORED_BARS = T.StructType(
 )
 
 
+def month_part():
+    """Bars are stored by calendar month of their date: a batch of recent fetches
+    rewrites recent months only."""
+    return F.format_string("%04d%02d", F.year("date"), F.month("date"))
+
+
+def id_range_part(col: str, width: int = 1_000_000):
+    """Rows stored by ranges of an id that grows with creation time."""
+    return lambda: F.floor(F.col(col) / F.lit(width)).cast("long").cast("string")
+
+
 def bar_store(spark: SparkSession, root: str) -> KeyedTable:
     """The clean bars table keyed by (ticker, UTC date); the latest fetch, then the
     latest bar_time, wins."""
-    return KeyedTable(spark, root, STORED_BARS, ["ticker", "date"], ["fetched_at", "bar_time"])
+    return KeyedTable(spark, root, STORED_BARS, ["ticker", "date"], ["fetched_at", "bar_time"], partition=month_part)
 
 
 def landed_batch(raw: DataFrame) -> DataFrame:
@@ -50,7 +61,7 @@ def stored_clean_bars(store: KeyedTable) -> DataFrame:
 
 def post_store(spark: SparkSession, root: str) -> KeyedTable:
     """Posts keyed by post_id; the latest fetch wins."""
-    return KeyedTable(spark, root, FORUM_POSTS, ["post_id"], ["fetched_at"])
+    return KeyedTable(spark, root, FORUM_POSTS, ["post_id"], ["fetched_at"], partition=id_range_part("post_id"))
 
 
 def upsert_posts(store: KeyedTable, batch: DataFrame, batch_id: str) -> bool:

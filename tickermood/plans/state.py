@@ -64,6 +64,12 @@ class VersionedState:
             return False
         version, _ = self.version()
         folder = workspace.join(self.root, "versions", f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
+        return self.commit_folder(batch_id, folder, tables)
+
+    def commit_folder(self, batch_id: str, folder: str, tables: dict[str, DataFrame]) -> bool:
+        """Write ``tables`` into ``folder`` (which may already hold other tables of
+        this version) and log the folder as the next version."""
+        version, _ = self.version()
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(workspace.join(folder, name))
         entry = self.spark.createDataFrame([(version + 1, batch_id, folder)], LOG_SCHEMA)
@@ -81,23 +87,51 @@ def latest_wins(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     )
 
 
+MANIFEST_SCHEMA = "part string, folder string"
+
+
 class KeyedTable:
     """A table keyed by ``keys`` where a later ``order`` replaces an earlier row.
 
-    ``merge`` rewrites the table as a new version: union of the current rows and
-    the batch, reduced by key (a partial aggregation, no global sort).
+    Rows are grouped into partitions by ``partition`` (a function returning a
+    string column computed from the key columns only, so a key always lands in
+    the same partition; one partition when omitted). A merge rewrites only
+    the partitions the batch touches: their current rows and the batch, reduced
+    by key (a partial aggregation, no global sort), go into a new version folder,
+    and the version's manifest maps every partition to the folder holding its
+    current rows. Bars partitioned by month, or posts by id range, keep a daily
+    batch from rewriting the whole history.
     """
 
     TABLE = "rows"
 
-    def __init__(self, spark: SparkSession, root: str, schema, keys: list[str], order: list[str]):
+    def __init__(self, spark: SparkSession, root: str, schema, keys: list[str], order: list[str], partition=None):
         self.state = VersionedState(spark, root)
+        self.spark = spark
         self.schema = schema
         self.keys = keys
         self.order = order
+        self.partition = partition or (lambda: F.lit("all"))
+
+    def _manifest(self) -> dict[str, str]:
+        _, folder = self.state.version()
+        if folder is None:
+            return {}
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(workspace.join(folder, "manifest")).collect()
+        return {r["part"]: r["folder"] for r in rows}
+
+    def _read_parts(self, manifest: dict[str, str], parts=None) -> DataFrame:
+        paths = [
+            workspace.join(folder, self.TABLE, f"_part={part}")
+            for part, folder in sorted(manifest.items())
+            if parts is None or part in parts
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        return self.state.read(self.TABLE, self.schema)
+        return self._read_parts(self._manifest())
 
     def merge(self, batch: DataFrame, batch_id: str, extra: dict[str, DataFrame] | None = None) -> bool:
         """Merge ``batch``; ``extra`` tables (computed against the state before the
@@ -105,9 +139,19 @@ class KeyedTable:
         if self.state.applied(batch_id):
             return False
         cols = [f.name for f in self.schema.fields]
-        combined = self.read().unionByName(batch.select(*cols))
-        merged = latest_wins(combined, self.keys, self.order).select(*cols)
-        tables = dict(extra or {})
-        tables[self.TABLE] = merged
-        # Extra tables are written first, while the previous version is current.
-        return self.state.commit(batch_id, dict(sorted(tables.items(), key=lambda kv: kv[0] == self.TABLE)))
+        batch = batch.select(*cols).withColumn("_part", self.partition())
+        # One value per touched partition: bounded by the partition scheme.
+        touched = {r[0] for r in batch.select("_part").distinct().collect()}
+        manifest = self._manifest()
+        current = self._read_parts(manifest, touched).withColumn("_part", self.partition())
+        merged = latest_wins(current.unionByName(batch), self.keys, self.order).select(*cols, "_part")
+        version, _ = self.state.version()
+        folder = workspace.join(self.state.root, "versions", f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
+        for name, df in (extra or {}).items():  # computed against the previous version
+            df.write.mode("overwrite").parquet(workspace.join(folder, name))
+        if touched:
+            merged.write.mode("overwrite").partitionBy("_part").parquet(workspace.join(folder, self.TABLE))
+        new_manifest = dict(manifest)
+        new_manifest.update({p: folder for p in touched})
+        manifest_df = self.spark.createDataFrame(sorted(new_manifest.items()), MANIFEST_SCHEMA)
+        return self.state.commit_folder(batch_id, folder, {"manifest": manifest_df})

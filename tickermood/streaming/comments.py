@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from tickermood import workspace
 from tickermood.operators import posts as P
+from tickermood.plans.maintenance import id_range_part
 from tickermood.plans.state import KeyedTable
 from tickermood.schemas import FORUM_COMMENTS
 from tickermood.streaming.common import epoch_id, run_available
@@ -24,8 +25,10 @@ def comment_rollup_stream(spark: SparkSession, source_dir: str, root: str, cap:
                           files_per_batch: int = 1) -> DataFrame:
     """Each micro-batch updates the current-comments table, then re-rolls only the
     posts it touched. Late and repeated comments replace earlier fetches."""
-    comments = KeyedTable(spark, workspace.join(root, "comments"), FORUM_COMMENTS, ["comment_id"], ["fetched_at"])
-    rollups = KeyedTable(spark, workspace.join(root, "rollups"), ROLLUP, ["post_id"], ["_epoch"])
+    comments = KeyedTable(spark, workspace.join(root, "comments"), FORUM_COMMENTS, ["comment_id"], ["fetched_at"],
+                          partition=id_range_part("comment_id"))
+    rollups = KeyedTable(spark, workspace.join(root, "rollups"), ROLLUP, ["post_id"], ["_epoch"],
+                         partition=id_range_part("post_id"))
     stream = spark.readStream.schema(FORUM_COMMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def apply(batch: DataFrame, epoch: int) -> None:
