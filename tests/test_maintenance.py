@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from tickermood.plans import common as C
@@ -97,12 +96,12 @@ def test_merge_rewrites_only_touched_partitions(spark, odd):
     root = _root()
     store = MN.bar_store(spark, root)
     MN.upsert_bars(store, raw, "all")
-    months = {r[0] for r in MN.stored_clean_bars(store).select(F.date_format("date", "yyyyMM")).distinct().collect()}
-    one = raw.where(F.date_format(F.col("bar_time"), "yyyyMM") == F.lit(sorted(months)[-1]))
+    years = {r[0] for r in MN.stored_clean_bars(store).select(F.year("date")).distinct().collect()}
+    one = raw.where(F.year(F.col("bar_time")) == F.lit(sorted(years)[0]))
     one = one.where(F.col("ticker") == one.select("ticker").first()[0])
     MN.upsert_bars(store, one.withColumn("close", F.col("close") + 1.0), "one-month")
     folder = store.state.folder_of("one-month")
     written = os.listdir(os.path.join(folder, "rows"))
     parts = [d for d in written if d.startswith("_part=")]
-    assert 1 <= len(parts) <= 2 and len(parts) < len(months)
+    assert 1 <= len(parts) <= 2 and len(parts) < len(years)
     assert MN.stored_clean_bars(store).count() == C.clean_bars(spark, odd).count()

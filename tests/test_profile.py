@@ -1,7 +1,4 @@
-import math
-
 import pytest
-from pyspark.sql import functions as F
 
 from tickermood.operators import metrics as MT
 from tickermood.operators import profile as R

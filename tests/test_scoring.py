@@ -1,7 +1,5 @@
-import json
 import tempfile
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tickermood.operators import scoring as SC

@@ -4,11 +4,10 @@ end-to-end refresh that resumes at its unfinished stage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tickermood import workspace
-from tickermood.functions.dates import utc_date
 from tickermood.operators import bars as B
 from tickermood.operators import posts as P
 from tickermood.plans import common as C
@@ -23,10 +22,10 @@ STORED_BARS = T.StructType(
 )
 
 
-def month_part():
-    """Bars are stored by calendar month of their date: a batch of recent fetches
-    rewrites recent months only."""
-    return F.format_string("%04d%02d", F.year("date"), F.month("date"))
+def year_part():
+    """Bars are stored by calendar year of their date: a batch of recent fetches
+    rewrites the current year only, and a long history stays a few dozen folders."""
+    return F.year("date").cast("string")
 
 
 def id_range_part(col: str, width: int = 1_000_000):
@@ -37,7 +36,7 @@ def id_range_part(col: str, width: int = 1_000_000):
 def bar_store(spark: SparkSession, root: str) -> KeyedTable:
     """The clean bars table keyed by (ticker, UTC date); the latest fetch, then the
     latest bar_time, wins."""
-    return KeyedTable(spark, root, STORED_BARS, ["ticker", "date"], ["fetched_at", "bar_time"], partition=month_part)
+    return KeyedTable(spark, root, STORED_BARS, ["ticker", "date"], ["fetched_at", "bar_time"], partition=year_part)
 
 
 def landed_batch(raw: DataFrame) -> DataFrame:
@@ -222,7 +221,6 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     stages. ``stop_before`` ends the run before that stage, as a scheduler's
     partial run would. Returns the merged table's key columns."""
     from tickermood.operators import sentiment as S
-    from tickermood.operators.asof import one_per_day_first
     from tickermood.plans import forecasting
     from tickermood.sources.tables import read_table
 

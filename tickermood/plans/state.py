@@ -99,7 +99,7 @@ class KeyedTable:
     the partitions the batch touches: their current rows and the batch, reduced
     by key (a partial aggregation, no global sort), go into a new version folder,
     and the version's manifest maps every partition to the folder holding its
-    current rows. Bars partitioned by month, or posts by id range, keep a daily
+    current rows. Bars partitioned by year, or posts by id range, keep a daily
     batch from rewriting the whole history.
     """
 
@@ -150,7 +150,9 @@ class KeyedTable:
         for name, df in (extra or {}).items():  # computed against the previous version
             df.write.mode("overwrite").parquet(workspace.join(folder, name))
         if touched:
-            merged.write.mode("overwrite").partitionBy("_part").parquet(workspace.join(folder, self.TABLE))
+            # One writer per touched partition keeps each partition to one file.
+            (merged.repartition("_part").write.mode("overwrite")
+             .partitionBy("_part").parquet(workspace.join(folder, self.TABLE)))
         new_manifest = dict(manifest)
         new_manifest.update({p: folder for p in touched})
         manifest_df = self.spark.createDataFrame(sorted(new_manifest.items()), MANIFEST_SCHEMA)
