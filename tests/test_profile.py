@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tickermood.operators import metrics as MT
 from tickermood.operators import profile as R
@@ -55,3 +56,21 @@ def test_rolling_corr_needs_full_window(spark):
     out = R.rolling_corr(df, "close", {"ry": "y", "rk": "k"}, n=30).orderBy("date").collect()
     assert all(r["ry"] is None for r in out[:29]) and out[29]["ry"] is not None
     assert all(r["rk"] is None for r in out)
+
+
+def test_exact_quantiles_match_spark_percentile_with_heavy_repeats(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        # A third of the rows share one value; the rest are spread with repeats.
+        a = 5.0 if i % 3 == 0 else float(rnd.randint(0, 400))
+        b = rnd.gauss(0, 1) if i % 11 else None
+        rows.append((a, b, 1.0))
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {r["column"]: r for r in R.exact_quantiles(df, ["a", "b", "c"], buckets=16).collect()}
+    want = df.select(*[F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in "abc"]).first()
+    for c in "abc":
+        assert [got[c]["q0"], got[c]["q1"], got[c]["q2"]] == pytest.approx(list(want[c]), rel=1e-12, abs=1e-12)
+        assert got[c]["count"] == df.where(F.col(c).isNotNull()).count()

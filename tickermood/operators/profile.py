@@ -58,15 +58,80 @@ def missing_report(df: DataFrame) -> DataFrame:
     return one.select(_rows(rows))
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], qs=QUARTILES, buckets: int = 1024) -> DataFrame:
+    """Exact quantiles with linear interpolation at ``q*(n-1)``, one row per column
+    (``column``, ``count`` and ``q0``, ``q1``, ... in the order of ``qs``).
+
+    Distributed selection instead of one buffer of every distinct value:
+    approximate quantiles cut each column into about ``buckets`` value ranges;
+    per-range counts give each range's rank offset; only the ranges holding a
+    wanted rank are ranked exactly, after repeats collapse to (value, count).
+    """
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]))
+    ).where(F.col("value").isNotNull())
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", cuts, 10 * buckets).alias("_bounds"),
+    )
+    # One row per column: bounded by the column count.
+    dv = (
+        long.join(F.broadcast(bounds.select("column", "_bounds")), "column")
+        .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("value"))))
+        .groupBy("column", "_b", "value").agg(F.count(F.lit(1)).alias("_c"))
+    )
+    per_bucket = dv.groupBy("column", "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy("column").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
+    # Wanted 0-based ranks: floor and ceil of q*(n-1) for each q.
+    wanted = bounds.select(
+        "column", "n",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), (F.lit(q) * (F.col("n") - 1)).alias("pos")) for i, q in enumerate(qs)])).alias("_w"),
+    ).select("column", "n", "_w.qi", "_w.pos")
+    ranks = wanted.select("column", F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")))).alias("rank"))
+    hit = offsets.join(F.broadcast(ranks), "column").where(
+        (F.col("rank") >= F.col("_off")) & (F.col("rank") < F.col("_off") + F.col("_bc"))
+    ).select("column", "_b", "_off", "rank")
+    inside = Window.partitionBy("column", "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    located = (
+        dv.join(hit.select("column", "_b", "_off").distinct(), ["column", "_b"])
+        .withColumn("_first", F.col("_off") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+    )
+    at_rank = located.join(hit.select("column", "_b", "rank"), ["column", "_b"]).where(
+        (F.col("rank") >= F.col("_first")) & (F.col("rank") < F.col("_first") + F.col("_c"))
+    ).select("column", "rank", "value")
+    lo = at_rank.select("column", F.col("rank").alias("_lo"), F.col("value").alias("_vlo"))
+    hi = at_rank.select("column", F.col("rank").alias("_hi"), F.col("value").alias("_vhi"))
+    interp = (
+        wanted.withColumn("_lo", F.floor("pos")).withColumn("_hi", F.ceil("pos"))
+        .join(lo, ["column", "_lo"]).join(hi, ["column", "_hi"])
+        .select(
+            "column", "n", "qi",
+            F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo"))
+            .otherwise((F.col("_hi") - F.col("pos")) * F.col("_vlo") + (F.col("pos") - F.col("_lo")) * F.col("_vhi"))
+            .alias("q"),
+        )
+    )
+    return interp.groupBy("column").agg(
+        F.first("n").alias("count"),
+        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(qs))],
+    )
+
+
 def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, min, quartiles, max and sample deviation per numeric column.
 
-    ``exact`` quartiles interpolate between order statistics at ``q*(n-1)``;
-    otherwise they come from Spark's quantile sketch (``accuracy`` bounds the
-    rank error to ``n/accuracy``), which keeps memory flat for any input size.
+    ``exact`` quartiles interpolate between order statistics at ``q*(n-1)``
+    (distributed selection, see ``exact_quantiles``); otherwise they come from
+    Spark's quantile sketch (``accuracy`` bounds the rank error to
+    ``n/accuracy``), one pass with flat memory.
     """
     cols = columns or numeric_columns(df)
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    qs = F.array(*[F.lit(q) for q in QUARTILES])
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -76,8 +141,9 @@ def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True
             F.min(x).alias(f"_min{i}"),
             F.max(x).alias(f"_max{i}"),
             F.stddev_samp(x).alias(f"_sd{i}"),
-            (F.percentile(x, qs) if exact else F.percentile_approx(x, qs, accuracy)).alias(f"_q{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(x, qs, accuracy).alias(f"_q{i}"))
     one = df.agg(*aggs)
     rows = [
         F.struct(
@@ -85,15 +151,21 @@ def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True
             F.col(f"_n{i}").alias("count"),
             F.col(f"_avg{i}").alias("mean"),
             F.col(f"_min{i}").alias("min"),
-            F.col(f"_q{i}")[0].cast("double").alias("p25"),
-            F.col(f"_q{i}")[1].cast("double").alias("p50"),
-            F.col(f"_q{i}")[2].cast("double").alias("p75"),
+            *([] if exact else [F.col(f"_q{i}")[k].cast("double").alias(f"q{k}") for k in range(3)]),
             F.col(f"_max{i}").alias("max"),
             F.col(f"_sd{i}").alias("std"),
         )
         for i, c in enumerate(cols)
     ]
-    return one.select(_rows(rows))
+    stats = one.select(_rows(rows))
+    if exact:
+        quart = exact_quantiles(df, cols).drop("count")
+        stats = stats.join(F.broadcast(quart), "column", "left")
+    return stats.select(
+        "column", "count", "mean", "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
+        "max", "std",
+    )
 
 
 def approx_quartiles(df: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
