@@ -61,6 +61,20 @@ def missing_report(df: DataFrame) -> DataFrame:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def _bucket_of(df: DataFrame, buckets: int) -> DataFrame:
+    """``_b`` = number of cut points in ``_bounds`` strictly below ``value``, by a
+    binary search of log2(buckets) steps rather than a scan of every cut point."""
+    levels = max(1, (buckets - 1).bit_length())
+    steps = F.array(*[F.lit(1 << lv) for lv in reversed(range(levels))])
+
+    def step(acc, width):
+        probe = acc + width  # 1-based position of the cut point to test
+        below = (probe <= F.size("_bounds")) & (F.element_at("_bounds", probe.cast("int")) < F.col("value"))
+        return F.when(below, probe).otherwise(acc)
+
+    return df.withColumn("_b", F.aggregate(steps, F.lit(0), step))
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], qs=QUARTILES, buckets: int = 1024) -> DataFrame:
     """Exact quantiles with linear interpolation at ``q*(n-1)``, one row per column
     (``column``, ``count`` and ``q0``, ``q1``, ... in the order of ``qs``).
@@ -79,11 +93,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs=QUARTILES, buckets: in
         F.percentile_approx("value", cuts, 10 * buckets).alias("_bounds"),
     )
     # One row per column: bounded by the column count.
-    dv = (
-        long.join(F.broadcast(bounds.select("column", "_bounds")), "column")
-        .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("value"))))
-        .groupBy("column", "_b", "value").agg(F.count(F.lit(1)).alias("_c"))
-    )
+    placed = _bucket_of(long.join(F.broadcast(bounds.select("column", "_bounds")), "column"), buckets)
+    dv = placed.groupBy("column", "_b", "value").agg(F.count(F.lit(1)).alias("_c"))
     per_bucket = dv.groupBy("column", "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy("column").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))

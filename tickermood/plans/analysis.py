@@ -18,7 +18,8 @@ def table_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.describe(C.merged_table(spark, tables_dir))
+    # The statistics pass and the exact quartile selection both read the table.
+    return R.describe(C.merged_table(spark, tables_dir).checkpoint())
 
 
 def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
