@@ -119,3 +119,21 @@ def test_training_learns_and_keeps_best(spark):
     mean_t = train.agg(F.avg("target")).first()[0]
     baseline = val.select(F.avg(0.5 * (F.col("target") - mean_t) ** 2)).first()[0]
     assert best[2] < baseline
+
+
+def test_training_with_parameter_averaging_over_partitions(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(1200):
+        x = rng.uniform(0, 1, size=600)
+        rows.append(("T", dt.date(2000, 1, 1) + dt.timedelta(days=i), x.astype(np.float32).tolist(), float(x[583])))
+    df = spark.createDataFrame(rows, "ticker string, date date, features array<float>, target float")
+    split = SP.random_split(df, seed=2)
+    train = split.where("split = 'train'").repartition(4, "ticker", "date").cache()
+    val = split.where("split = 'val'")
+    weights, history = NN.train(train, val, epochs=8, seed=3)
+    best = min(history, key=lambda h: (h[2], h[0]))
+    mean_t = train.agg(F.avg("target")).first()[0]
+    baseline = val.select(F.avg(0.5 * (F.col("target") - mean_t) ** 2)).first()[0]
+    assert best[2] < baseline
+    assert all(h[3] <= 1e-3 for h in history)
