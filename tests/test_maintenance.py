@@ -65,6 +65,11 @@ def test_incremental_refresh_equals_full_recompute(spark, odd):
     # Only the changed region was written by the refresh.
     seg = spark.read.parquet(os.path.join(ind.state.folder_of("late:indicators"), "rows"))
     assert seg.count() < full.count()
+    # Compaction leaves the table unchanged and reads one segment afterwards.
+    before = ind.read()
+    ind.compact("c1")
+    assert len(ind._segment_folders()) == 1
+    assert before.exceptAll(ind.read()).count() == 0 and ind.read().count() == before.count()
 
 
 def test_resumable_labels_each_post_once(spark, odd):

@@ -83,13 +83,15 @@ class IndicatorStore:
         self.state = VersionedState(spark, root)
         self.spark = spark
 
-    def _tables(self):
+    def _segment_folders(self) -> list[str]:
+        """Folders of the live segments, oldest first: those from the newest
+        full segment (the first load or a compaction) on."""
         log = self.state.log()
-        segs = [r["folder"] for r in log]
-        return segs
+        start = max((i for i, r in enumerate(log) if r["batch_id"].endswith(":full")), default=0)
+        return [r["folder"] for r in log[start:]]
 
     def read(self) -> DataFrame:
-        segs = self._tables()
+        segs = self._segment_folders()
         if not segs:
             raise RuntimeError("indicator store is empty")
         rows = None
@@ -112,6 +114,14 @@ class IndicatorStore:
     def write_segment(self, batch_id: str, rows: DataFrame, cuts: DataFrame) -> bool:
         return self.state.commit(batch_id, {"rows": rows.select(*INDICATOR_STORE_COLUMNS), "cuts": cuts.select("ticker", "from_date")})
 
+    def compact(self, batch_id: str) -> bool:
+        """Write the current table as one full segment; later reads start from it,
+        so the number of segments read stops growing. Older folders are left in
+        place (readers that started before the compaction may still use them)."""
+        current = self.read()
+        cuts = current.groupBy("ticker").agg(F.min("date").alias("from_date"))
+        return self.write_segment(f"{batch_id}:full", current, cuts)
+
 
 def changed_keys(store: KeyedTable, batch: DataFrame) -> DataFrame:
     """(ticker, date) of batch rows that win against the stored rows."""
@@ -149,7 +159,7 @@ def build_indicator_store(bars: KeyedTable, indicators: IndicatorStore, raw: Dat
     """Initial load: merge ``raw`` into the bars table and write the full
     indicator table as the first segment."""
     upsert_bars(bars, raw, batch_id)
-    seg_id = f"{batch_id}:indicators"
+    seg_id = f"{batch_id}:full"
     if indicators.state.applied(seg_id):
         return
     full = C.indicator_bars(stored_clean_bars(bars))
