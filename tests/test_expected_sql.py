@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL, on the odd tables and at sf0.01."""
+"""Each query against DuckDB SQL stating its expected result, on the odd tables and at sf0.01."""
 
 import math
 

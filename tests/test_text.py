@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tickermood.functions import text as X
 
-# Python's own rules, used as the brute-force reference for the Spark expressions.
+# Python's own rules, used as the brute-force check of the Spark expressions.
 _PY_WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 

@@ -107,7 +107,7 @@ def ticker_mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the landed tables, stating what a query returns; tests compare
 # each query with its SQL.
 

@@ -184,7 +184,7 @@ def csv_sink_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     return csv_scan(spark, path, CLEAN_BARS, multi_line=False)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the landed tables (registered as views under their names),
 # stating what a query returns; tests compare each query with its SQL. NaN is
 # tested through its text form: DuckDB's isnan() trusts Parquet statistics that
