@@ -101,3 +101,28 @@ def test_asof_join_is_a_broadcast_equi_join(spark, sf01):
     out = asof_join_daily(bars, one_per_day_first(_summary(spark)))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_keyed_asof_matches_pandas_by_key(spark):
+    import datetime as dt
+    import random
+
+    import pandas as pd
+
+    from tickermood.operators.asof import asof_join_by_key
+
+    rnd = random.Random(5)
+    d0 = dt.date(2024, 1, 1)
+    left = [(t, d0 + dt.timedelta(days=i)) for t in ("A", "B", "C") for i in range(0, 60) if rnd.random() < 0.7]
+    right = sorted({(t, d0 + dt.timedelta(days=rnd.randint(5, 70))) for t in ("A", "B", "D") for _ in range(8)})
+    lf = spark.createDataFrame(left, "ticker string, date date")
+    rf = spark.createDataFrame([(t, d, i) for i, (t, d) in enumerate(right)], "ticker string, date date, v int")
+    got = asof_join_by_key(lf, rf, "ticker").toPandas().sort_values(["ticker", "date"]).reset_index(drop=True)
+    lp = pd.DataFrame(left, columns=["ticker", "date"])
+    rp = pd.DataFrame([(t, d, i) for i, (t, d) in enumerate(right)], columns=["ticker", "matched_date", "v"])
+    lp["k"] = pd.to_datetime(lp["date"])
+    rp["k"] = pd.to_datetime(rp["matched_date"])
+    want = pd.merge_asof(lp.sort_values("k"), rp.sort_values("k"), on="k", by="ticker", direction="backward")
+    want = want.sort_values(["ticker", "date"]).reset_index(drop=True)
+    assert len(got) == len(lp)
+    assert [None if pd.isna(v) else int(v) for v in got["v"]] == [None if pd.isna(v) else int(v) for v in want["v"]]

@@ -91,3 +91,38 @@ def asof_join_daily(
     else:
         out = out.drop("_rdate")
     return out
+
+
+def asof_join_by_key(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_date: str = "date",
+    right_date: str = "date",
+    matched_date: str = "matched_date",
+) -> DataFrame:
+    """Keyed backward as-of join: each left row gets the right row of the same
+    ``key`` with the greatest date not after its own; earlier rows get NULLs.
+
+    ``right`` must hold at most one row per (key, date). Each right row is
+    expanded to the days until the key's next right date (the last one until the
+    key's last left date), so the join is an equi-join on (key, day). The
+    expansion is bounded per key by that key's span of left dates, the size of
+    the left side itself, and both sides are shuffled by the key.
+    """
+    r = right.withColumnRenamed(right_date, "_rdate")
+    value_cols = [c for c in r.columns if c not in (key, "_rdate")]
+    last_left = left.groupBy(key).agg(F.max(left_date).alias("_lmax"))
+    nxt = F.lead("_rdate").over(Window.partitionBy(key).orderBy("_rdate"))
+    ends = r.withColumn("_next", nxt).join(last_left, key, "left")
+    end = F.greatest(
+        F.col("_rdate"),
+        F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_lmax"), F.col("_rdate")),
+    )
+    calendar = ends.select(
+        key, F.explode(F.sequence(F.col("_rdate"), end)).alias("_day"), "_rdate", *value_cols
+    ).withColumnRenamed(key, "_rkey")
+    joined = left.join(
+        calendar, (F.col(key) == F.col("_rkey")) & (F.col(left_date) == F.col("_day")), "left"
+    ).drop("_rkey", "_day")
+    return joined.withColumnRenamed("_rdate", matched_date)

@@ -169,3 +169,27 @@ def model_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = "onnx" if model and tokenizer else "word_list"
     cleaned = S.clean_posts(C.raw_posts(spark, tables_dir))
     return SC.model_scores(cleaned, spec).withColumn("scorer", F.lit(name))
+
+
+def ticker_sentiment_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bar of the merged table with the latest daily mention sentiment of its
+    own instrument (as of the bar's date), beside the community-wide ratio the
+    merged table carries. Tickers never mentioned so far get NULLs."""
+    from tickermood.operators.asof import asof_join_by_key
+
+    raw = C.raw_posts(spark, tables_dir)
+    labelled = C.labelled_posts(S.clean_posts(raw))
+    aliases = P.instrument_aliases(read_table(spark, tables_dir, "instruments"))
+    counts = S.mention_counts(P.mentions(raw, aliases), labelled).select(
+        "ticker", "date",
+        F.col("mentions").alias("ticker_mentions"),
+        F.col("count_positive").alias("ticker_count_positive"),
+        F.col("count_negative").alias("ticker_count_negative"),
+        (F.col("count_positive") / F.greatest(F.col("mentions"), F.lit(1))).cast("double").alias("ticker_positive_ratio"),
+    )
+    merged = C.merged_table(spark, tables_dir).select("ticker", "date", "close", "positive_ratio")
+    out = asof_join_by_key(merged, counts, "ticker", matched_date="ticker_mention_date")
+    return out.select(
+        "ticker", "date", "close", "positive_ratio", "ticker_mention_date", "ticker_mentions",
+        "ticker_count_positive", "ticker_count_negative", "ticker_positive_ratio",
+    )
