@@ -30,3 +30,12 @@ def test_sink_overwrites_and_keeps_doubles_exact(spark):
     csv_sink(df, path)
     back = csv_scan(spark, path, CLEAN_BARS, multi_line=False)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_null_tokens_read_as_null(spark):
+    # Made-up rows: a writer that spells missing text as NA.
+    df = spark.createDataFrame([(1, "NA", "x"), (2, "ok", "n/a"), (3, None, "NAB")], "id long, a string, b string")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/na"
+    csv_sink(df, path)
+    back = {r["id"]: (r["a"], r["b"]) for r in csv_scan(spark, path, df.schema, null_tokens=["NA", "n/a"]).collect()}
+    assert back == {1: (None, "x"), 2: ("ok", None), 3: (None, "NAB")}

@@ -7,7 +7,8 @@ each file whole; keep large archives in Parquet and use CSV for exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 _COMMON = {
     "header": "true",
@@ -41,8 +42,20 @@ def csv_sink(df: DataFrame, path: str, quote_all: bool = False) -> None:
 _READ_NULL_MARKER = "\u0000"
 
 
-def csv_scan(spark: SparkSession, path: str, schema, multi_line: bool = True) -> DataFrame:
-    """Read CSV written by ``csv_sink`` (or any RFC 4180 writer) with a declared schema."""
+def csv_scan(spark: SparkSession, path: str, schema, multi_line: bool = True, null_tokens=()) -> DataFrame:
+    """Read CSV written by ``csv_sink`` (or any RFC 4180 writer) with a declared schema.
+
+    ``null_tokens`` lists text values (such as 'NA' or 'n/a') that string columns
+    read as NULL, for files from writers that spell missing values that way."""
+    df = _scan(spark, path, schema, multi_line)
+    tokens = list(null_tokens)
+    if not tokens:
+        return df
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(~F.col(c).isin(tokens), F.col(c)) for c in strings})
+
+
+def _scan(spark: SparkSession, path: str, schema, multi_line: bool) -> DataFrame:
     return (
         spark.read.options(**_COMMON)
         .option("nullValue", _READ_NULL_MARKER)
