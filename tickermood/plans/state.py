@@ -5,7 +5,8 @@ then appends one row (version, batch id) to the log. Readers take the newest
 logged version, so a stop before the log row leaves the previous state intact,
 and the unfinished batch is simply redone. A batch id already in the log is
 skipped, which makes replays harmless. All files go through Spark's writers, so
-the root can be any Hadoop-compatible shared folder.
+the root can be any Hadoop-compatible shared folder. One writer per root at a
+time: two concurrent writers would both claim the next version.
 """
 
 from __future__ import annotations
