@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermood.schemas import LANDED
+from tickermood.workspace import ship_package
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with the declared schema of ``name``."""
+    ship_package(spark)
     schema = LANDED[name]
     return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
