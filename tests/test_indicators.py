@@ -100,3 +100,14 @@ def test_one_exchange_serves_all_indicators(spark, sf01):
     # The landing aggregate and the grouped pass may each shuffle; the windows reuse it.
     assert plan.count("Exchange hashpartitioning") <= 2, plan
     assert "BatchEvalPython" not in plan
+
+
+def test_unkeyed_series_agrees_on_one_ticker(spark):
+    from tickermood.operators import indicators as IND
+
+    a = _series(spark, [10.0 + (i % 7) - (i % 3) for i in range(45)], ticker="A").withColumns(
+        {c: F.lit(1.0) for c in ["open", "high", "low", "dividends", "stock_splits"]}
+    )
+    keyed = sorted(IND.with_indicators(a).collect())
+    unkeyed = sorted(IND.with_indicators(a, by=()).collect())
+    assert keyed == unkeyed
