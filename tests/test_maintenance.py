@@ -110,3 +110,20 @@ def test_merge_rewrites_only_touched_partitions(spark, odd):
     parts = [d for d in written if d.startswith("_part=")]
     assert 1 <= len(parts) <= 2 and len(parts) < len(years)
     assert MN.stored_clean_bars(store).count() == C.clean_bars(spark, odd).count()
+
+
+def test_commit_log_snapshots_keep_every_entry(spark):
+    from tickermood.plans import state as ST
+
+    root = _root()
+    st = ST.VersionedState(spark, root)
+    empty = spark.createDataFrame([(1,)], "x int")
+    n = ST.SNAPSHOT_EVERY + 5
+    for i in range(n):
+        assert st.commit(f"b{i}", {"t": empty})
+    assert not st.commit("b3", {"t": empty})  # replayed batch is skipped
+    fresh = ST.VersionedState(spark, root)
+    log = fresh.log()
+    assert [r["version"] for r in log] == list(range(1, n + 1))
+    assert {r["batch_id"] for r in log} == {f"b{i}" for i in range(n)}
+    assert fresh._newest_snapshot() == ST.SNAPSHOT_EVERY

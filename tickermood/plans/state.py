@@ -11,6 +11,7 @@ time: two concurrent writers would both claim the next version.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,6 +20,10 @@ from pyspark.sql.utils import AnalysisException
 from tickermood import workspace
 
 LOG_SCHEMA = "version long, batch_id string, folder string"
+# Every this many commits the whole log is also written as one snapshot, so a
+# reader takes the newest snapshot plus the few commits after it instead of one
+# file per commit since the start.
+SNAPSHOT_EVERY = 64
 
 
 class VersionedState:
@@ -26,13 +31,34 @@ class VersionedState:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_path = workspace.join(self.root, "commits")
+        self._snap_path = workspace.join(self.root, "log_snapshots")
 
-    def log(self) -> list:
-        """Committed (version, batch_id, folder) rows, oldest first; one per batch."""
+    def _read(self, path: str) -> list | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(path).collect()
+        except AnalysisException:
+            return None
+
+    def _newest_snapshot(self) -> int:
+        """Version covered by the newest snapshot, from file names alone."""
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
+            files = self.spark.read.schema(LOG_SCHEMA).parquet(self._snap_path).inputFiles()
         except AnalysisException:
-            return []
+            return 0
+        found = [int(m.group(1)) for f in files for m in [re.search(r"upto=(\d+)", f)] if m]
+        return max(found, default=0)
+
+    def log(self) -> list:
+        """Committed (version, batch_id, folder) rows, oldest first; one per batch."""
+        upto = self._newest_snapshot()
+        rows = list(self._read(workspace.join(self._snap_path, f"upto={upto}")) or []) if upto else []
+        bucket = upto // SNAPSHOT_EVERY
+        while True:
+            part = self._read(workspace.join(self._log_path, f"bucket={bucket}"))
+            if part is None:
+                break
+            rows += [r for r in part if r["version"] > upto]
+            bucket += 1
         return sorted(rows, key=lambda r: r["version"])
 
     def version(self) -> tuple[int, str | None]:
@@ -70,11 +96,19 @@ class VersionedState:
     def commit_folder(self, batch_id: str, folder: str, tables: dict[str, DataFrame]) -> bool:
         """Write ``tables`` into ``folder`` (which may already hold other tables of
         this version) and log the folder as the next version."""
-        version, _ = self.version()
+        log = self.log()
+        version = log[-1]["version"] if log else 0
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(workspace.join(folder, name))
-        entry = self.spark.createDataFrame([(version + 1, batch_id, folder)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        new = version + 1
+        entry = self.spark.createDataFrame([(new, batch_id, folder)], LOG_SCHEMA)
+        bucket = workspace.join(self._log_path, f"bucket={new // SNAPSHOT_EVERY}")
+        entry.coalesce(1).write.mode("append").parquet(bucket)
+        if new % SNAPSHOT_EVERY == 0:
+            # A cache of the log so far; the per-commit files stay the record.
+            rows = [(r["version"], r["batch_id"], r["folder"]) for r in log] + [(new, batch_id, folder)]
+            snap = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+            snap.write.mode("overwrite").parquet(workspace.join(self._snap_path, f"upto={new}"))
         return True
 
 
