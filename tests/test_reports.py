@@ -108,7 +108,7 @@ def test_daily_means_match_pandas(merged, merged_pd):
 def test_rolling_corr_matches_pandas(merged, merged_pd):
     got = R.rolling_corr(merged, "close", analysis.ROLLING).toPandas().sort_values(["ticker", "date"]).reset_index(drop=True)
     for name, y in analysis.ROLLING.items():
-        want = merged_pd.groupby("ticker", group_keys=False).apply(
+        want = merged_pd.groupby("ticker", group_keys=False)[["close", y]].apply(
             lambda g: g["close"].astype(float).rolling(30).corr(g[y].astype(float))
         ).reset_index(drop=True)
         have = got[name].astype(float)
