@@ -86,8 +86,10 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame
     """``(doc, at)`` of every line to drop from ``docs(doc, text)``."""
     lines = parse(docs).checkpoint()
     known = templates(docs, lines.where(F.col("words") >= min_words), min_docs)
-    lines = lines.drop("leaf").join(known, "line_hash", "left").drop("line_hash").checkpoint()
-    reach = lines.where("template is not null").groupBy("template", "doc").count().groupBy("template").agg(F.count("*").alias("docs"))
+    lines = lines.drop("leaf").join(known, "line_hash", "left").drop("line_hash")
+    # A line without a template gets a number of its own, so that these don't meet in one task.
+    lines = lines.withColumn("template", F.coalesce("template", F.xxhash64("doc", "at"))).checkpoint()
+    reach = lines.groupBy("template", "doc").count().groupBy("template").agg(F.count("*").alias("docs"))
     lines = lines.join(reach.where(F.col("docs") >= min_docs), "template", "left")
     whole = Window.partitionBy("doc")
     repeated = F.when(F.col("docs").isNotNull(), F.col("words")).otherwise(0)
