@@ -8,6 +8,7 @@ give away benchmark questions; what is left is encoded. Every stage takes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickermood.llm import bpe, decontaminate, line_templates, simhash, toxicity
 from tickermood.llm.common import read
@@ -18,13 +19,13 @@ from tickermood.workspace import job_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a model fitted on ``labels`` doesn't call toxic."""
     machine = toxicity.train(docs, read(spark, tables_dir, "labels"))
-    return toxicity.with_toxicity(docs, machine).where("predicted = 0").drop("score", "predicted")
+    return docs.where(toxicity.score(machine) < toxicity.THRESHOLD)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut out lines that recur across documents; ``n_chars`` follows the text."""
-    kept = line_templates.drop_recurring_lines(docs)
-    return kept.selectExpr("* except (n_dropped, n_chars)", "if(n_dropped > 0, length(text), n_chars) as n_chars").select(docs.columns)
+    kept = line_templates.drop_recurring_lines(docs, dropped="_dropped")
+    return kept.withColumn("n_chars", F.when(F.col("_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ DEPTH = 3
 #: Share of a line's words that must be constant for its template to count.
 CONSTANT = 0.6
 #: Share of a document's other words in recurring lines from which it is a copy.
-COPIED = 0.5
+COPIED = 2 / 3
 
 
 def parse(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -100,8 +100,8 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame
     return lines.join(shared.where(F.col("docs") >= min_docs), "template").select("doc", "at")
 
 
-def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 3, min_words: int = 3) -> DataFrame:
-    """``docs`` with the recurring lines cut out of ``text``, and ``n_dropped`` added.
+def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 3, min_words: int = 3, dropped: str = "n_dropped") -> DataFrame:
+    """``docs`` with the recurring lines cut out of ``text`` and counted in ``dropped``.
 
     A template recurs if ``min_docs`` unrelated documents have it; lines under
     ``min_words`` words always stay. The other lines keep their order and exact
@@ -116,4 +116,4 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     out = docs.join(gone, F.col(key) == F.col("_doc"), "left")
     return out.withColumns({
         text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")),
-        "n_dropped": F.coalesce(F.cardinality("_gone"), F.lit(0))}).drop("_doc", "_gone")
+        dropped: F.coalesce(F.cardinality("_gone"), F.lit(0))}).drop("_doc", "_gone")

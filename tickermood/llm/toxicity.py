@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickermood.llm.common import text_or_empty
@@ -124,14 +124,19 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     return fit([t.values.to_numpy().view(np.uint64) for t in rows["terms"]], labelled, prior)
 
 
-def with_toxicity(docs: DataFrame, machine: Machine, text: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``predicted``, 1 from ``THRESHOLD`` on.
+def score(machine: Machine, text: str = "text") -> Column:
+    """How likely each text is toxic, from 0 to 1.
 
     A null text is scored like an empty one, by how common toxic texts are.
     """
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def scores(texts: pd.Series) -> pd.Series:
         return pd.Series([machine.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("score", score(text_or_empty(text))).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    return scores(text_or_empty(text))
+
+
+def with_toxicity(docs: DataFrame, machine: Machine, text: str = "text") -> DataFrame:
+    """Add ``score`` and ``predicted``, which is 1 from ``THRESHOLD`` on."""
+    return docs.withColumn("score", score(machine, text)).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
