@@ -1,31 +1,11 @@
-import re
-
+from plain_cleaning import py_normalize, py_tokens
 from pyspark.sql import functions as F
 
 from tickermood.functions import text as X
 
-# Python's own rules, used as the brute-force check of the Spark expressions.
 _PY_WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
-def py_normalize(s):
-    if not isinstance(s, str):
-        return ""
-    s = s.lower()
-    s = re.sub(r"http\S+|www\S+", "", s)
-    return re.sub(r"[^a-zA-Z0-9\s]", " ", s)
-
-
-def py_tokens(s):
-    out = []
-    for t in s.split():
-        if t in X.SPLIT_AFTER_THIRD:
-            out += [t[:3], t[3:]]
-        else:
-            out.append(t)
-    return out
-
-
 def run(spark, values, fn):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, t string")
     return [r[0] for r in df.orderBy("id").select(fn(F.col("t"))).collect()]

@@ -85,24 +85,7 @@ def ema_values(x: np.ndarray, span: float) -> np.ndarray:
     ``(d*prev + a*x)/(d + a)`` with ``d = (1-a)**(g+1)``. Rows before the first
     present value stay NaN (NULL).
     """
-    a = 2.0 / (span + 1.0)
-    out = np.full(len(x), np.nan)
-    y = None
-    gap = 0
-    for i, v in enumerate(x.tolist()):
-        if v != v:  # NaN stands for NULL here
-            if y is not None:
-                gap += 1
-                out[i] = y
-            continue
-        if y is None:
-            y = v
-        else:
-            d = (1.0 - a) ** (gap + 1)
-            y = (d * y + a * v) / (d + a)
-        gap = 0
-        out[i] = y
-    return out
+    return pd.Series(x, dtype="float64").ewm(span=span, adjust=False).mean().to_numpy()
 
 
 EMA_SCHEMA_FIELDS = [

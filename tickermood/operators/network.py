@@ -220,7 +220,7 @@ def run_round(data: DataFrame, state: dict, lr: float, batch: int, seed: int, ep
     bc = sc.broadcast(state)
     out = data.mapInPandas(_epoch_fn(bc, lr, batch, seed, epoch, train), STATE_SCHEMA)
     summed = F.aggregate(
-        F.collect_list("values"),
+        F.array_sort(F.collect_list("values")),  # one order, whichever task ends first
         F.array_repeat(F.lit(0.0), F.max(F.size("values"))),
         lambda acc, x: F.zip_with(acc, x, lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))),
     )

@@ -3,7 +3,6 @@ and the next-day forecast."""
 
 from __future__ import annotations
 
-import hashlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -162,15 +161,17 @@ def _training_sets(spark: SparkSession, ex: DataFrame, out_dir: str):
     split = SP.random_split(ex, seed=SEED)
     split = C.write_table(split, workspace.join(out_dir, "examples"))
     n_train = split.where(F.col("split") == "train").count()
-    # About 2,000 examples (5 MB of features) per task keeps every epoch parallel
-    # while each task still takes many Adam steps between averages.
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n_train // 2000)))
+    # The data alone decide the number of tasks, so that a cluster of any size trains
+    # the same weights.
+    parts = max(1, -(-n_train // EXAMPLES_PER_TASK))
     train = split.where(F.col("split") == "train").repartition(parts, "ticker", "date").cache()
     val = split.where(F.col("split") == "val")
     test = split.where(F.col("split") == "test")
     return split, train, val, test
 
 
+#: 5 MB of features: many optimiser steps per task between averages.
+EXAMPLES_PER_TASK = 2000
 HISTORY_SCHEMA = "epoch int, train_loss double, val_loss double, learning_rate double, is_best boolean"
 
 
@@ -194,8 +195,7 @@ def train_forecaster(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return workspace.join(workspace.shared_root(spark), "tickermood", "models", key)
+    return workspace.table_dir(spark, "models", tables_dir)
 
 
 def train_from_merged(spark: SparkSession, merged: DataFrame, model_dir: str) -> DataFrame:
@@ -235,12 +235,12 @@ def train_next_day_model(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def forecast_next_day_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
-    """The prediction job: reloads the stored scaler and weights (training first
-    when none are stored), forecasts every ticker and writes the forecast."""
+    """The prediction job: reloads the scaler and weights that
+    ``train_next_day_model`` stored, forecasts every ticker and writes the forecast."""
     model_dir = model_dir or default_model_dir(spark, tables_dir)
     merged = C.merged_table(spark, tables_dir)
     try:
         load_model(spark, model_dir)
-    except AnalysisException:
-        train_from_merged(spark, merged, model_dir)
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"no model in {model_dir}; run train_next_day_model first") from missing
     return forecast_from_store(spark, merged, model_dir, out_dir or workspace.join(model_dir, "forecast"))

@@ -52,7 +52,7 @@ def post_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_forum_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the raw posts table the sentiment job reads."""
-    out_dir = out_dir or workspace.job_dir(spark, "land_forum_posts")
+    out_dir = out_dir or workspace.table_dir(spark, "land_forum_posts", tables_dir)
     return C.write_table(C.raw_posts(spark, tables_dir), workspace.join(out_dir, "raw_posts"))
 
 
@@ -90,7 +90,7 @@ def daily_sentiment_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         raw: DataFrame | None = None) -> DataFrame:
     """Cleans raw posts, labels them, counts labels per day and community.
     Writes the cleaned posts, the labelled posts and the daily summary."""
-    out_dir = out_dir or workspace.job_dir(spark, "daily_sentiment_job")
+    out_dir = out_dir or workspace.table_dir(spark, "daily_sentiment_job", tables_dir)
     raw = raw if raw is not None else C.raw_posts(spark, tables_dir)
     cleaned = C.write_table(S.clean_posts(raw), workspace.join(out_dir, "cleaned_posts"))
     labelled = C.write_table(C.labelled_posts(cleaned), workspace.join(out_dir, "labelled_posts"))

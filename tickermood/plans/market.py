@@ -67,7 +67,7 @@ def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_price_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landing job: quarantine failing rows, write the clean bars table."""
-    out_dir = out_dir or workspace.job_dir(spark, "land_price_bars")
+    out_dir = out_dir or workspace.table_dir(spark, "land_price_bars", tables_dir)
     raw = read_table(spark, tables_dir, "price_bars")
     C.write_table(B.quality_reasons(raw), workspace.join(out_dir, "quarantine"))
     return C.write_table(B.land_bars(raw), workspace.join(out_dir, "clean_bars"))
@@ -101,7 +101,7 @@ def price_history(
 
 def indicator_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All ten indicators on every clean bar, written as the indicator table."""
-    out_dir = out_dir or workspace.job_dir(spark, "indicator_job")
+    out_dir = out_dir or workspace.table_dir(spark, "indicator_job", tables_dir)
     ind = C.indicator_bars(C.clean_bars(spark, tables_dir))
     return C.write_table(ind, workspace.join(out_dir, "indicator_bars"))
 
@@ -131,7 +131,7 @@ def close_sma_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merge job: writes the merged table and the per-ticker row counts
     before and after the merge; returns the merged table."""
-    out_dir = out_dir or workspace.job_dir(spark, "merge_market_sentiment")
+    out_dir = out_dir or workspace.table_dir(spark, "merge_market_sentiment", tables_dir)
     bars = C.clean_bars(spark, tables_dir, [])
     merged = C.write_table(C.merged_table(spark, tables_dir), workspace.join(out_dir, "merged"))
     counts = C.count_per_ticker(bars, "clean_rows").join(C.count_per_ticker(merged, "merged_rows"), "ticker", "full")

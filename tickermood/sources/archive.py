@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickermood.functions.dates import midnight_epoch_seconds
 from tickermood.operators.bars import land_bars
@@ -23,11 +23,11 @@ def price_history(raw_bars: DataFrame, tickers: DataFrame, start: _dt.date, end:
 
 def union_series(spark: SparkSession, root: str, schema, key: str = "ticker") -> DataFrame:
     """Append per-series Parquet folders laid out as ``<root>/<key>=<value>/``,
-    tagging each row with the series its folder names. Repeats are kept, and a
-    column missing from some folders reads as NULL there."""
-    return (
-        spark.read.schema(schema)
-        .option("mergeSchema", "true")
-        .option("basePath", root)
-        .parquet(root)
-    )
+    tagging each row with the series its folder names. Repeats are kept. Columns
+    of ``schema`` have its types, others follow them, and a column missing from
+    some files reads as NULL there."""
+    reader = spark.read.option("basePath", root)
+    there = reader.option("mergeSchema", "true").parquet(root).schema
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    extra = [field for field in there if field.name not in declared.names]
+    return reader.schema(T.StructType([*declared, *extra])).parquet(root)

@@ -7,6 +7,7 @@ caller passes one explicitly.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 import tempfile
@@ -26,18 +27,12 @@ def is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Reads the session setting first and then the context's checkpoint folder.
-    In local mode, where this machine is the whole cluster, an unset folder
-    becomes a fresh scratch folder; on a cluster it is an error, since a job must
-    never fall back to one machine's disk.
+    Reads the session setting first and then the context's checkpoint folder. An
+    unset folder is an error: a job never falls back to one machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and is_local(spark):
-        root = tempfile.mkdtemp(prefix="tickermood-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -73,5 +68,12 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return posixpath.join(shared_root(spark), "tickermood", job, run_id or uuid.uuid4().hex)
 
 
+def table_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The lasting folder of ``job``'s tables for the input in ``tables_dir``: every
+    run replaces what the last one wrote there."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return posixpath.join(shared_root(spark), "tickermood", job, key)
+
+
 def join(*parts: str) -> str:
     return posixpath.join(*parts)
