@@ -22,7 +22,8 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     documents are truncated to the limit, and ``tokens_cut`` are lost. Null lengths
     are left out, and an empty table gives no rows.
     """
-    rows = lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).cast("long").alias("context_limit")).agg(F.count("*").alias("n_docs"))
+    # Written once, and filtered after counting: lengths may be costly to work out.
+    rows = lengths.groupBy(F.col(length).cast("long").alias("context_limit")).agg(F.count("*").alias("n_docs")).checkpoint().where("context_limit is not null")
     rows = rows.withColumns({"tokens": F.col("context_limit") * F.col("n_docs"), "block": F.floor(F.col("context_limit") / BLOCK)})
     totals = rows.groupBy("block").agg(F.sum("n_docs").alias("docs_in_block"), F.sum("tokens").alias("tokens_in_block"))
     later, all_blocks = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
