@@ -28,10 +28,7 @@ def test_price_history_pushes_range_to_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(bar_time), GreaterThanOrEqual(bar_time" in plan
 
 
-def test_top_k_is_limited_before_the_shuffle(spark, sf001):
-    plan = _plan(forum.newest_posts(spark, sf001))
-    # Salted first stage: ranked within (community, salt) before the final ranking.
-    assert "hashpartitioning(community" in plan and "_salt" in plan
+def test_comments_are_limited_before_the_shuffle(spark, sf001):
     plan = _plan(C.rollup(spark, sf001, with_counts=False))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 

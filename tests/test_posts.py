@@ -1,6 +1,7 @@
 import pandas as pd
 import regex
 
+from tickermood.operators import posts as P
 from tickermood.plans import common as C
 from tickermood.plans import forum
 
@@ -21,8 +22,6 @@ def test_comment_rollup_matches_brute_force(spark, odd):
 
 
 def test_comment_cap(spark, odd):
-    from tickermood.operators import posts as P
-
     comments = C.current_comments(spark, odd)
     capped = {r["post_id"]: r["n_joined"] for r in P.comment_rollup(comments, cap=3).collect()}
     assert max(capped.values()) <= 3
@@ -47,14 +46,23 @@ def test_post_search_matches_brute_force(spark, odd):
 
 
 def test_newest_posts_per_community(spark, odd):
-    got = forum.newest_posts(spark, odd).toPandas()
-    posts = _latest(pd.read_parquet(f"{odd}/forum_posts.parquet"), "post_id")
-    assert len(got) == min(len(posts), len(got))
-    for _, g in got.groupby("community"):
-        g = g.sort_values("rank")
-        assert list(g["rank"]) == list(range(1, len(g) + 1))
-        keys = list(zip(g["created_utc"], g["post_id"]))
-        assert keys == sorted(keys, reverse=True)
+    posts = _latest(pd.read_parquet(f"{odd}/forum_posts.parquet"), "post_id").sort_values(["created_utc", "post_id"], ascending=False)
+    posts["rank"] = posts.groupby("community").cumcount() + 1
+    columns = ["community", "post_id", "created_utc", "rank"]
+    want = set(posts.loc[posts["rank"] <= C.POSTS_PER_COMMUNITY, columns].itertuples(index=False, name=None))
+    assert {tuple(r) for r in forum.newest_posts(spark, odd).collect()} == want
+    current = C.current_posts(spark, odd, columns[:3])
+    for limit in (1, 7):
+        want = set(posts.loc[posts["rank"] <= limit, columns].itertuples(index=False, name=None))
+        assert {tuple(r) for r in P.newest_per_group(current, "community", limit).select(columns).collect()} == want
+
+
+def test_newest_rows_with_ties_and_nulls(spark):
+    rows = [("a", 1, 5), ("a", 2, 5), ("a", 3, 5), ("a", 4, 900_000), ("b", 5, None), ("b", 6, 7), ("b", 7, None), (None, 8, 1), (None, 9, 2)]
+    df = spark.createDataFrame(rows, "community string, post_id long, created_utc long")
+    got = {(r["community"], r["post_id"], r["rank"]) for r in P.newest_per_group(df, "community", 2).collect()}
+    assert got == {("a", 4, 1), ("a", 3, 2), ("b", 6, 1), ("b", 7, 2), (None, 9, 1), (None, 8, 2)}
+    assert P.newest_per_group(df.limit(0), "community", 2).count() == 0
 
 
 def test_post_records_timestamps_ignore_session_zone(spark, odd):

@@ -26,11 +26,6 @@ def zone_date(ts: Column, tz: Column) -> Column:
     return utc_date(F.from_utc_timestamp(ts, tz))
 
 
-def epoch_seconds_date(seconds: Column) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(_floor_div(seconds, SECONDS_PER_DAY).cast("int"))
-
-
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock ``timestamp_ntz``."""
     return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))

@@ -3,15 +3,15 @@
 Every landed row is one fetch, so the first step is always "latest fetch per
 id", a keyed aggregate with partial aggregation. Per-post and per-community work
 is bounded before it is shuffled: comment roll-ups keep at most ``cap`` comments
-per post and the top-k per community keeps at most ``k`` rows per map task, so a
-megathread or a community with a third of all posts never lands whole in one task.
+per post, and the newest posts of a community are ranked only from the day on which
+it has enough, so neither a megathread nor a busy community lands whole in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tickermood.functions.dates import epoch_seconds_date, epoch_seconds_to_ntz, midnight_epoch_seconds
+from tickermood.functions.dates import epoch_seconds_to_ntz, midnight_epoch_seconds
 from tickermood.functions.text import lower_words
 
 POST_COLUMNS = [
@@ -100,29 +100,23 @@ def lookback_filter(posts: DataFrame, as_of, days: int = 5840, seconds_col: str
     return posts.where(F.col(seconds_col) >= F.lit(midnight_epoch_seconds(start)))
 
 
-TOP_K_SALT = 32
+def newest_per_group(df: DataFrame, group: str, n: int, seconds: str = "created_utc", key: str = "post_id",
+                     rank_col: str = "rank") -> DataFrame:
+    """The ``n`` newest rows per group, ties by descending ``key``, with their
+    1-based rank. Rows without a time are the oldest, and a null group is a group.
 
-
-def newest_per_group(df: DataFrame, group: str, n: int, order=("created_utc", "post_id"), rank_col="rank",
-                     salt: int = TOP_K_SALT) -> DataFrame:
-    """The ``n`` newest rows per group (descending ``order``, which must be unique
-    within a group), with their 1-based rank.
-
-    Two stages keep a hot group from landing whole in one task: rows are first
-    ranked within (group, hash salt) sub-groups and only each sub-group's top
-    ``n`` survive, since a row of the group's top ``n`` is in its sub-group's top
-    ``n``; the final ranking then sees at most ``n * salt`` rows per group.
+    Rows are first counted per group and day. Only rows from the day on which a
+    group reaches ``n`` are ranked, so a group's older rows are never sorted or
+    shuffled, however many it has. ``df`` is read twice.
     """
-    desc = [F.desc(c) for c in order]
-    sub = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(salt))
-    first = Window.partitionBy(F.col(group), F.col("_salt")).orderBy(*desc)
-    survivors = df.withColumn("_salt", sub).withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n)
-    final = Window.partitionBy(group).orderBy(*desc)
-    return (
-        survivors.withColumn(rank_col, F.row_number().over(final))
-        .where(F.col(rank_col) <= n)
-        .drop("_salt", "_r")
-    )
+    day = F.coalesce(F.floor(F.col(seconds) / 86400), F.lit(-(1 << 62)))
+    newer_days = Window.partitionBy("_group").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = df.groupBy(F.col(group).alias("_group"), day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    days = days.withColumn("_newer", F.coalesce(F.sum("_n").over(newer_days), F.lit(0))).where(F.col("_newer") < n)
+    since = days.groupBy("_group").agg(F.min("_day").alias("_since"))
+    recent = df.join(since, F.col(group).eqNullSafe(F.col("_group"))).where(day >= F.col("_since")).drop("_group", "_since")
+    newest = Window.partitionBy(group).orderBy(F.desc(seconds), F.desc(key))
+    return recent.withColumn(rank_col, F.row_number().over(newest)).where(F.col(rank_col) <= n)
 
 
 def instrument_aliases(instruments: DataFrame) -> DataFrame:
@@ -165,7 +159,3 @@ def canonical_community(posts: DataFrame, forums: DataFrame, col: str = "communi
         .withColumn(col, F.col("_canon"))
         .drop("_lc", "_canon")
     )
-
-
-def post_utc_date(seconds_col: str = "created_utc"):
-    return epoch_seconds_date(F.col(seconds_col))

@@ -84,9 +84,9 @@ def raw_posts(
     posts = P.lookback_filter(posts, as_of, days)
     posts = P.canonical_community(posts, read_table(spark, tables_dir, "forums"))
     aliases = P.instrument_aliases(read_table(spark, tables_dir, "instruments"))
-    posts = P.match_keywords(posts, aliases)
-    # The selection is bounded by ``limit`` per community; it is checkpointed
-    # because both the comment roll-up and the output read it.
+    # Written before the selection, which reads them twice, and after it, as both
+    # the comment roll-up and the output read the selected posts.
+    posts = P.match_keywords(posts, aliases).checkpoint()
     posts = P.newest_per_group(posts, "community", limit).drop("rank").checkpoint()
     rolled = rollup(spark, tables_dir, with_counts=False, posts=posts)
     return P.post_records(posts, rolled).select(*P.RAW_POST_COLUMNS)
