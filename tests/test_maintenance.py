@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickermood.plans import common as C
 from tickermood.plans import maintenance as MN
+from tickermood.plans import market
 from tickermood.sources.tables import read_table
 
 
@@ -93,7 +94,15 @@ def test_end_to_end_resumes_at_unfinished_stage(spark, sf001):
     merged = MN.end_to_end_refresh(spark, sf001, out)
     want = C.merged_table(spark, sf001).select(*merged.columns)
     assert _same(merged, want)
-    assert spark.read.parquet(os.path.join(out, "forecast")).count() >= 0
+    written = {name: spark.read.parquet(os.path.join(out, name)) for name in (
+        "quarantine", "clean_bars", "raw_posts", "cleaned_posts", "labelled_posts", "daily_summary", "row_counts", "forecast", "model/metrics")}
+    assert _same(written["quarantine"], market.bar_quality_report(spark, sf001))
+    assert written["labelled_posts"].count() == written["cleaned_posts"].count() == written["raw_posts"].count() > 0
+    counts = written["row_counts"].collect()
+    assert sum(r["merged_rows"] for r in counts) == merged.count() and all(r["clean_rows"] == r["merged_rows"] for r in counts)
+    tickers = [r["ticker"] for r in written["forecast"].collect()]
+    assert len(tickers) == len(set(tickers)) > 0 and set(tickers) <= {r["ticker"] for r in counts}
+    assert written["model/metrics"].where("scope = 'overall'").count() == 1
 
 
 def test_merge_rewrites_only_touched_partitions(spark, odd):

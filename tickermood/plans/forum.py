@@ -70,11 +70,13 @@ def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.select("post_id", X.clean_text(F.col("body")).alias("clean_body"))
 
 
-def clean_forum_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cleaned posts (raw columns kept), written as the cleaned posts table."""
+def clean_forum_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      raw: DataFrame | None = None) -> DataFrame:
+    """Cleaned posts (raw columns kept), written as the cleaned posts table. Pass
+    ``raw`` posts where they are already landed."""
     out_dir = out_dir or workspace.job_dir(spark, "clean_forum_posts")
-    cleaned = S.clean_posts(C.raw_posts(spark, tables_dir))
-    return C.write_table(cleaned, workspace.join(out_dir, "cleaned_posts"))
+    raw = C.raw_posts(spark, tables_dir) if raw is None else raw
+    return C.write_table(S.clean_posts(raw), workspace.join(out_dir, "cleaned_posts"))
 
 
 def lexicon_sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,12 +89,12 @@ def sentiment_label_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_sentiment_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        raw: DataFrame | None = None) -> DataFrame:
+                        cleaned: DataFrame | None = None) -> DataFrame:
     """Cleans raw posts, labels them, counts labels per day and community.
-    Writes the cleaned posts, the labelled posts and the daily summary."""
+    Writes the cleaned posts, the labelled posts and the daily summary. Pass
+    ``cleaned`` posts where they are already written."""
     out_dir = out_dir or workspace.table_dir(spark, "daily_sentiment_job", tables_dir)
-    raw = raw if raw is not None else C.raw_posts(spark, tables_dir)
-    cleaned = C.write_table(S.clean_posts(raw), workspace.join(out_dir, "cleaned_posts"))
+    cleaned = clean_forum_posts(spark, tables_dir, out_dir) if cleaned is None else cleaned
     labelled = C.write_table(C.labelled_posts(cleaned), workspace.join(out_dir, "labelled_posts"))
     return C.write_table(S.daily_summary(labelled), workspace.join(out_dir, "daily_summary"))
 

@@ -11,6 +11,7 @@ from tickermood import workspace
 from tickermood.operators import bars as B
 from tickermood.operators import posts as P
 from tickermood.plans import common as C
+from tickermood.plans import forecasting, forum, market
 from tickermood.plans.state import KeyedTable, VersionedState
 from tickermood.schemas import FORUM_POSTS
 
@@ -230,10 +231,6 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     logs each finished stage; a rerun with the same ``out_dir`` skips finished
     stages. ``stop_before`` ends the run before that stage, as a scheduler's
     partial run would. Returns the merged table's key columns."""
-    from tickermood.operators import sentiment as S
-    from tickermood.plans import forecasting
-    from tickermood.sources.tables import read_table
-
     out_dir = out_dir or workspace.job_dir(spark, "end_to_end_refresh")
     log = VersionedState(spark, workspace.join(out_dir, "stages"))
     done = {r["batch_id"] for r in log.log()}
@@ -251,14 +248,12 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
         log.commit(name, {})
 
     steps = {
-        "land_price_bars": lambda: C.write_table(B.land_bars(read_table(spark, tables_dir, "price_bars")), path("clean_bars")),
-        "land_forum_posts": lambda: C.write_table(C.raw_posts(spark, tables_dir), path("raw_posts")),
-        "clean_forum_posts": lambda: C.write_table(S.clean_posts(read("raw_posts")), path("cleaned_posts")),
-        "daily_sentiment_job": lambda: C.write_table(S.daily_summary(C.labelled_posts(read("cleaned_posts"))), path("daily_summary")),
-        "indicator_job": lambda: C.write_table(C.indicator_bars(read("clean_bars")), path("indicator_bars")),
-        "merge_market_sentiment": lambda: C.write_table(
-            C.merge_market_sentiment(read("indicator_bars"), read("daily_summary")), path("merged")
-        ),
+        "land_price_bars": lambda: market.land_price_bars(spark, tables_dir, out_dir),
+        "land_forum_posts": lambda: forum.land_forum_posts(spark, tables_dir, out_dir),
+        "clean_forum_posts": lambda: forum.clean_forum_posts(spark, tables_dir, out_dir, read("raw_posts")),
+        "daily_sentiment_job": lambda: forum.daily_sentiment_job(spark, tables_dir, out_dir, read("cleaned_posts")),
+        "indicator_job": lambda: market.indicator_job(spark, tables_dir, out_dir, read("clean_bars")),
+        "merge_market_sentiment": lambda: market.merge_job(spark, tables_dir, out_dir, read("indicator_bars"), read("daily_summary")),
         "train_next_day_model": lambda: forecasting.train_from_merged(spark, read("merged"), path("model")),
         "forecast_next_day_job": lambda: forecasting.forecast_from_store(spark, read("merged"), path("model"), path("forecast")),
     }

@@ -99,10 +99,12 @@ def price_history(
     return select_history(read_table(spark, tables_dir, "price_bars"), listed, start, end)
 
 
-def indicator_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All ten indicators on every clean bar, written as the indicator table."""
+def indicator_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  bars: DataFrame | None = None) -> DataFrame:
+    """All ten indicators on every clean bar, written as the indicator table. Pass
+    clean ``bars`` where they are already landed."""
     out_dir = out_dir or workspace.table_dir(spark, "indicator_job", tables_dir)
-    ind = C.indicator_bars(C.clean_bars(spark, tables_dir))
+    ind = C.indicator_bars(C.clean_bars(spark, tables_dir) if bars is None else bars)
     return C.write_table(ind, workspace.join(out_dir, "indicator_bars"))
 
 
@@ -128,12 +130,16 @@ def close_sma_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof_join_daily(left, summary, matched_date=None).select("ticker", "date", "close", "sma_14", "positive_ratio")
 
 
-def merge_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+              indicators: DataFrame | None = None, summary: DataFrame | None = None) -> DataFrame:
     """The merge job: writes the merged table and the per-ticker row counts
-    before and after the merge; returns the merged table."""
+    before and after the merge; returns the merged table. Pass the ``indicators``
+    and the daily ``summary`` where they are already written."""
     out_dir = out_dir or workspace.table_dir(spark, "merge_market_sentiment", tables_dir)
-    bars = C.clean_bars(spark, tables_dir, [])
-    merged = C.write_table(C.merged_table(spark, tables_dir), workspace.join(out_dir, "merged"))
+    bars = C.clean_bars(spark, tables_dir, []) if indicators is None else indicators
+    indicators = C.indicator_bars(C.clean_bars(spark, tables_dir)) if indicators is None else indicators
+    summary = C.sentiment_summary(C.raw_posts(spark, tables_dir)) if summary is None else summary
+    merged = C.write_table(C.merge_market_sentiment(indicators, summary), workspace.join(out_dir, "merged"))
     counts = C.count_per_ticker(bars, "clean_rows").join(C.count_per_ticker(merged, "merged_rows"), "ticker", "full")
     C.write_table(counts, workspace.join(out_dir, "row_counts"))
     return merged
