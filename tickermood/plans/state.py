@@ -123,6 +123,8 @@ def latest_wins(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 MANIFEST_SCHEMA = "part string, folder string"
+#: Tasks that write one partition of a keyed table, at most.
+WRITERS = 64
 
 
 class KeyedTable:
@@ -185,8 +187,10 @@ class KeyedTable:
         for name, df in (extra or {}).items():  # computed against the previous version
             df.write.mode("overwrite").parquet(workspace.join(folder, name))
         if touched:
-            # One writer per touched partition keeps each partition to one file.
-            (merged.repartition("_part").write.mode("overwrite")
+            # Several tasks share a partition, as one may hold most of a batch; small
+            # ones are put together at run time and keep to one file.
+            share = F.pmod(F.xxhash64(*self.keys), F.lit(WRITERS))
+            (merged.repartition("_part", share).write.mode("overwrite")
              .partitionBy("_part").parquet(workspace.join(folder, self.TABLE)))
         new_manifest = dict(manifest)
         new_manifest.update({p: folder for p in touched})
