@@ -29,7 +29,8 @@ def daily_sentiment_stream(spark: SparkSession, source_dir: str, comments: DataF
                            root: str, files_per_batch: int = 1) -> DataFrame:
     """Each micro-batch labels the posts not seen before (community matched to a
     forum ignoring case, comments rolled up from the static comments table) and
-    adds their counts to the summary; seen posts and summary commit together."""
+    adds their counts to the summary. The ids of its new posts, which later batches
+    leave out, commit together with the summary."""
     state = VersionedState(spark, workspace.join(root, "state"))
     # Comments are static here: roll them up once, then each batch only joins.
     rolled_all = P.comment_rollup(P.latest_comments(comments), with_counts=False).checkpoint()
@@ -39,7 +40,8 @@ def daily_sentiment_stream(spark: SparkSession, source_dir: str, comments: DataF
         bid = epoch_id(epoch)
         if state.applied(bid):
             return
-        seen = state.read("seen", SEEN)
+        earlier = [workspace.join(r["folder"], "seen") for r in state.log()]
+        seen = spark.read.schema(SEEN).parquet(*earlier) if earlier else spark.createDataFrame([], SEEN)
         summary = state.read("summary", SUMMARY)
         arrived = P.latest_posts(batch)
         new = arrived.join(seen, "post_id", "left_anti")
@@ -53,8 +55,7 @@ def daily_sentiment_stream(spark: SparkSession, source_dir: str, comments: DataF
             .agg(F.sum("count_negative").alias("count_negative"), F.sum("count_positive").alias("count_positive"))
         )
         new_summary = S.summarize_counts(added).select(*[f.name for f in SUMMARY.fields])
-        new_seen = seen.unionByName(new.select("post_id")).distinct()
-        state.commit(bid, {"seen": new_seen, "summary": new_summary})
+        state.commit(bid, {"seen": new.select("post_id"), "summary": new_summary})
 
     run_available(spark, stream, apply, workspace.join(root, "checkpoint"), "daily_sentiment")
     return state.read("summary", SUMMARY)
