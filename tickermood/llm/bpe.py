@@ -105,7 +105,7 @@ class ByteBpe:
         self.ranks = {pair: rank for pair, (rank, _) in self.merges.items()}
         self.merged = [ab for *_, ab in merges]
         self.lookahead = sufficient_lookahead(merges, {i: len(b) for i, b in self.bytes.items()})
-        self.window = self.lookahead + max(256, *map(len, self.bytes.values()))
+        self.window = self.lookahead + max(1024, *map(len, self.bytes.values()))
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.pieces = Words(self.encode_piece)
         self.units = Words(lambda unit: map(self.pieces.__getitem__, PIECES.findall(unit)))
@@ -125,19 +125,43 @@ class ByteBpe:
                 ranks[i] = get((ids[i], ids[i + 1]), NEVER)
         return ids
 
+    def merge_run(self, run: bytes) -> list[int]:
+        """The same for a long run: every place of the best pair in one pass, since no
+        merge makes a pair of better priority than its own."""
+        ids = [self.single[b] for b in run]
+        get = self.ranks.get
+        ranks = [get(pair, NEVER) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) != NEVER:
+            merged, i = self.merged[best], ranks.index(best)
+            while i >= 0:
+                ids[i : i + 2] = [merged]
+                del ranks[i]
+                if i:
+                    ranks[i - 1] = get((ids[i - 1], merged), NEVER)
+                if i < len(ranks):
+                    ranks[i] = get((merged, ids[i + 1]), NEVER)
+                try:
+                    i = ranks.index(best, i)
+                except ValueError:
+                    i = -1
+        return ids
+
     def encode_piece(self, piece: str) -> Iterator[bytes]:
         """Packed ids of one piece, leaving as soon as they are final."""
         run, start = piece.encode(), 0
+        if len(run) <= 256:
+            yield array("I", self.merge(run)).tobytes()
+            return
         while len(run) - start > self.window:
             end, out = start + self.window, []
             settled = end - self.lookahead
-            for i in self.merge(run[start:end]):
+            for i in self.merge_run(run[start:end]):
                 if start + len(self.bytes[i]) > settled:
                     break
                 out.append(i)
                 start += len(self.bytes[i])
             yield array("I", out).tobytes()
-        yield array("I", self.merge(run[start:])).tobytes()
+        yield array("I", self.merge_run(run[start:])).tobytes()
 
     def encode(self, text: str) -> Iterator[bytes]:
         """Packed little-endian 32-bit ids of ``text``, a bounded chunk at a time."""
