@@ -45,6 +45,13 @@ def test_tokens_equal_the_tokenizers_library(spark, vocabulary):
         assert row["decoded_sha256"] == hashlib.sha256(expected.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_counts_equal_the_number_of_ids(spark, vocabulary):
+    # Made-up texts; the last two hold more white space than a regex engine's stack.
+    texts = [*ODD, "ab" * 300_000, " " * 1_200_000 + "x", "x" + "\n" * 1_200_000]
+    counted = bpe.with_token_count(bpe.with_token_ids(documents(spark, texts), vocabulary), vocabulary)
+    assert counted.where("n_tokens = size(token_ids)").count() == len(texts)
+
+
 def test_long_runs_leave_the_window_early_and_right(vocabulary):
     from tokenizers import Tokenizer
 

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,9 @@ BREAK = regex.compile(r"(?<=\S)\s")
 #: White space to ``re``, but symbols to tokenizers.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNK = 1 << 16
+#: White space that the compiled encoder can't take in one run (its regex engine
+#: keeps a stack entry for each character).
+LONG_SPACE = re.compile(r"\s{10000}")
 NEVER = 1 << 40
 
 
@@ -177,6 +181,20 @@ class ByteBpe:
                 yield b"".join(map(known.__getitem__, cuts.findall(part[start:end])))
                 start = end
 
+    @functools.cached_property
+    def compiled(self) -> tiktoken.Encoding:
+        """The same merges and added tokens in a compiled encoder. Its ids are
+        places in the merge list, so only the number of tokens is of use."""
+        order = {self.bytes[i]: place for place, i in enumerate([*self.single.values(), *self.merged])}
+        added = {token: len(order) + k for k, token in enumerate(self.added)}
+        return tiktoken.Encoding("merges", pat_str=PIECES.pattern, mergeable_ranks=order, special_tokens=added)
+
+    def count(self, text: str) -> int:
+        """Number of tokens in ``text``, where the tokens themselves aren't needed."""
+        if LONG_SPACE.search(text):
+            return sum(map(len, self.encode(text))) // 4
+        return len(self.compiled.encode_to_numpy(text, allowed_special="all"))
+
     def decode(self, packed: Iterator[bytes]) -> Iterator[str]:
         """Text of packed ids, each character as soon as its last byte is there."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
@@ -244,6 +262,6 @@ def with_token_count(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
     @F.pandas_udf("long")
     def count(column: pd.Series) -> pd.Series:
         bpe = load(vocabulary)
-        return pd.Series([sum(map(len, bpe.encode(value))) // 4 for value in texts(column)], dtype="int64")
+        return pd.Series([bpe.count(value) for value in texts(column)], dtype="int64")
 
     return docs.withColumn("n_tokens", count(utf8(text)))
