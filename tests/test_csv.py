@@ -20,6 +20,13 @@ def test_round_trip_of_awkward_text(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_every_field_but_null_is_quoted(spark):
+    df = spark.createDataFrame([(1, None, "", 'a "b"')], "id long, x string, y string, z string")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/quoted"
+    csv_sink(df, path)
+    assert [r["value"] for r in spark.read.text(path).collect()] == ['"id","x","y","z"', '"1",,"","a ""b"""']
+
+
 def test_sink_overwrites_and_keeps_doubles_exact(spark):
     rows = [("^IDX", dt.date(2024, 1, 2), 0.1, 1e-300, 123456789.123456789, None, 5, 0.0, 2.0),
             ("A.B", dt.date(2024, 1, 3), 1 / 3, 2.5, 3.0, 7.0, None, 0.25, 0.0)]

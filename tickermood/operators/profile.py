@@ -81,8 +81,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs=QUARTILES, buckets: in
 
     Distributed selection instead of one buffer of every distinct value:
     approximate quantiles cut each column into about ``buckets`` value ranges;
-    per-range counts give each range's rank offset; only the ranges holding a
-    wanted rank are ranked exactly, after repeats collapse to (value, count).
+    per-range counts give each range's rank offset; only values in the ranges
+    holding a wanted rank are shuffled, as (value, count), and ranked exactly.
     """
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]))
@@ -94,8 +94,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs=QUARTILES, buckets: in
     )
     # One row per column: bounded by the column count.
     placed = _bucket_of(long.join(F.broadcast(bounds.select("column", "_bounds")), "column"), buckets)
-    dv = placed.groupBy("column", "_b", "value").agg(F.count(F.lit(1)).alias("_c"))
-    per_bucket = dv.groupBy("column", "_b").agg(F.sum("_c").alias("_bc"))
+    per_bucket = placed.groupBy("column", "_b").agg(F.count(F.lit(1)).alias("_bc"))
     before = Window.partitionBy("column").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
     # Wanted 0-based ranks: floor and ceil of q*(n-1) for each q.
@@ -107,11 +106,11 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs=QUARTILES, buckets: in
     hit = offsets.join(F.broadcast(ranks), "column").where(
         (F.col("rank") >= F.col("_off")) & (F.col("rank") < F.col("_off") + F.col("_bc"))
     ).select("column", "_b", "_off", "rank")
+    # At most two ranges for each column and quantile.
+    ranges = F.broadcast(hit.select("column", "_b", "_off").distinct())
+    dv = placed.join(ranges, ["column", "_b"]).groupBy("column", "_b", "_off", "value").agg(F.count(F.lit(1)).alias("_c"))
     inside = Window.partitionBy("column", "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    located = (
-        dv.join(hit.select("column", "_b", "_off").distinct(), ["column", "_b"])
-        .withColumn("_first", F.col("_off") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
-    )
+    located = dv.withColumn("_first", F.col("_off") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
     at_rank = located.join(hit.select("column", "_b", "rank"), ["column", "_b"]).where(
         (F.col("rank") >= F.col("_first")) & (F.col("rank") < F.col("_first") + F.col("_c"))
     ).select("column", "rank", "value")

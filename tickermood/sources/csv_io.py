@@ -22,18 +22,27 @@ _COMMON = {
 }
 
 
-def csv_sink(df: DataFrame, path: str, quote_all: bool = False) -> None:
+def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header into ``path`` (created if missing),
-    replacing any earlier output completely."""
-    (
-        df.write.mode("overwrite")
-        .options(**_COMMON)
-        .option("quoteAll", "true" if quote_all else "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("lineSep", "\n")
-        .csv(path)
-    )
+    replacing any earlier output completely. Every field but NULL is quoted.
+
+    Spark's own CSV writer can't leave NULL unquoted while it quotes the rest, so
+    each row is put together as one string and written as text.
+    """
+    def quoted(text):
+        return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    def field(f: T.StructField):
+        value = F.col(f"`{f.name}`")
+        if not isinstance(f.dataType, T.StringType):
+            value = F.when(value.isNotNull(), F.to_csv(F.struct(value), _COMMON))
+        return F.coalesce(quoted(value), F.lit(""))
+
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
+    # The low 33 bits of the id count a task's rows, and a task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    line = F.concat(F.when(first, F.lit(header + "\n")).otherwise(""), F.concat_ws(",", *[field(f) for f in df.schema.fields]))
+    df.select(line.alias("line")).write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
 
 
 # On read, the parser substitutes its null marker only for an empty *unquoted*
