@@ -1,8 +1,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tickermood.operators import bars as B
 from tickermood.plans import common as C
 from tickermood.plans import maintenance as MN
 from tickermood.plans import market
@@ -121,18 +123,30 @@ def test_merge_rewrites_only_touched_partitions(spark, odd):
     assert MN.stored_clean_bars(store).count() == C.clean_bars(spark, odd).count()
 
 
-def test_commit_log_snapshots_keep_every_entry(spark):
-    from tickermood.plans import state as ST
-
+def test_commit_log_keeps_every_entry(spark):
     root = _root()
-    st = ST.VersionedState(spark, root)
+    st = MN.VersionedState(spark, root)
     empty = spark.createDataFrame([(1,)], "x int")
-    n = ST.SNAPSHOT_EVERY + 5
-    for i in range(n):
+    for i in range(12):
         assert st.commit(f"b{i}", {"t": empty})
     assert not st.commit("b3", {"t": empty})  # replayed batch is skipped
-    fresh = ST.VersionedState(spark, root)
-    log = fresh.log()
-    assert [r["version"] for r in log] == list(range(1, n + 1))
-    assert {r["batch_id"] for r in log} == {f"b{i}" for i in range(n)}
-    assert fresh._newest_snapshot() == ST.SNAPSHOT_EVERY
+    log = MN.VersionedState(spark, root).log()
+    assert [(r["version"], r["batch_id"]) for r in log] == [(i + 1, f"b{i}") for i in range(12)]
+
+
+def test_merge_stopped_before_its_log_row_is_redone(spark, odd, monkeypatch):
+    raw = read_table(spark, odd, "price_bars")
+    first, root = raw.where("ticker < 'M'"), _root()
+    store = MN.bar_store(spark, root)
+    MN.upsert_bars(store, first, "first")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store.state, "record", stop)
+    with pytest.raises(KeyboardInterrupt):
+        MN.upsert_bars(store, raw, "all")
+    store = MN.bar_store(spark, root)
+    assert _same(MN.stored_clean_bars(store), B.land_bars(first))
+    assert MN.upsert_bars(store, raw, "all")
+    assert _same(MN.stored_clean_bars(store), C.clean_bars(spark, odd))

@@ -4,6 +4,8 @@ end-to-end refresh that resumes at its unfinished stage."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +14,7 @@ from tickermood.operators import bars as B
 from tickermood.operators import posts as P
 from tickermood.plans import common as C
 from tickermood.plans import forecasting, forum, market
-from tickermood.plans.state import KeyedTable, VersionedState
+from tickermood.plans.state import KeyedTable, VersionedState, latest_wins
 from tickermood.schemas import FORUM_POSTS
 
 # Stored bars keep the fetch time and bar time that decide later merges.
@@ -45,8 +47,6 @@ def landed_batch(raw: DataFrame) -> DataFrame:
     per key already (reduced inside the batch first)."""
     dated = B.prices_nan_to_null(B.with_utc_date(raw))
     cols = [f.name for f in STORED_BARS.fields]
-    from tickermood.plans.state import latest_wins
-
     return latest_wins(dated.select(*cols), ["ticker", "date"], ["fetched_at", "bar_time"])
 
 
@@ -74,11 +74,10 @@ INDICATOR_STORE_COLUMNS = C.INDICATOR_BAR_COLUMNS
 
 
 class IndicatorStore:
-    """The indicator table as segments: each refresh appends the recomputed rows
-    of the affected tickers from their first changed date, plus one cut row per
-    ticker saying from which date that segment supersedes older ones. Unchanged
-    tickers and earlier dates are never rewritten; a read keeps, per row, the
-    newest segment covering it."""
+    """The indicator table as segments: each refresh appends the recomputed rows of
+    the affected tickers from their first changed date on. Unchanged tickers and
+    earlier dates are never rewritten. Bars are never deleted, so a newer segment
+    holds every row that it replaces, and a read keeps the newest one of each key."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.state = VersionedState(spark, root)
@@ -95,33 +94,17 @@ class IndicatorStore:
         segs = self._segment_folders()
         if not segs:
             raise RuntimeError("indicator store is empty")
-        rows = None
-        cuts = None
-        for i, folder in enumerate(segs):
-            r = self.spark.read.parquet(workspace.join(folder, "rows")).withColumn("_seg", F.lit(i))
-            c = self.spark.read.parquet(workspace.join(folder, "cuts")).withColumn("_seg", F.lit(i))
-            rows = r if rows is None else rows.unionByName(r)
-            cuts = c if cuts is None else cuts.unionByName(c)
-        newest_cut = cuts.groupBy("ticker", "from_date").agg(F.max("_seg").alias("_cut_seg"))
-        superseded = rows.alias("r").join(
-            newest_cut.alias("c"),
-            (F.col("r.ticker") == F.col("c.ticker"))
-            & (F.col("c.from_date") <= F.col("r.date"))
-            & (F.col("c._cut_seg") > F.col("r._seg")),
-            "left_semi",
-        )
-        return rows.join(superseded.select("ticker", "date", "_seg"), ["ticker", "date", "_seg"], "left_anti").drop("_seg")
-
-    def write_segment(self, batch_id: str, rows: DataFrame, cuts: DataFrame) -> bool:
-        return self.state.commit(batch_id, {"rows": rows.select(*INDICATOR_STORE_COLUMNS), "cuts": cuts.select("ticker", "from_date")})
+        rows = [self.spark.read.parquet(workspace.join(f, "rows")).withColumn("_seg", F.lit(i)) for i, f in enumerate(segs)]
+        return latest_wins(functools.reduce(DataFrame.unionByName, rows), ["ticker", "date"], ["_seg"]).drop("_seg")
+
+    def write_segment(self, batch_id: str, rows: DataFrame) -> bool:
+        return self.state.commit(batch_id, {"rows": rows.select(*INDICATOR_STORE_COLUMNS)})
 
     def compact(self, batch_id: str) -> bool:
         """Write the current table as one full segment; later reads start from it,
         so the number of segments read stops growing. Older folders are left in
         place (readers that started before the compaction may still use them)."""
-        current = self.read()
-        cuts = current.groupBy("ticker").agg(F.min("date").alias("from_date"))
-        return self.write_segment(f"{batch_id}:full", current, cuts)
+        return self.write_segment(f"{batch_id}:full", self.read())
 
 
 def changed_keys(store: KeyedTable, batch: DataFrame) -> DataFrame:
@@ -153,7 +136,7 @@ def refresh_indicators(bars: KeyedTable, indicators: IndicatorStore, batch: Data
     first = spark.read.parquet(workspace.join(bars.state.folder_of(batch_id), "changes"))
     clean = stored_clean_bars(bars).join(first.select("ticker"), "ticker", "left_semi")
     recomputed = C.indicator_bars(clean).join(first, "ticker").where(F.col("date") >= F.col("from_date"))
-    indicators.write_segment(seg_id, recomputed.drop("from_date"), first)
+    indicators.write_segment(seg_id, recomputed)
 
 
 def build_indicator_store(bars: KeyedTable, indicators: IndicatorStore, raw: DataFrame, batch_id: str) -> None:
@@ -163,9 +146,7 @@ def build_indicator_store(bars: KeyedTable, indicators: IndicatorStore, raw: Dat
     seg_id = f"{batch_id}:full"
     if indicators.state.applied(seg_id):
         return
-    full = C.indicator_bars(stored_clean_bars(bars))
-    cuts = full.groupBy("ticker").agg(F.min("date").alias("from_date"))
-    indicators.write_segment(seg_id, full, cuts)
+    indicators.write_segment(seg_id, C.indicator_bars(stored_clean_bars(bars)))
 
 
 # ---------------------------------------------------------------- resumable labels
@@ -203,7 +184,8 @@ class LabelJob:
         """Label every unfinished batch (or the unfinished ones of ``only``)."""
         from tickermood.operators import sentiment as S
 
-        pending = [b for b in (only if only is not None else range(self.batches)) if b not in self.done()]
+        done = self.done()
+        pending = [b for b in (only if only is not None else range(self.batches)) if b not in done]
         for b in pending:
             part = raw.where(label_batch_of(F.col("post_id"), self.batches) == b)
             labels = C.labelled_posts(S.clean_posts(part)).select(*[f.name for f in LABEL_SCHEMA.fields])

@@ -11,7 +11,6 @@ time: two concurrent writers would both claim the next version.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -20,10 +19,6 @@ from pyspark.sql.utils import AnalysisException
 from tickermood import workspace
 
 LOG_SCHEMA = "version long, batch_id string, folder string"
-# Every this many commits the whole log is also written as one snapshot, so a
-# reader takes the newest snapshot plus the few commits after it instead of one
-# file per commit since the start.
-SNAPSHOT_EVERY = 64
 
 
 class VersionedState:
@@ -31,42 +26,15 @@ class VersionedState:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_path = workspace.join(self.root, "commits")
-        self._snap_path = workspace.join(self.root, "log_snapshots")
-
-    def _read(self, path: str) -> list | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(path).collect()
-        except AnalysisException:
-            return None
-
-    def _newest_snapshot(self) -> int:
-        """Version covered by the newest snapshot, from file names alone."""
-        try:
-            files = self.spark.read.schema(LOG_SCHEMA).parquet(self._snap_path).inputFiles()
-        except AnalysisException:
-            return 0
-        found = [int(m.group(1)) for f in files for m in [re.search(r"upto=(\d+)", f)] if m]
-        return max(found, default=0)
 
     def log(self) -> list:
         """Committed (version, batch_id, folder) rows, oldest first; one per batch."""
-        upto = self._newest_snapshot()
-        rows = list(self._read(workspace.join(self._snap_path, f"upto={upto}")) or []) if upto else []
-        bucket = upto // SNAPSHOT_EVERY
-        while True:
-            part = self._read(workspace.join(self._log_path, f"bucket={bucket}"))
-            if part is None:
-                break
-            rows += [r for r in part if r["version"] > upto]
-            bucket += 1
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
+        except AnalysisException:  # nothing committed yet
+            return []
         return sorted(rows, key=lambda r: r["version"])
 
-    def version(self) -> tuple[int, str | None]:
-        log = self.log()
-        if not log:
-            return 0, None
-        return log[-1]["version"], log[-1]["folder"]
-
     def applied(self, batch_id: str) -> bool:
         return self.folder_of(batch_id) is not None
 
@@ -79,38 +47,33 @@ class VersionedState:
 
     def read(self, name: str, schema) -> DataFrame:
         """Table ``name`` of the newest committed version (empty before any commit)."""
-        _, folder = self.version()
-        if folder is None:
+        log = self.log()
+        if not log:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(workspace.join(folder, name))
+        return self.spark.read.schema(schema).parquet(workspace.join(log[-1]["folder"], name))
 
     def commit(self, batch_id: str, tables: dict[str, DataFrame]) -> bool:
         """Write ``tables`` as the next version and log it; False if ``batch_id``
         was already committed."""
-        if self.applied(batch_id):
-            return False
-        version, _ = self.version()
-        folder = workspace.join(self.root, "versions", f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
-        return self.commit_folder(batch_id, folder, tables)
-
-    def commit_folder(self, batch_id: str, folder: str, tables: dict[str, DataFrame]) -> bool:
-        """Write ``tables`` into ``folder`` (which may already hold other tables of
-        this version) and log the folder as the next version."""
         log = self.log()
-        version = log[-1]["version"] if log else 0
+        if any(r["batch_id"] == batch_id for r in log):
+            return False
+        version, folder = self.next_version(log)
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(workspace.join(folder, name))
-        new = version + 1
-        entry = self.spark.createDataFrame([(new, batch_id, folder)], LOG_SCHEMA)
-        bucket = workspace.join(self._log_path, f"bucket={new // SNAPSHOT_EVERY}")
-        entry.coalesce(1).write.mode("append").parquet(bucket)
-        if new % SNAPSHOT_EVERY == 0:
-            # A cache of the log so far; the per-commit files stay the record.
-            rows = [(r["version"], r["batch_id"], r["folder"]) for r in log] + [(new, batch_id, folder)]
-            snap = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-            snap.write.mode("overwrite").parquet(workspace.join(self._snap_path, f"upto={new}"))
+        self.record(version, batch_id, folder)
         return True
 
+    def next_version(self, log: list) -> tuple[int, str]:
+        """Number and new folder of the version after those in ``log``."""
+        version = log[-1]["version"] + 1 if log else 1
+        return version, workspace.join(self.root, "versions", f"v{version:08d}-{uuid.uuid4().hex[:8]}")
+
+    def record(self, version: int, batch_id: str, folder: str) -> None:
+        """Log a version whose tables are all written; from here on it counts."""
+        entry = self.spark.createDataFrame([(version, batch_id, folder)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+
 
 def latest_wins(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the greatest ``order``; an idempotent, order-free merge."""
@@ -150,11 +113,10 @@ class KeyedTable:
         self.order = order
         self.partition = partition or (lambda: F.lit("all"))
 
-    def _manifest(self) -> dict[str, str]:
-        _, folder = self.state.version()
-        if folder is None:
+    def _manifest(self, log: list) -> dict[str, str]:
+        if not log:
             return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(workspace.join(folder, "manifest")).collect()
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(workspace.join(log[-1]["folder"], "manifest")).collect()
         return {r["part"]: r["folder"] for r in rows}
 
     def _read_parts(self, manifest: dict[str, str], parts=None) -> DataFrame:
@@ -168,22 +130,22 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        return self._read_parts(self._manifest())
+        return self._read_parts(self._manifest(self.state.log()))
 
     def merge(self, batch: DataFrame, batch_id: str, extra: dict[str, DataFrame] | None = None) -> bool:
         """Merge ``batch``; ``extra`` tables (computed against the state before the
         merge) are committed in the same version, atomically with it."""
-        if self.state.applied(batch_id):
+        log = self.state.log()
+        if any(r["batch_id"] == batch_id for r in log):
             return False
         cols = [f.name for f in self.schema.fields]
         batch = batch.select(*cols).withColumn("_part", self.partition())
         # One value per touched partition: bounded by the partition scheme.
         touched = {r[0] for r in batch.select("_part").distinct().collect()}
-        manifest = self._manifest()
+        manifest = self._manifest(log)
         current = self._read_parts(manifest, touched).withColumn("_part", self.partition())
         merged = latest_wins(current.unionByName(batch), self.keys, self.order).select(*cols, "_part")
-        version, _ = self.state.version()
-        folder = workspace.join(self.state.root, "versions", f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
+        version, folder = self.state.next_version(log)
         for name, df in (extra or {}).items():  # computed against the previous version
             df.write.mode("overwrite").parquet(workspace.join(folder, name))
         if touched:
@@ -194,5 +156,6 @@ class KeyedTable:
              .partitionBy("_part").parquet(workspace.join(folder, self.TABLE)))
         new_manifest = dict(manifest)
         new_manifest.update({p: folder for p in touched})
-        manifest_df = self.spark.createDataFrame(sorted(new_manifest.items()), MANIFEST_SCHEMA)
-        return self.state.commit_folder(batch_id, folder, {"manifest": manifest_df})
+        self.spark.createDataFrame(sorted(new_manifest.items()), MANIFEST_SCHEMA).write.parquet(workspace.join(folder, "manifest"))
+        self.state.record(version, batch_id, folder)
+        return True
