@@ -56,6 +56,14 @@ def test_main_text_of_broken_and_odd_pages(spark, field):
     assert got[6] == "\n".join(["word"] * 20_000)
 
 
+def test_head_without_end_tag():
+    texts = lambda html: [b.text for b in html_extract.read_blocks(html)]
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><noscript><img src=x>pixel</noscript>"
+    for end in ("</head><body>", "<body>", "", "<title>open<body>", "<template><div>hidden</div><body>"):
+        assert texts(f"{head}{end}<article><p>One.<p>Two.</article>") == ["One.", "Two."]
+    assert texts(f"{head}Bare text<p>One.") == ["Bare text", "One."]
+
+
 def test_vector_links_equal_comparing_all(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(150, 16))

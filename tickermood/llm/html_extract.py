@@ -27,6 +27,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose text is never shown as part of a page.
 HIDDEN_TAGS = frozenset("script style template noscript head svg iframe object".split())
+#: Tags that can stand in a head or leave it open. Its end tag may be left out: any other one ends it.
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: A new tag ends an open one of these kinds, as their end tags may be left out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_NOT_BEYOND = frozenset("ul ol dl table article section div main".split())
@@ -51,6 +53,8 @@ class BlockReader(HTMLParser):
         self.linked = self.hidden = 0
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden and tag not in HEAD_TAGS:
+            self.close_head(tag == "body")
         if tag in BLOCK_TAGS:
             self.end_block()
             self.close_implied({"p"} | ENDS.get(tag, set()))
@@ -74,11 +78,21 @@ class BlockReader(HTMLParser):
         return None
 
     def handle_data(self, data):
+        if self.hidden and not data.isspace():
+            self.close_head()
         if not self.hidden:
             self.text.append(data)
             if any(tag == "a" for tag, *_ in self.open[-3:]):
                 self.linked += len(data)
 
+    def close_head(self, whole=False):
+        """End an open head; one with an open element in it only if ``whole``, as
+        tags and text may belong to that element."""
+        if whole or self.open[-1][0] == "head":
+            at = next((i for i, (tag, *_) in enumerate(self.open) if tag == "head"), None)
+            if at is not None:
+                self.close_to(at)
+
     def close_implied(self, tags):
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
