@@ -166,6 +166,14 @@ def test_every_notice_is_recognised_and_differences_listed(spark):
     assert (got[-1]["missing"], got[-1]["added"]) == (["free", "of", "charge"], ["at", "no", "cost"])
 
 
+def test_short_notices_beside_changed_long_ones():
+    # Made up: every third word of the long texts is another one, so none of them is a notice any more.
+    changed = [" ".join("word" if i % 3 == 0 else w for i, w in enumerate(n.split())) for n in NOTICES.values() if len(n) > 150]
+    for name in ("All rights reserved", "CC-BY-4.0", "MIT"):
+        for before in (changed[:1], changed):
+            assert [n[0] for n in license_scan.scan(" ".join([*before, NOTICES[name], *before]))] == [name]
+
+
 def test_pairs_of_words_decide_toxicity(spark):
     # Made up: "blorp" is harmless alone and toxic next to a group's name.
     rng = random.Random(9)

@@ -2,14 +2,16 @@
 
 A notice compresses far better when the compressor has just read the same wording.
 Each candidate block is therefore compressed alone and with every known notice as
-raw Zstandard dictionary; the notices that save most are then aligned with the
-block word by word, and one is reported only if few words differ.
+raw Zstandard dictionary. Every notice is also aligned with the block word by word,
+and reported only if few words differ, as a short one that is there may save nothing
+in a long block; of notices that fit equally well, the one that saves most counts.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -25,8 +27,8 @@ HINT = re.compile(r"licen[sc]e|rights|permission|redistribut", re.IGNORECASE)
 WORD = re.compile(r"\w+")
 #: Characters around a hint that may belong to its notice, over the longest one.
 REACH = 1200
-#: Notices aligned per block, and the share of their words that may differ.
-TRIED, DIFFERENT = 4, 0.15
+#: Share of a notice's words that may differ.
+DIFFERENT = 0.15
 LEVEL = 3
 FOUND = "array<struct<license string, start_at int, end_at int, bytes_saved int, missing array<string>, added array<string>>>"
 
@@ -60,8 +62,10 @@ def blocks(text: str) -> list[tuple[int, int]]:
 def align(name: str, words: list[re.Match]) -> tuple[int, int, list[str], list[str]] | None:
     """Where the notice's wording is within ``words`` and how it differs, if it is."""
     wanted, there = notice_words(name), [w[0].lower() for w in words]
-    core = SequenceMatcher(None, wanted, there, autojunk=False).find_longest_match()
     slack = int(DIFFERENT * len(wanted))
+    if (Counter(wanted) - Counter(there)).total() > slack:
+        return None
+    core = SequenceMatcher(None, wanted, there, autojunk=False).find_longest_match()
     first = max(0, core.b - core.a - slack)
     there = there[first : core.b - core.a + len(wanted) + slack]
     steps = [s for s in SequenceMatcher(None, wanted, there, autojunk=False).get_opcodes() if s[0] != "equal"]
@@ -85,10 +89,10 @@ def scan(text: str) -> list[tuple]:
                 continue
             raw = text[a:b].encode()
             alone = len(tools[None].compress(raw))
-            saved = sorted(((alone - len(tool.compress(raw)), name) for name, tool in tools.items() if name), reverse=True)
+            saved = [(alone - len(tool.compress(raw)), name) for name, tool in tools.items() if name]
             words = list(WORD.finditer(text, a, b))
             fits = [(len(notice_words(name)) - 2 * len(at[2] + at[3]), gain, name, at)
-                    for gain, name in saved[:TRIED] if gain > 0 and (at := align(name, words))]
+                    for gain, name in saved if (at := align(name, words))]
             if fits:
                 _, gain, name, (i, j, missing, added) = max(fits, key=lambda f: f[:3])
                 found[words[i].start()] = (name, words[i].start(), words[j].end(), gain, missing, added)
