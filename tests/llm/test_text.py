@@ -131,6 +131,17 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert line_templates.drop_recurring_lines(documents(spark, [])).count() == 0
 
 
+def test_fields_whose_values_recur_are_still_fields(spark):
+    # Made up: each name and each town is in about ten lines, hardly any pair in three.
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    names, towns = [word() for _ in range(60)], [word() for _ in range(60)]
+    own = [" ".join(word() for _ in range(12)) for _ in range(600)]
+    texts = [f"{line}\nThis page was last edited by {rng.choice(names)} from {rng.choice(towns)}" for line in own]
+    got = line_templates.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == own
+
+
 QUESTION = (
     "Maria has 12 apples and gives 5 of them to her brother Tom, who lives 3 miles away. "
     "How many apples does Maria have left when Tom gives back 2 apples to Maria in the evening?"

@@ -2,9 +2,10 @@
 
 Lines are parsed by a tree of fixed depth: the first level is the number of words,
 the next ones are the leading words, with words that hold digits taken as equal.
-Within a leaf, words that many lines have at the same place are constant and the
-others are variable fields, so "Page 3 of 17, printed by Ann" and its sisters are
-one template.
+Within a leaf, a line's words that about as many lines have at the same place as its
+other words are constant, and those that far fewer have are variable fields, so
+"Page 3 of 17, printed by Ann" and its sisters are one template, however many
+pages Ann printed.
 
 A template is dropped where unrelated documents share it. Copies of one document
 share nearly all their lines, which says nothing about any of them, so a document
@@ -29,6 +30,8 @@ DIGIT = re.compile("[0-9]")
 DEPTH = 3
 #: Share of a line's words that must be constant for its template to count.
 CONSTANT = 0.6
+#: A word is constant if so large a share of the lines that agree in these words have it.
+AGREEING = 0.5
 #: Share of a document's other words in recurring lines from which it is a copy.
 COPIED = 2 / 3
 
@@ -76,10 +79,13 @@ def templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
     kinds = kinds.groupBy("leaf", "words", "line_hash", "line").agg(F.count("*").alias("n"))
     kinds = kinds.select("leaf", "words", "line_hash", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
     kinds = kinds.select("leaf", "words", "line_hash", "n", F.xxhash64("place", "word").alias("word")).checkpoint()
-    common = kinds.groupBy("leaf", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs).select("leaf", "word")
-    constant = kinds.join(common, ["leaf", "word"]).groupBy("leaf", "words", "line_hash").agg(F.count("*").alias("constant"), F.bit_xor("word").alias("fixed"))
-    constant = constant.where(F.col("constant") >= CONSTANT * F.col("words"))
-    return plain.union(constant.select("line_hash", F.xxhash64("leaf", "fixed")))
+    common = kinds.groupBy("leaf", "word").agg(F.sum("n").alias("lines")).where(F.col("lines") >= min_docs)
+    constant = kinds.join(common, ["leaf", "word"]).groupBy("leaf", "words", "line_hash").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "word")), asc=False).alias("common"))
+    needed = F.ceil(CONSTANT * F.col("words")).cast("int")
+    constant = constant.where(F.size("common") >= needed).withColumn("agreeing", F.element_at("common", needed)["lines"])
+    fixed = F.filter("common", lambda w: w["lines"] >= AGREEING * F.col("agreeing"))
+    return plain.union(constant.select("line_hash", F.xxhash64("leaf", F.array_sort(F.transform(fixed, lambda w: w["word"])))))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame:
