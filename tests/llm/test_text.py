@@ -142,6 +142,17 @@ def test_fields_whose_values_recur_are_still_fields(spark):
     assert [r["text"] for r in got] == own
 
 
+def test_pages_that_are_mostly_boilerplate(spark):
+    rng = random.Random(13)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
+    passages, own, article = [prose(60) for _ in range(3)], [prose(50) for _ in range(20)], [prose(12) for _ in range(12)]
+    texts = ["\n".join([*passages[:2], line, "And so.", passages[2]]) for line in own]
+    copies = ["\n".join([*article, prose(12)]) for _ in range(9)]  # one article, each with another last line
+    numbered = [f"{prose(20)}\nNo. {i}" for i in range(5)]
+    got = line_templates.drop_recurring_lines(documents(spark, texts + copies + numbered)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == own + copies + numbered
+
+
 QUESTION = (
     "Maria has 12 apples and gives 5 of them to her brother Tom, who lives 3 miles away. "
     "How many apples does Maria have left when Tom gives back 2 apples to Maria in the evening?"

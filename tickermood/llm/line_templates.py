@@ -7,9 +7,12 @@ other words are constant, and those that far fewer have are variable fields, so
 "Page 3 of 17, printed by Ann" and its sisters are one template, however many
 pages Ann printed.
 
+Lines of one or two words are compared as they are.
+
 A template is dropped where unrelated documents share it. Copies of one document
-share nearly all their lines, which says nothing about any of them, so a document
-only testifies against a line if most of its other text is its own.
+share nearly all their lines, which says nothing about any of them. So the documents
+with a line are counted by their other lines: those that few of the others have tell
+a document apart, however much text it shares with all, and copies count as one.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -32,14 +35,15 @@ DEPTH = 3
 CONSTANT = 0.6
 #: A word is constant if so large a share of the lines that agree in these words have it.
 AGREEING = 0.5
-#: Share of a document's other words in recurring lines from which it is a copy.
-COPIED = 2 / 3
+#: Share of a document's other words that must tell it apart; with less it is a copy.
+APART = 0.2
 
 
-def parse(docs: DataFrame, with_text: bool = False) -> DataFrame:
+def parse(docs: DataFrame, min_words: int, with_text: bool = False) -> DataFrame:
     """``(doc, at, words, leaf, line_hash)`` for each line of ``docs(doc, text)`` with
-    words in it, and its text on request, words with digits masked in all of them.
-    ``at`` numbers the lines of a document from 0."""
+    words in it, and its text on request. Words with digits are masked in lines of
+    ``min_words`` or more; a shorter line has a leaf of its own. ``at`` numbers the
+    lines of a document from 0."""
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -50,9 +54,10 @@ def parse(docs: DataFrame, with_text: bool = False) -> DataFrame:
                     before = len(found)
                     for at, line in enumerate(text.split("\n")):
                         if words := line.split():
-                            if DIGIT.search(line):
+                            short = len(words) < min_words
+                            if not short and DIGIT.search(line):
                                 words = ["*" if DIGIT.search(w) else w for w in words]
-                            leaf = xxh64_intdigest(f"{len(words)} {' '.join(words[:DEPTH])}")
+                            leaf = xxh64_intdigest(f"{len(words)} {' '.join(words if short else words[:DEPTH])}")
                             line = " ".join(words)
                             found.append((at, len(words), leaf, xxh64_intdigest(line), line))
                     per_doc.append(len(found) - before)
@@ -66,7 +71,7 @@ def parse(docs: DataFrame, with_text: bool = False) -> DataFrame:
     return docs.mapInPandas(lines, schema + ", line string" * with_text)
 
 
-def templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
+def templates(docs: DataFrame, lines: DataFrame, min_docs: int, min_words: int) -> DataFrame:
     """``(line_hash, template)`` for the lines of leaves that many lines reach.
 
     A leaf with one kind of line is its own template. Elsewhere each different line
@@ -75,7 +80,7 @@ def templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("line_hash").alias("line_hash"), F.max("line_hash").alias("other"))
     leaves = leaves.where(F.col("n") >= min_docs).checkpoint()
     plain = leaves.where("line_hash = other").select("line_hash", F.col("leaf").alias("template"))
-    kinds = parse(docs, with_text=True).join(leaves.where("line_hash <> other").select("leaf"), "leaf")
+    kinds = parse(docs, min_words, with_text=True).join(leaves.where("line_hash <> other").select("leaf"), "leaf")
     kinds = kinds.groupBy("leaf", "words", "line_hash", "line").agg(F.count("*").alias("n"))
     kinds = kinds.select("leaf", "words", "line_hash", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
     kinds = kinds.select("leaf", "words", "line_hash", "n", F.xxhash64("place", "word").alias("word")).checkpoint()
@@ -90,27 +95,34 @@ def templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame:
     """``(doc, at)`` of every line to drop from ``docs(doc, text)``."""
-    lines = parse(docs).checkpoint()
-    known = templates(docs, lines.where(F.col("words") >= min_words), min_docs)
+    lines = parse(docs, min_words).checkpoint()
+    known = templates(docs, lines, min_docs, min_words)
     lines = lines.drop("leaf").join(known, "line_hash", "left").drop("line_hash")
     # A line without a template gets a number of its own, so that these don't meet in one task.
     lines = lines.withColumn("template", F.coalesce("template", F.xxhash64("doc", "at"))).checkpoint()
     reach = lines.groupBy("template", "doc").count().groupBy("template").agg(F.count("*").alias("docs"))
-    lines = lines.join(reach.where(F.col("docs") >= min_docs), "template", "left")
-    whole = Window.partitionBy("doc")
-    repeated = F.when(F.col("docs").isNotNull(), F.col("words")).otherwise(0)
-    lines = lines.withColumns({"all_words": F.sum("words").over(whole), "all_repeated": F.sum(repeated).over(whole)}).where("docs is not null")
-    own = F.col("all_repeated") - F.col("words") < COPIED * (F.col("all_words") - F.col("words"))
-    lines = lines.select("doc", "at", "template", own.alias("own")).checkpoint()
-    shared = lines.where("own").groupBy("template", "doc").count().groupBy("template").agg(F.count("*").alias("docs"))
-    return lines.join(shared.where(F.col("docs") >= min_docs), "template").select("doc", "at")
+    lines = lines.join(reach.where("docs > 1"), "template", "left").fillna(1, "docs").checkpoint()
+    # A document's words by the number of documents that have their lines.
+    spread = lines.groupBy("doc", "docs").agg(F.sum("words").alias("words")).groupBy("doc").agg(
+        F.sum("words").alias("all_words"), F.collect_list(F.struct("docs", "words")).alias("spread"))
+    lines = lines.where(F.col("docs") >= min_docs).join(spread, "doc")
+    apart = F.filter("spread", lambda s: s["docs"] * min_docs <= F.col("docs"))
+    total = lambda part: F.aggregate(apart, F.lit(0.0), lambda sum_, s: sum_ + part(s))
+    lines = lines.select("doc", "at", "template", (F.col("all_words") - F.col("words")).alias("others"),
+                         total(lambda s: s["words"]).alias("apart"), total(lambda s: s["words"] / s["docs"]).alias("once"))
+    # Each of n copies counts as an n-th of a document.
+    part = F.when((F.col("apart") > 0) & (F.col("apart") >= APART * F.col("others")), F.col("once") / F.col("apart")).otherwise(0)
+    lines = lines.select("doc", "at", "template", part.alias("part")).checkpoint()
+    shared = lines.groupBy("template", "doc").agg(F.max("part").alias("part")).groupBy("template").agg(
+        F.round(F.sum("part") + F.max(F.when(F.col("part") == 0, 1).otherwise(0)), 6).alias("sources"))
+    return lines.join(shared.where(F.col("sources") >= min_docs), "template").select("doc", "at")
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 3, min_words: int = 3, dropped: str = "n_dropped") -> DataFrame:
     """``docs`` with the recurring lines cut out of ``text`` and counted in ``dropped``.
 
     A template recurs if ``min_docs`` unrelated documents have it; lines under
-    ``min_words`` words always stay. The other lines keep their order and exact
+    ``min_words`` words recur by their exact words. The other lines keep their order and exact
     text. A null text stays null and a document may end up empty. Rows with equal
     keys are taken as parts of one document.
     """
