@@ -170,6 +170,15 @@ def test_leaks_with_other_parameters_are_found(spark):
     assert decontaminate.contaminated(documents(spark, texts), questions.where("item_id > 1")).count() == 0
 
 
+def test_leaks_with_names_anywhere_and_short_questions(spark):
+    apples = "Tom has 3 apples. Tom eats 1 apple. How many apples does Tom have left?"
+    eggs = "Tom buys 9 eggs and then breaks 4 of them."
+    questions = spark.createDataFrame([(1, apples), (2, eggs), (3, "Who wrote Faust?")], "item_id long, text string")
+    texts = [apples.replace("Tom", "Ann"), apples.replace("Tom", "Mary Ann"), apples.lower(), eggs.replace("Tom", "Ann"), "So who wrote Faust? He did.", "Who wrote a Faust?"]
+    got = decontaminate.contaminated(documents(spark, texts), questions).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["reparameterised"]) for r in got) == [(0, 1, True), (1, 1, True), (2, 1, False), (3, 2, True), (4, 3, False)]
+
+
 def test_questions_in_several_blocks_give_the_same(spark, monkeypatch):
     questions = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     docs = documents(spark, [QUESTION, "x " + QUESTION])

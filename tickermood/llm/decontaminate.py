@@ -1,7 +1,8 @@
 """Benchmark questions in training text, re-worded parameters included.
 
-Text is brought to a template: numbers, names inside a sentence and units after a
-number become typed placeholders. A question whose values were changed still has
+Text is brought to a template: numbers, names and units after a number become typed
+placeholders. A name is a run of capitalised words, wherever it stands, without the
+small words that often begin a sentence; questions are also looked for in lower case. A question whose values were changed still has
 the same template, so windows of template words are hash-joined. The values in the
 placeholders must then map onto each other consistently, as they do when a
 question was given other names, and do not when two sentences merely look alike.
@@ -19,6 +20,14 @@ from pyspark.sql import functions as F
 from tickermood.llm.common import text_or_empty
 
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+#: Stands between the words of one name.
+JOINT = "\x04"
+#: Words that are no names when capitalised.
+SMALL_WORDS = (
+    "the an this that these those there here he she it we you they his her its our your their my who whom whose what which when where why how "
+    "if in on at by for from to of with without after before during while until since as and or but so then than is are was were do does did "
+    "has have had can could will would shall should may might must let each every all some any no not both one two three many much"
+).split()
 #: Units of measure that count as parameters when they follow a number.
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ton tons tonnes "
@@ -33,10 +42,18 @@ BLOCK = 1_000_000
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-case words without punctuation, names marked, joined by white space."""
+    """Lower-case words without punctuation, joined by white space; names are marked
+    and each is one word."""
     text = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "")
-    text = F.regexp_replace(text, r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", " " + NAME)
-    return F.trim(F.regexp_replace(F.lower(text), rf"[^a-z0-9{NAME}\p{{L}}\p{{N}}]+", " "))
+    text = F.regexp_replace(text, r"(\p{Lu})(?=\p{Ll})(?<![\p{L}\p{N}]\p{Lu})", f" {NAME}$1")
+    text = F.trim(F.regexp_replace(F.lower(text), rf"[^a-z0-9{NAME}\p{{L}}\p{{N}}]+", " "))
+    text = F.regexp_replace(text, rf"{NAME}(?=(?:{'|'.join(SMALL_WORDS)})(?: |$))", "")
+    return F.regexp_replace(text, rf" {NAME}(?<={NAME}[^ ]{{1,100}} {NAME})", JOINT)
+
+
+def without_names(plain: Column) -> Column:
+    """``plain_words`` of the same text in lower case."""
+    return F.translate(plain, JOINT + NAME, " ")
 
 
 def template(plain: Column) -> Column:
@@ -64,18 +81,42 @@ def with_window_hashes(rows: DataFrame, tokens: str) -> DataFrame:
 
 def benchmark_windows(benchmark: DataFrame, key: str, text: str) -> DataFrame:
     """Windows of the questions that are mostly words, with the parameters at their
-    ends, and the number that proves a question was copied."""
+    ends, and the number that proves a question was copied. A question with names has
+    two forms, one of them for lower-case copies."""
     rows = benchmark.select(F.col(key).alias("item"), plain_words(text_or_empty(text)).alias("plain"))
-    rows = rows.select("item", words(F.col("plain")).alias("item_words"), words(template(F.col("plain"))).alias("kinds"))
-    rows = with_window_hashes(rows, "kinds").select("item", "item_words", "kinds", F.posexplode("hashes").alias("item_at", "hash"))
+    names = F.filter(words(F.replace(F.col("plain"), F.lit(JOINT), F.lit(" " + NAME))), lambda w: w.startswith(NAME))
+    rows = rows.select("item", F.transform(names, lambda w: F.translate(w, NAME, "")).alias("names"), F.posexplode(F.array_distinct(F.array("plain", without_names(F.col("plain"))))).alias("form", "plain"))
+    rows = rows.select("item", "form", "names", words(F.col("plain")).alias("item_words"), words(template(F.col("plain"))).alias("kinds"))
+    rows = with_window_hashes(rows, "kinds").select("item", "form", "names", "item_words", "kinds", F.posexplode("hashes").alias("item_at", "hash"))
     is_slot = lambda w: w.isin(NAME, NUMBER, UNIT)
     run = F.slice("kinds", F.col("item_at") + 1, WIDTH)
     slots = F.size(F.filter(run, is_slot))
+    # Only windows with a name tell a lower-case copy from a question with other names.
+    telling = (F.col("form") == 0) | F.arrays_overlap(run, "names")
     ends = [F.when(is_slot(kind := F.element_at("kinds", F.col("item_at") + at)), F.struct(kind.alias("kind"), F.element_at("item_words", F.col("item_at") + at).alias("value")))
             for at in (1, WIDTH)]
-    rows = rows.where(slots <= WIDTH // 2).select("item", "item_at", "hash", (slots == 0).alias("literal"), ends[0].alias("first"), ends[1].alias("last"))
-    enough = rows.groupBy("item").agg(F.least(F.count("*"), F.lit(6)).alias("enough"))
-    return rows.join(enough, "item")
+    rows = rows.where(slots <= WIDTH // 2).select("item", "form", "item_at", "hash", (slots == 0).alias("literal"), telling.alias("telling"), ends[0].alias("first"), ends[1].alias("last"))
+    enough = rows.groupBy("item", "form").agg(F.least(F.count("*"), F.lit(6)).alias("enough"))
+    return rows.join(enough, ["item", "form"])
+
+
+def short_questions(docs: DataFrame, benchmark: DataFrame, key: str, text: str) -> DataFrame | None:
+    """``(doc, item, n_windows, word_at, changed)`` for questions too short for a window
+    that ``docs(doc, plain)`` hold word for word; None if there are no such questions."""
+    short = benchmark.select(F.col(key).alias("item"), without_names(plain_words(text_or_empty(text))).alias("phrase"))
+    short = short.withColumn("width", F.size(words(F.col("phrase")))).where(F.col("width").between(1, WIDTH - 1)).checkpoint()
+    widths = sorted(r["width"] for r in short.select("width").distinct().collect())
+    if not widths:
+        return None
+    rows, runs = docs.select("doc", words(without_names(F.col("plain"))).alias("doc_words")).withColumn("run", F.col("doc_words")), []
+    for n in range(1, widths[-1] + 1):
+        if n > 1:
+            left = F.greatest(F.size("run") - 1, F.lit(0))
+            rows = rows.withColumn("run", F.zip_with(F.slice("run", F.lit(1), left), F.slice("doc_words", F.lit(n), left), lambda a, b: F.concat_ws(" ", a, b)))
+        if n in widths:
+            runs.append(rows.select("doc", F.posexplode("run").alias("word_at", "phrase")))
+    found = reduce(DataFrame.union, runs).join(short, "phrase").groupBy("doc", "item").agg(F.min("word_at").alias("word_at"))
+    return found.select("doc", "item", F.lit(1).cast("long").alias("n_windows"), "word_at", F.lit(False).alias("changed"))
 
 
 def one_to_one(pairs: Column) -> Column:
@@ -89,10 +130,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     holds a benchmark question or a passage of one.
 
     A passage counts from six neighbouring windows of eight words, thirteen words in
-    all, or every window of a shorter question; questions under eight words can't be
-    told from ordinary text and match nothing. Windows without placeholders count
+    all, or every window of a shorter question; questions under eight words match
+    whole and word for word. Windows without placeholders count
     by themselves; others count if the passage's names map one to one.
-    ``word_at`` is the first matching word. Null texts match nothing, and
+    ``word_at`` is the first matching word, a name of several words counted as one
+    except for questions under eight words. Null texts match nothing, and
     documents with equal keys count as one. Other columns are ignored.
 
     The questions are held in memory in blocks of bounded size; a benchmark of more
@@ -100,20 +142,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     """
     windows = benchmark_windows(benchmark, item_key, item_text).checkpoint()
     blocks = max(1, -(-windows.count() // BLOCK))
-    rows = docs.select(F.col(key).alias("doc"), plain_words(text_or_empty(text)).alias("plain"))
-    rows = rows.select("doc", words(F.col("plain")).alias("doc_words"), words(template(F.col("plain"))).alias("kinds"))
+    plain = docs.select(F.col(key).alias("doc"), plain_words(text_or_empty(text)).alias("plain"))
+    rows = plain.select("doc", words(F.col("plain")).alias("doc_words"), words(template(F.col("plain"))).alias("kinds"))
     # The outer form, as the other one works everything out twice to skip short texts.
     rows = with_window_hashes(rows, "kinds").select("doc", "doc_words", F.posexplode_outer("hashes").alias("doc_at", "hash"))
     found = reduce(DataFrame.union, [matches(rows, windows.where(F.pmod("hash", F.lit(blocks)) == b)) for b in range(blocks)])
-    runs = found.groupBy("doc", "item", "shift").agg(
-        F.max("enough").alias("enough"), F.count("*").alias("n_windows"), F.count_if("literal").alias("literal"), F.min("doc_at").alias("word_at"),
+    runs = found.groupBy("doc", "item", "form", "shift").agg(
+        F.max("enough").alias("enough"), F.count("*").alias("n_windows"), F.count_if("literal").alias("literal"), F.bool_or("telling").alias("telling"), F.min("doc_at").alias("word_at"),
         F.array_union(F.collect_set("first"), F.collect_set("last")).alias("slots"))
     names = F.filter("slots", lambda s: s["kind"] == NAME)
-    runs = runs.where((F.col("literal") >= F.col("enough")) | ((F.col("n_windows") >= F.col("enough")) & one_to_one(names)))
+    runs = runs.where("telling").where((F.col("literal") >= F.col("enough")) | ((F.col("n_windows") >= F.col("enough")) & one_to_one(names)))
     changed = F.exists("slots", lambda s: s["ours"] != s["theirs"])
     best = F.max_by(F.struct("n_windows", "word_at", changed.alias("changed")), F.struct("n_windows", -F.col("word_at"))).alias("best")
-    return runs.groupBy("doc", "item").agg(best).select(
-        F.col("doc").alias(key), F.col("item").alias(item_key), "best.n_windows", "best.word_at", F.col("best.changed").alias("reparameterised"))
+    leaks = runs.groupBy("doc", "item").agg(best).select("doc", "item", "best.*")
+    short = short_questions(plain, benchmark, item_key, item_text)
+    leaks = leaks if short is None else leaks.union(short)
+    return leaks.select(F.col("doc").alias(key), F.col("item").alias(item_key), "n_windows", "word_at", F.col("changed").alias("reparameterised"))
 
 
 def matches(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -125,4 +169,4 @@ def matches(rows: DataFrame, windows: DataFrame) -> DataFrame:
         return F.when(F.col(end).isNotNull(), F.struct(
             F.col(f"{end}.kind").alias("kind"), F.col(f"{end}.value").alias("theirs"), F.element_at("doc_words", F.col("doc_at") + at).alias("ours"))).alias(end)
 
-    return found.select("doc", "item", (F.col("doc_at") - F.col("item_at")).alias("shift"), "doc_at", "enough", "literal", both("first", 1), both("last", WIDTH))
+    return found.select("doc", "item", "form", (F.col("doc_at") - F.col("item_at")).alias("shift"), "doc_at", "enough", "literal", "telling", both("first", 1), both("last", WIDTH))
