@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tickermood.llm.common import text_or_empty
 
 HREF = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
-#: Neighbours of a host that one task handles.
+#: Neighbours of a host that one task handles, and host pairs in a task of a round.
 NEIGHBOURS = 100_000
+#: Tasks that the URLs of one host are dealt to.
+DEALT = 16
 
 
 def host(url: str) -> Column:
@@ -43,6 +45,13 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return links.where(F.col("link").contains("://"))
 
 
+def look_up(urls: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add the columns of ``hosts``, a row for each host, to ``urls(host, path)``."""
+    hosts = hosts.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+    urls = urls.withColumn("_deal", F.pmod(F.xxhash64("path"), F.lit(DEALT)).cast("int"))
+    return urls.join(hosts, ["host", "_deal"], "left").drop("_deal")
+
+
 def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule`` and ``rule_verdict`` to ``urls(host, path)`` by ``rules(rule, verdict)``.
 
@@ -60,7 +69,7 @@ def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     hosts = urls.select("host").distinct().select("host", F.explode(parents).alias("parent"))
     hosts = hosts.join(rules, "parent").groupBy("host").agg(F.collect_list("rule").alias("rules"))
     best = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])))
-    urls = urls.join(hosts, "host", "left").withColumn("rules", best)
+    urls = look_up(urls, hosts).withColumn("rules", best)
     return urls.withColumns({"rule": F.col("rules.rule"), "rule_verdict": F.col("rules.verdict")}).drop("rules")
 
 
@@ -83,13 +92,15 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
     In each round a host passes on the share ``damping`` of what reached it in the
     last one, so what is left out after n rounds is below ``damping``^n of the whole.
     """
-    parts = edges.groupBy("kind", "source").agg(F.first("parts").alias("parts")).checkpoint()
-    reached = [seeds.select("kind", "host", (F.col("mass") * (1 - damping)).alias("mass")).checkpoint()]
+    tasks = edges.count() // NEIGHBOURS + 1
+    edges = edges.coalesce(tasks).checkpoint()
+    parts = edges.groupBy("kind", "source").agg(F.first("parts").alias("parts")).coalesce(tasks).checkpoint()
+    reached = [seeds.select("kind", "host", (F.col("mass") * (1 - damping)).alias("mass")).coalesce(tasks).checkpoint()]
     while len(reached) <= rounds and not reached[-1].isEmpty():
         out = reached[-1].withColumnRenamed("host", "source").join(parts, ["kind", "source"])
         out = out.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
         reached.append(out.join(edges, ["kind", "source", "part"]).groupBy("kind", F.col("target").alias("host")).agg(
-            (F.sum(F.col("mass") * F.col("share")) * damping).alias("mass")).checkpoint())
+            (F.sum(F.col("mass") * F.col("share")) * damping).alias("mass")).coalesce(tasks).checkpoint())
     return reduce(DataFrame.union, reached).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
 
 
@@ -117,6 +128,6 @@ def judge(urls: DataFrame, links: DataFrame, rules: DataFrame, url: str = "url",
     seeds = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "allowed", F.lit("distrust"), 1 - F.col("allowed"))).alias("kind", "mass"))
     reached = spread(neighbours(pairs).checkpoint(), seeds.where("mass > 0"), damping, rounds)
     distrusted = F.sum(F.when(F.col("kind") == "distrust", F.col("mass")).otherwise(0)) / F.sum("mass")
-    urls = urls.join(reached.groupBy("host").agg(distrusted.alias("distrust")), "host", "left")
+    urls = look_up(urls, reached.groupBy("host").agg(distrusted.alias("distrust")))
     method = F.when(F.col("distrust") > threshold, "block").otherwise("allow")
     return urls.withColumn("verdict", F.coalesce("rule_verdict", method)).drop("rule_verdict")
