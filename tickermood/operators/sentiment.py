@@ -1,9 +1,8 @@
 """Post cleaning, sentiment labels and the daily sentiment summary.
 
-Scoring is pluggable: a word-list scorer written as native expressions serves
-as the offline stand-in, and ``model_scores`` runs a user-supplied ONNX
-classifier in Arrow batches. Both feed the same two-label rule: confident
-Neutral becomes Positive, unsure Neutral and blank text Negative.
+Labels come from word lists here, or from a trained model in ``scoring``. Both follow
+the same two-label rule: confident Neutral becomes Positive, unsure Neutral and
+blank text Negative.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from tickermood import workspace
 from tickermood.functions import text as X
 from tickermood.operators import posts as P
 from tickermood.operators import sentiment as S
+from tickermood.operators.scoring import model_scores
 from tickermood.plans import common as C
 from tickermood.sources.tables import read_table
 
@@ -153,24 +154,11 @@ GROUP BY post_id
 """
 
 
-MODEL_CONF = "spark.tickermood.sentiment.model"
-TOKENIZER_CONF = "spark.tickermood.sentiment.tokenizer"
-
-
 def model_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores each raw post's cleaned comments with the three-class model named by
-    ``spark.tickermood.sentiment.model`` (ONNX) and ``...tokenizer`` (tokenizers
-    JSON), first 512 model tokens, softmax, top class and the two-label rule.
-    Without a configured model the offline word-list scorer stands in; the
-    ``scorer`` column says which one produced each row."""
-    from tickermood.operators import scoring as SC
-
-    model = spark.conf.get(MODEL_CONF, None)
-    tokenizer = spark.conf.get(TOKENIZER_CONF, None)
-    spec = SC.OnnxScorer(model, tokenizer) if model and tokenizer else SC.WordListScorer()
-    name = "onnx" if model and tokenizer else "word_list"
-    cleaned = S.clean_posts(C.raw_posts(spark, tables_dir))
-    return SC.model_scores(cleaned, spec).withColumn("scorer", F.lit(name))
+    """Each raw post's cleaned comments scored by the model in ``scorer_pieces`` and
+    ``scorer_units``: first 512 tokens, softmax, top class and the two-label rule."""
+    cleaned = S.clean_posts(C.raw_posts(spark, tables_dir), [("comments", "cleaned_comments")])
+    return model_scores(cleaned, read_table(spark, tables_dir, "scorer_pieces"), read_table(spark, tables_dir, "scorer_units"))
 
 
 def ticker_sentiment_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

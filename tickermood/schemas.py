@@ -65,6 +65,19 @@ FORUM_COMMENTS = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+SCORER_PIECES = T.StructType([
+    T.StructField("piece", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.DoubleType())),
+])
+
+SCORER_UNITS = T.StructType([
+    T.StructField("unit_id", T.LongType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("position", T.LongType()),
+    T.StructField("bias", T.DoubleType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+])
+
 # Clean bars: one row per ticker and UTC trading date.
 CLEAN_BARS = T.StructType([
     T.StructField("ticker", T.StringType()),
@@ -97,4 +110,6 @@ LANDED = {
     "price_bars": PRICE_BARS,
     "forum_posts": FORUM_POSTS,
     "forum_comments": FORUM_COMMENTS,
+    "scorer_pieces": SCORER_PIECES,
+    "scorer_units": SCORER_UNITS,
 }
