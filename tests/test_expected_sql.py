@@ -12,6 +12,7 @@ CASES = [
     (market.land_price_bars, market.LAND_PRICE_BARS_SQL),
     (market.dedup_keep_first, market.DEDUP_KEEP_FIRST_SQL),
     (market.normalize_date, market.NORMALIZE_DATE_SQL),
+    (market.backfill_ranges, market.BACKFILL_RANGES_SQL),
     (market.momentum, market.MOMENTUM_SQL),
     (market.obv, market.OBV_SQL),
     (market.forward_fill, market.FORWARD_FILL_SQL),

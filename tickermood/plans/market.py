@@ -10,6 +10,7 @@ from tickermood import workspace
 from tickermood.operators import bars as B
 from tickermood.operators import indicators as I
 from tickermood.operators.asof import asof_join_daily, one_per_day_first, one_per_day_pooled
+from tickermood.operators.backfill import missing_ranges
 from tickermood.plans import common as C
 from tickermood.sources.tables import read_table
 
@@ -77,6 +78,11 @@ def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.quality_reasons(read_table(spark, tables_dir, "price_bars"))
 
 
+def backfill_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tickers, start and end dates of the next price fetch."""
+    return missing_ranges(read_table(spark, tables_dir, "price_bars"), read_table(spark, tables_dir, "instruments"))
+
+
 def normalize_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.normalize_dates(read_table(spark, tables_dir, "price_bars"), read_table(spark, tables_dir, "instruments"))
 
@@ -231,6 +237,20 @@ SELECT b.ticker, b.bar_time, b.fetched_at,
 FROM price_bars b LEFT JOIN instruments i ON b.ticker = i.ticker
 """
 
+BACKFILL_RANGES_SQL = """
+WITH bars AS (
+  SELECT i.exchange, b.ticker, CAST(timezone(i.exchange_tz, b.bar_time) AS DATE) AS date, b.close
+  FROM price_bars b JOIN instruments i USING (ticker)
+  QUALIFY row_number() OVER (PARTITION BY b.ticker, date ORDER BY b.fetched_at DESC, b.bar_time DESC) = 1),
+days AS (SELECT exchange, date, row_number() OVER (PARTITION BY exchange ORDER BY date) AS place FROM (SELECT DISTINCT exchange, date FROM bars)),
+missed AS (
+  SELECT i.ticker, d.date, d.place - row_number() OVER (PARTITION BY i.ticker ORDER BY d.place) AS run
+  FROM instruments i JOIN days d USING (exchange) LEFT JOIN bars b ON b.ticker = i.ticker AND b.date = d.date
+  WHERE d.date >= i.listed_on AND (b.close IS NULL OR CAST(b.close AS VARCHAR) = 'nan'))
+SELECT ticker, min(date) AS start_date, CAST(max(date) + 1 AS DATE) AS end_date, count(*) AS missing_dates
+FROM missed GROUP BY ticker, run
+"""
+
 MOMENTUM_SQL = _CLEAN_BARS_CTE + """
 SELECT ticker, date, close - lag(close, 10) OVER (PARTITION BY ticker ORDER BY date) AS momentum_10
 FROM clean
