@@ -1,13 +1,16 @@
+"""Stored tables after batches in any order, repeats and stops, against the same work done at once."""
+
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tickermood.operators import bars as B
+from tickermood.operators import sentiment as S
 from tickermood.plans import common as C
 from tickermood.plans import maintenance as MN
 from tickermood.plans import market
+from tickermood.plans.stored import read_stored
 from tickermood.sources.tables import read_table
 
 
@@ -19,81 +22,79 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_upsert_bars_equals_landing_with_replay_and_restart(spark, odd):
+def _files(path):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
+
+
+def test_upsert_bars_equals_landing_in_any_order(spark, odd):
     raw = read_table(spark, odd, "price_bars").withColumn("_b", F.pmod(F.xxhash64("fetched_at"), F.lit(3)))
-    root = _root()
-    store = MN.bar_store(spark, root)
-    assert MN.upsert_bars(store, raw.where("_b = 2").drop("_b"), "b2")
-    assert not MN.upsert_bars(store, raw.where("_b = 2").drop("_b"), "b2")  # replay is skipped
-    store = MN.bar_store(spark, root)  # reopened, as after a stop
-    for b in (0, 2, 1):
-        MN.upsert_bars(store, raw.where(f"_b = {b}").drop("_b"), f"b{b}")
-    assert _same(MN.stored_clean_bars(store), C.clean_bars(spark, odd))
+    path = _root()
+    for b in (2, 2, 0, 2, 1):
+        MN.upsert_bars(path, raw.where(f"_b = {b}"))
+    assert _same(MN.stored_bars(spark, path), C.clean_bars(spark, odd))
 
 
 def test_upsert_posts_latest_fetch_wins(spark, odd):
-    raw = read_table(spark, odd, "forum_posts")
-    store = MN.post_store(spark, _root())
-    late = raw.where(F.col("fetched_at") >= F.lit("2020-01-01"))
-    early = raw.where(F.col("fetched_at") < F.lit("2020-01-01"))
-    MN.upsert_posts(store, late, "late")
-    MN.upsert_posts(store, early, "early")
-    assert _same(store.read(), C.current_posts(spark, odd))
-
-
-def _median_fetch(odd):
-    import pandas as pd
-
-    times = pd.read_parquet(f"{odd}/price_bars.parquet", columns=["fetched_at"])["fetched_at"].sort_values()
-    return times.iloc[(len(times) + 1) // 2 - 1].to_pydatetime()
-
-
-def test_incremental_refresh_equals_full_recompute(spark, odd):
-    raw = read_table(spark, odd, "price_bars")
-    cut = _median_fetch(odd)
-    root = _root()
-    bars = MN.bar_store(spark, os.path.join(root, "bars"))
-    ind = MN.IndicatorStore(spark, os.path.join(root, "ind"))
-    MN.build_indicator_store(bars, ind, raw.where(F.col("fetched_at") < F.lit(cut)), "initial")
-    MN.refresh_indicators(bars, ind, raw.where(F.col("fetched_at") >= F.lit(cut)), "late")
+    raw, path = read_table(spark, odd, "forum_posts"), _root()
+    MN.upsert_posts(path, raw.where(F.col("fetched_at") >= F.lit("2020-01-01")))
+    MN.upsert_posts(path, raw.where(F.col("fetched_at") < F.lit("2020-01-01")))
+    assert _same(MN.stored_posts(spark, path), C.current_posts(spark, odd))
+
+
+def test_merge_rewrites_only_the_years_it_touches(spark, odd):
+    raw, path = read_table(spark, odd, "price_bars"), _root()
+    MN.upsert_bars(path, raw)
+    before = _files(path)
+    year = MN.stored_bars(spark, path).select(F.max(F.year("date"))).first()[0]
+    late = raw.where(F.year("bar_time") == year)
+    MN.upsert_bars(path, late.withColumns({"close": F.lit(7.0), "fetched_at": F.col("fetched_at") + F.expr("interval 9 years")}))
+    rewritten = {f.split("_part=")[1].split("/")[0] for f in before - _files(path)}
+    assert rewritten and rewritten <= {str(year), str(year - 1)}
+    assert MN.stored_bars(spark, path).count() == C.clean_bars(spark, odd).count()
+    assert MN.stored_bars(spark, path).where("close = 7.0").count() > 0
+
+
+def test_refreshed_indicators_equal_a_full_recompute(spark, odd):
+    raw, root = read_table(spark, odd, "price_bars"), _root()
+    bars, indicators = f"{root}/bars", f"{root}/indicators"
+    cut = raw.select(F.expr("percentile_disc(0.5) within group (order by unix_micros(fetched_at))")).first()[0]
+    MN.upsert_bars(bars, raw.where(F.unix_micros("fetched_at") < cut))
+    MN.refresh_indicators(spark, bars, indicators)
+    MN.upsert_bars(bars, raw.where(F.unix_micros("fetched_at") >= cut))
+    changed = MN.changed_from(MN.stored_bars(spark, bars), read_stored(spark, indicators, MN.INDICATOR_BARS)).checkpoint()
     full = C.indicator_bars(C.clean_bars(spark, odd))
-    got = ind.read()
-    assert got.count() == full.count()
-    joined = got.alias("g").join(full.alias("f"), ["ticker", "date"])
-    for c in ["close", "sma_14", "ema_14", "rsi_14", "macd_signal", "bb_upper", "obv"]:
-        bad = joined.where(
-            ~(F.col(f"g.{c}").eqNullSafe(F.col(f"f.{c}")) | (F.abs(F.col(f"g.{c}") - F.col(f"f.{c}")) <= 1e-9 * F.abs(F.col(f"f.{c}"))))
-        ).count()
-        assert bad == 0, c
-    # Only the changed region was written by the refresh.
-    seg = spark.read.parquet(os.path.join(ind.state.folder_of("late:indicators"), "rows"))
-    assert seg.count() < full.count()
-    # Compaction leaves the table unchanged and reads one segment afterwards.
-    before = ind.read()
-    ind.compact("c1")
-    assert len(ind._segment_folders()) == 1
-    assert before.exceptAll(ind.read()).count() == 0 and ind.read().count() == before.count()
-
-
-def test_resumable_labels_each_post_once(spark, odd):
-    raw = C.raw_posts(spark, odd).checkpoint()
-    root = _root()
-    MN.LabelJob(spark, root, batches=5).run(raw, only=[1, 3])
-    job = MN.LabelJob(spark, root, batches=5)
-    job.run(raw)
-    job.run(raw)  # a second restart finds nothing to do
-    got = job.read()
-    want = C.labelled_posts(__import__("tickermood.operators.sentiment", fromlist=["x"]).clean_posts(raw))
-    assert got.count() == raw.count()
-    assert _same(got, want.select(*got.columns))
+    assert 0 < MN.recomputed_indicators(MN.stored_bars(spark, bars), changed).count() < full.count()
+    MN.refresh_indicators(spark, bars, indicators)
+    stored = read_stored(spark, indicators, MN.INDICATOR_BARS)
+    assert MN.changed_from(MN.stored_bars(spark, bars), stored).count() == 0
+    assert _same(stored.drop("_part"), full)
+
+
+def test_labels_resume_after_a_stop(spark, odd, monkeypatch):
+    raw, path = C.raw_posts(spark, odd).checkpoint(), _root()
+    MN.label_in_batches(path, raw, batches=5, only=[1, 3])
+    done = _files(path)
+    write = MN.replace_parts
+
+    def stop(rows, where):
+        if rows.select("_part").first()[0] == 2:
+            raise KeyboardInterrupt
+        write(rows, where)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(MN, "replace_parts", stop)
+        MN.label_in_batches(path, raw, batches=5)
+    got = MN.label_in_batches(path, raw, batches=5)
+    assert done <= _files(path)  # finished batches aren't written again
+    assert _same(got, C.labelled_posts(S.clean_posts(raw)).select(got.columns)) and got.count() == raw.count()
 
 
 def test_end_to_end_resumes_at_unfinished_stage(spark, sf001):
     out = _root()
     assert MN.end_to_end_refresh(spark, sf001, out, stop_before="merge_market_sentiment") is None
-    done = {r["batch_id"] for r in MN.VersionedState(spark, os.path.join(out, "stages")).log()}
-    assert "indicator_job" in done and "merge_market_sentiment" not in done
+    landed = _files(f"{out}/clean_bars")
     merged = MN.end_to_end_refresh(spark, sf001, out)
+    assert _files(f"{out}/clean_bars") == landed
     want = C.merged_table(spark, sf001).select(*merged.columns)
     assert _same(merged, want)
     written = {name: spark.read.parquet(os.path.join(out, name)) for name in (
@@ -105,48 +106,6 @@ def test_end_to_end_resumes_at_unfinished_stage(spark, sf001):
     tickers = [r["ticker"] for r in written["forecast"].collect()]
     assert len(tickers) == len(set(tickers)) > 0 and set(tickers) <= {r["ticker"] for r in counts}
     assert written["model/metrics"].where("scope = 'overall'").count() == 1
-
-
-def test_merge_rewrites_only_touched_partitions(spark, odd):
-    raw = read_table(spark, odd, "price_bars")
-    root = _root()
-    store = MN.bar_store(spark, root)
-    MN.upsert_bars(store, raw, "all")
-    years = {r[0] for r in MN.stored_clean_bars(store).select(F.year("date")).distinct().collect()}
-    one = raw.where(F.year(F.col("bar_time")) == F.lit(sorted(years)[0]))
-    one = one.where(F.col("ticker") == one.select("ticker").first()[0])
-    MN.upsert_bars(store, one.withColumn("close", F.col("close") + 1.0), "one-month")
-    folder = store.state.folder_of("one-month")
-    written = os.listdir(os.path.join(folder, "rows"))
-    parts = [d for d in written if d.startswith("_part=")]
-    assert 1 <= len(parts) <= 2 and len(parts) < len(years)
-    assert MN.stored_clean_bars(store).count() == C.clean_bars(spark, odd).count()
-
-
-def test_commit_log_keeps_every_entry(spark):
-    root = _root()
-    st = MN.VersionedState(spark, root)
-    empty = spark.createDataFrame([(1,)], "x int")
-    for i in range(12):
-        assert st.commit(f"b{i}", {"t": empty})
-    assert not st.commit("b3", {"t": empty})  # replayed batch is skipped
-    log = MN.VersionedState(spark, root).log()
-    assert [(r["version"], r["batch_id"]) for r in log] == [(i + 1, f"b{i}") for i in range(12)]
-
-
-def test_merge_stopped_before_its_log_row_is_redone(spark, odd, monkeypatch):
-    raw = read_table(spark, odd, "price_bars")
-    first, root = raw.where("ticker < 'M'"), _root()
-    store = MN.bar_store(spark, root)
-    MN.upsert_bars(store, first, "first")
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(store.state, "record", stop)
-    with pytest.raises(KeyboardInterrupt):
-        MN.upsert_bars(store, raw, "all")
-    store = MN.bar_store(spark, root)
-    assert _same(MN.stored_clean_bars(store), B.land_bars(first))
-    assert MN.upsert_bars(store, raw, "all")
-    assert _same(MN.stored_clean_bars(store), C.clean_bars(spark, odd))
+    # The run is over, so the next one begins anew.
+    assert MN.end_to_end_refresh(spark, sf001, out, stop_before="land_forum_posts") is None
+    assert _files(f"{out}/clean_bars") != landed

@@ -1,157 +1,85 @@
-"""Incremental maintenance: keyed upserts of re-fetched bars and posts, the
-incremental indicator refresh, resumable sentiment labelling and the
-end-to-end refresh that resumes at its unfinished stage."""
+"""Maintenance of stored tables: bars and posts fetched again, indicators of changed
+bars, labels written batch by batch, and the whole chain resumed where it stopped."""
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tickermood import workspace
 from tickermood.operators import bars as B
-from tickermood.operators import posts as P
+from tickermood.operators import indicators as I
+from tickermood.operators import sentiment as S
 from tickermood.plans import common as C
 from tickermood.plans import forecasting, forum, market
-from tickermood.plans.state import KeyedTable, VersionedState, latest_wins
-from tickermood.schemas import FORUM_POSTS
+from tickermood.plans.stored import id_range, parts_of, read_stored, replace_parts, upsert, year_of
+from tickermood.schemas import CLEAN_BARS, FORUM_POSTS
 
 # Stored bars keep the fetch time and bar time that decide later merges.
-STORED_BARS = T.StructType(
-    [T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType())]
-    + [T.StructField(c, T.DoubleType() if c != "volume" else T.LongType()) for c in B.BAR_VALUES]
-    + [T.StructField("fetched_at", T.TimestampType()), T.StructField("bar_time", T.TimestampType())]
-)
+STORED_BARS = T.StructType([*CLEAN_BARS.fields, T.StructField("fetched_at", T.TimestampType()), T.StructField("bar_time", T.TimestampType())])
+INDICATOR_BARS = T.StructType([*CLEAN_BARS.fields, *(
+    T.StructField(c, T.LongType() if c == "obv" else T.DoubleType()) for c in I.INDICATOR_COLUMNS)])
 
 
-def year_part():
-    """Bars are stored by calendar year of their date: a batch of recent fetches
-    rewrites the current year only, and a long history stays a few dozen folders."""
-    return F.year("date").cast("string")
+def upsert_bars(path: str, raw: DataFrame) -> None:
+    """Merge landed bars into the clean bars table at ``path``, keyed by ticker and UTC
+    date; the latest fetch, then the latest bar_time, wins. NaN prices become null."""
+    upsert(path, STORED_BARS, B.prices_nan_to_null(B.with_utc_date(raw)), ["ticker", "date"], ["fetched_at", "bar_time"], year_of())
 
 
-def id_range_part(col: str, width: int = 1_000_000):
-    """Rows stored by ranges of an id that grows with creation time."""
-    return lambda: F.floor(F.col(col) / F.lit(width)).cast("long").cast("string")
+def stored_bars(spark: SparkSession, path: str) -> DataFrame:
+    return read_stored(spark, path, STORED_BARS).select(*B.CLEAN_COLUMNS)
 
 
-def bar_store(spark: SparkSession, root: str) -> KeyedTable:
-    """The clean bars table keyed by (ticker, UTC date); the latest fetch, then the
-    latest bar_time, wins."""
-    return KeyedTable(spark, root, STORED_BARS, ["ticker", "date"], ["fetched_at", "bar_time"], partition=year_part)
+def upsert_posts(path: str, batch: DataFrame) -> None:
+    """Merge landed posts into the table at ``path``; the latest fetch of a post wins."""
+    upsert(path, FORUM_POSTS, batch, ["post_id"], ["fetched_at"], id_range("post_id"))
 
 
-def landed_batch(raw: DataFrame) -> DataFrame:
-    """A batch of raw bars in stored form: UTC date added, NaN prices NULL, one row
-    per key already (reduced inside the batch first)."""
-    dated = B.prices_nan_to_null(B.with_utc_date(raw))
-    cols = [f.name for f in STORED_BARS.fields]
-    return latest_wins(dated.select(*cols), ["ticker", "date"], ["fetched_at", "bar_time"])
+def stored_posts(spark: SparkSession, path: str) -> DataFrame:
+    return read_stored(spark, path, FORUM_POSTS).drop("_part")
 
 
-def upsert_bars(store: KeyedTable, raw_batch: DataFrame, batch_id: str) -> bool:
-    """Merge one batch of landed bars; False if the batch was merged before."""
-    return store.merge(landed_batch(raw_batch), batch_id)
+# ---------------------------------------------------------------- indicators
 
 
-def stored_clean_bars(store: KeyedTable) -> DataFrame:
-    return store.read().select(*B.CLEAN_COLUMNS)
+def changed_from(bars: DataFrame, indicators: DataFrame) -> DataFrame:
+    """``(ticker, from_date)``: the first date on which a ticker's bar isn't the one that its
+    stored indicators were computed from."""
+    old = indicators.select("ticker", "date", F.struct(*B.BAR_VALUES).alias("old"))
+    joined = bars.select("ticker", "date", F.struct(*B.BAR_VALUES).alias("new")).join(old, ["ticker", "date"], "left")
+    return joined.where(~F.col("new").eqNullSafe(F.col("old"))).groupBy("ticker").agg(F.min("date").alias("from_date"))
 
 
-def post_store(spark: SparkSession, root: str) -> KeyedTable:
-    """Posts keyed by post_id; the latest fetch wins."""
-    return KeyedTable(spark, root, FORUM_POSTS, ["post_id"], ["fetched_at"], partition=id_range_part("post_id"))
+def recomputed_indicators(bars: DataFrame, changed: DataFrame) -> DataFrame:
+    """Indicators of the changed tickers from their first changed date on. The recursive
+    averages need a ticker's whole series, which the calendar bounds."""
+    return C.indicator_bars(bars.join(changed.select("ticker"), "ticker", "left_semi")).join(changed, "ticker").where("date >= from_date").drop("from_date")
 
 
-def upsert_posts(store: KeyedTable, batch: DataFrame, batch_id: str) -> bool:
-    return store.merge(P.latest_posts(batch), batch_id)
+def replace_from(path: str, schema: T.StructType, rows: DataFrame, changed: DataFrame) -> None:
+    """Put ``rows`` in the place of each changed ticker's stored rows from its
+    ``from_date`` on. Other rows of the same years are copied as they are."""
+    rows = rows.select(schema.names).withColumn("_part", year_of()).checkpoint()
+    stored = read_stored(rows.sparkSession, path, schema).where(F.col("_part").isin(parts_of(rows)))
+    kept = stored.join(changed, "ticker", "left").where("from_date is null or date < from_date").drop("from_date")
+    replace_parts(kept.unionByName(rows).checkpoint(), path)
 
 
-# ---------------------------------------------------------------- indicators
+def refresh_indicators(spark: SparkSession, bars_path: str, indicators_path: str) -> None:
+    """Bring the indicator table up to date with the stored bars.
 
-INDICATOR_STORE_COLUMNS = C.INDICATOR_BAR_COLUMNS
-
-
-class IndicatorStore:
-    """The indicator table as segments: each refresh appends the recomputed rows of
-    the affected tickers from their first changed date on. Unchanged tickers and
-    earlier dates are never rewritten. Bars are never deleted, so a newer segment
-    holds every row that it replaces, and a read keeps the newest one of each key."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.state = VersionedState(spark, root)
-        self.spark = spark
-
-    def _segment_folders(self) -> list[str]:
-        """Folders of the live segments, oldest first: those from the newest
-        full segment (the first load or a compaction) on."""
-        log = self.state.log()
-        start = max((i for i, r in enumerate(log) if r["batch_id"].endswith(":full")), default=0)
-        return [r["folder"] for r in log[start:]]
-
-    def read(self) -> DataFrame:
-        segs = self._segment_folders()
-        if not segs:
-            raise RuntimeError("indicator store is empty")
-        rows = [self.spark.read.parquet(workspace.join(f, "rows")).withColumn("_seg", F.lit(i)) for i, f in enumerate(segs)]
-        return latest_wins(functools.reduce(DataFrame.unionByName, rows), ["ticker", "date"], ["_seg"]).drop("_seg")
-
-    def write_segment(self, batch_id: str, rows: DataFrame) -> bool:
-        return self.state.commit(batch_id, {"rows": rows.select(*INDICATOR_STORE_COLUMNS)})
-
-    def compact(self, batch_id: str) -> bool:
-        """Write the current table as one full segment; later reads start from it,
-        so the number of segments read stops growing. Older folders are left in
-        place (readers that started before the compaction may still use them)."""
-        return self.write_segment(f"{batch_id}:full", self.read())
-
-
-def changed_keys(store: KeyedTable, batch: DataFrame) -> DataFrame:
-    """(ticker, date) of batch rows that win against the stored rows."""
-    new = landed_batch(batch).alias("n")
-    old = store.read().select("ticker", "date", "fetched_at", "bar_time").alias("o")
-    joined = new.join(old, ["ticker", "date"], "left")
-    wins = (
-        F.col("o.fetched_at").isNull()
-        | (F.col("n.fetched_at") > F.col("o.fetched_at"))
-        | ((F.col("n.fetched_at") == F.col("o.fetched_at")) & (F.col("n.bar_time") > F.col("o.bar_time")))
-    )
-    return joined.where(wins).select("ticker", "date")
-
-
-def refresh_indicators(bars: KeyedTable, indicators: IndicatorStore, batch: DataFrame, batch_id: str) -> None:
-    """Merge ``batch`` into the bars table and rewrite indicators only for tickers
-    whose bars changed, from their first changed date on. Each step is a logged
-    commit keyed by ``batch_id``, so a restart redoes only what is missing."""
-    seg_id = f"{batch_id}:indicators"
-    if indicators.state.applied(seg_id):
-        return
-    spark = bars.state.spark
-    if not bars.state.applied(batch_id):
-        first = changed_keys(bars, batch).groupBy("ticker").agg(F.min("date").alias("from_date"))
-        bars.merge(landed_batch(batch), batch_id, extra={"changes": first})
-    # The change set was committed with the bars merge, so a stop between the
-    # two steps resumes here with the same set.
-    first = spark.read.parquet(workspace.join(bars.state.folder_of(batch_id), "changes"))
-    clean = stored_clean_bars(bars).join(first.select("ticker"), "ticker", "left_semi")
-    recomputed = C.indicator_bars(clean).join(first, "ticker").where(F.col("date") >= F.col("from_date"))
-    indicators.write_segment(seg_id, recomputed)
-
-
-def build_indicator_store(bars: KeyedTable, indicators: IndicatorStore, raw: DataFrame, batch_id: str) -> None:
-    """Initial load: merge ``raw`` into the bars table and write the full
-    indicator table as the first segment."""
-    upsert_bars(bars, raw, batch_id)
-    seg_id = f"{batch_id}:full"
-    if indicators.state.applied(seg_id):
-        return
-    indicators.write_segment(seg_id, C.indicator_bars(stored_clean_bars(bars)))
+    What changed is found by comparing the two tables, so it makes no difference how
+    many batches were merged in between or where an earlier refresh stopped.
+    """
+    bars = stored_bars(spark, bars_path)
+    changed = changed_from(bars, read_stored(spark, indicators_path, INDICATOR_BARS)).checkpoint()
+    replace_from(indicators_path, INDICATOR_BARS, recomputed_indicators(bars, changed), changed)
 
 
 # ---------------------------------------------------------------- resumable labels
 
-LABEL_SCHEMA = T.StructType([
+LABELS = T.StructType([
     T.StructField("post_id", T.LongType()),
     T.StructField("date", T.DateType()),
     T.StructField("community", T.StringType()),
@@ -161,42 +89,19 @@ LABEL_SCHEMA = T.StructType([
 ])
 
 
-def label_batch_of(post_id, batches: int):
-    """The batch a post belongs to: a hash of its id, so every post is in exactly one."""
-    return F.pmod(F.xxhash64(post_id), F.lit(batches))
-
-
-class LabelJob:
-    """Labels raw posts batch by batch. Each batch's labels go to their own folder,
-    replaced whole on a rerun, and count only once the batch is logged, so a run
-    stopped anywhere and restarted labels every post exactly once."""
+def label_in_batches(path: str, raw: DataFrame, batches: int = 8, only: list[int] | None = None) -> DataFrame:
+    """Label raw posts batch by batch (or those of ``only``) and return the stored labels.
 
-    def __init__(self, spark: SparkSession, root: str, batches: int = 8):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.batches = batches
-        self.state = VersionedState(spark, root)
-
-    def done(self) -> set[int]:
-        return {int(r["batch_id"]) for r in self.state.log()}
-
-    def run(self, raw: DataFrame, only: list[int] | None = None) -> None:
-        """Label every unfinished batch (or the unfinished ones of ``only``)."""
-        from tickermood.operators import sentiment as S
-
-        done = self.done()
-        pending = [b for b in (only if only is not None else range(self.batches)) if b not in done]
-        for b in pending:
-            part = raw.where(label_batch_of(F.col("post_id"), self.batches) == b)
-            labels = C.labelled_posts(S.clean_posts(part)).select(*[f.name for f in LABEL_SCHEMA.fields])
-            self.state.commit(str(b), {f"batch={b}": labels})
-
-    def read(self) -> DataFrame:
-        out = self.spark.createDataFrame([], LABEL_SCHEMA)
-        for r in self.state.log():
-            path = workspace.join(r["folder"], f"batch={r['batch_id']}")
-            out = out.unionByName(self.spark.read.schema(LABEL_SCHEMA).parquet(path))
-        return out
+    A hash of its id puts each post into one batch, which is one partition of the table: it is
+    there as a whole or not at all, so a run that starts again does the missing batches.
+    """
+    spark, batch = raw.sparkSession, F.pmod(F.xxhash64("post_id"), F.lit(batches)).cast("int")
+    done = parts_of(read_stored(spark, path, LABELS))
+    for b in range(batches) if only is None else only:
+        if b not in done:
+            labels = C.labelled_posts(S.clean_posts(raw.where(batch == b)))
+            replace_parts(labels.select(LABELS.names).withColumn("_part", F.lit(b)), path)
+    return read_stored(spark, path, LABELS).drop("_part")
 
 
 # ---------------------------------------------------------------- end to end
@@ -205,17 +110,21 @@ STAGES = [
     "land_price_bars", "land_forum_posts", "clean_forum_posts", "daily_sentiment_job",
     "indicator_job", "merge_market_sentiment", "train_next_day_model", "forecast_next_day_job",
 ]
+FINISHED = T.StructType([T.StructField("stage", T.StringType())])
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       stop_before: str | None = None) -> DataFrame:
-    """Runs every stage in order, each reading only what earlier stages wrote, and
-    logs each finished stage; a rerun with the same ``out_dir`` skips finished
-    stages. ``stop_before`` ends the run before that stage, as a scheduler's
-    partial run would. Returns the merged table's key columns."""
-    out_dir = out_dir or workspace.job_dir(spark, "end_to_end_refresh")
-    log = VersionedState(spark, workspace.join(out_dir, "stages"))
-    done = {r["batch_id"] for r in log.log()}
+                       stop_before: str | None = None) -> DataFrame | None:
+    """Runs every stage in order, each reading only what earlier stages wrote.
+
+    Finished stages are noted beside the tables. A run that stopped is continued by the next one with
+    the same folder, by default that of ``tables_dir``; after a whole run the next
+    starts anew. ``stop_before`` ends the run before that stage, as a scheduler's
+    partial run would. Returns the merged table's key columns.
+    """
+    out_dir = out_dir or workspace.table_dir(spark, "end_to_end_refresh", tables_dir)
+    notes = workspace.join(out_dir, "unfinished_run")
+    done = {r["stage"] for r in read_stored(spark, notes, FINISHED).select("stage").collect()}
 
     def path(name: str) -> str:
         return workspace.join(out_dir, name)
@@ -223,12 +132,6 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     def read(name: str) -> DataFrame:
         return spark.read.parquet(path(name))
 
-    def stage(name: str, build) -> None:
-        if name in done:
-            return
-        build()
-        log.commit(name, {})
-
     steps = {
         "land_price_bars": lambda: market.land_price_bars(spark, tables_dir, out_dir),
         "land_forum_posts": lambda: forum.land_forum_posts(spark, tables_dir, out_dir),
@@ -239,10 +142,11 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
         "train_next_day_model": lambda: forecasting.train_from_merged(spark, read("merged"), path("model")),
         "forecast_next_day_job": lambda: forecasting.forecast_from_store(spark, read("merged"), path("model"), path("forecast")),
     }
-    for name in STAGES:
+    for number, name in enumerate(STAGES):
         if name == stop_before:
-            break
-        stage(name, steps[name])
-    if stop_before is not None:
-        return None
+            return None
+        if name not in done:
+            steps[name]()
+            replace_parts(spark.createDataFrame([(name, number)], "stage string, _part int"), notes)
+    spark.createDataFrame([], "stage string, _part int").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_part").parquet(notes)
     return read("merged").select("ticker", "date", "close", "sma_14", "rsi_14", "obv", "community", "positive_ratio")

@@ -7,39 +7,32 @@ from pyspark.sql import types as T
 
 from tickermood import workspace
 from tickermood.operators import posts as P
-from tickermood.plans.maintenance import id_range_part
-from tickermood.plans.state import KeyedTable
+from tickermood.plans.stored import id_range, read_stored, upsert
 from tickermood.schemas import FORUM_COMMENTS
-from tickermood.streaming.common import epoch_id, run_available
+from tickermood.streaming.common import run_available
 
 ROLLUP = T.StructType([
     T.StructField("post_id", T.LongType()),
     T.StructField("comments", T.StringType()),
     T.StructField("n_joined", T.IntegerType()),
     T.StructField("n_top_level", T.LongType()),
-    T.StructField("_epoch", T.LongType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 
 def comment_rollup_stream(spark: SparkSession, source_dir: str, root: str, cap: int = 100,
                           files_per_batch: int = 1) -> DataFrame:
-    """Each micro-batch updates the current-comments table, then re-rolls only the
+    """Each micro-batch updates the current comments, then rolls up only the
     posts it touched. Late and repeated comments replace earlier fetches."""
-    comments = KeyedTable(spark, workspace.join(root, "comments"), FORUM_COMMENTS, ["comment_id"], ["fetched_at"],
-                          partition=id_range_part("comment_id"))
-    rollups = KeyedTable(spark, workspace.join(root, "rollups"), ROLLUP, ["post_id"], ["_epoch"],
-                         partition=id_range_part("post_id"))
+    comments, rollups = workspace.join(root, "comments"), workspace.join(root, "rollups")
     stream = spark.readStream.schema(FORUM_COMMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        bid = epoch_id(epoch)
-        if rollups.state.applied(bid):
-            return
-        comments.merge(P.latest_comments(batch), bid)
+    def apply(batch: DataFrame, number: int) -> None:
+        upsert(comments, FORUM_COMMENTS, batch, ["comment_id"], ["fetched_at"], id_range("comment_id"))
         touched = batch.select("post_id").distinct()
-        current = comments.read().join(touched, "post_id", "left_semi")
-        rolled = P.comment_rollup(current, cap=cap).withColumn("_epoch", F.lit(epoch).cast("long"))
-        rollups.merge(rolled, bid)
+        current = read_stored(batch.sparkSession, comments, FORUM_COMMENTS).join(touched, "post_id", "left_semi")
+        rolled = P.comment_rollup(current, cap=cap).withColumn("batch", F.lit(number).cast("long"))
+        upsert(rollups, ROLLUP, rolled, ["post_id"], ["batch"], id_range("post_id"))
 
-    run_available(spark, stream, apply, workspace.join(root, "checkpoint"), "comment_rollup")
-    return rollups.read().drop("_epoch")
+    run_available(stream, apply, workspace.join(root, "checkpoint"), "comment_rollup")
+    return read_stored(spark, rollups, ROLLUP).drop("batch", "_part")

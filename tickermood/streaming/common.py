@@ -1,9 +1,7 @@
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
 
-
-def run_available(spark: SparkSession, stream, apply, checkpoint: str, name: str) -> None:
+def run_available(stream, apply, checkpoint: str, name: str) -> None:
     """Process everything available now, micro-batch by micro-batch, then stop."""
     q = (
         stream.writeStream.foreachBatch(apply)
@@ -13,7 +11,3 @@ def run_available(spark: SparkSession, stream, apply, checkpoint: str, name: str
         .start()
     )
     q.awaitTermination()
-
-
-def epoch_id(epoch: int) -> str:
-    return f"epoch-{epoch:012d}"

@@ -9,53 +9,34 @@ from tickermood import workspace
 from tickermood.operators import posts as P
 from tickermood.operators import sentiment as S
 from tickermood.plans import common as C
-from tickermood.plans.state import VersionedState
+from tickermood.plans.stored import read_stored, replace_parts
 from tickermood.schemas import FORUM_POSTS
-from tickermood.streaming.common import epoch_id, run_available
+from tickermood.streaming.common import run_available
 
-SEEN = T.StructType([T.StructField("post_id", T.LongType())])
-SUMMARY = T.StructType([
+COUNTS = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("community", T.StringType()),
     T.StructField("count_negative", T.LongType()),
     T.StructField("count_positive", T.LongType()),
-    T.StructField("count_total", T.LongType()),
-    T.StructField("positive_ratio", T.DoubleType()),
-    T.StructField("activity_count", T.LongType()),
 ])
 
 
 def daily_sentiment_stream(spark: SparkSession, source_dir: str, comments: DataFrame, forums: DataFrame,
                            root: str, files_per_batch: int = 1) -> DataFrame:
     """Each micro-batch labels the posts not seen before (community matched to a
-    forum ignoring case, comments rolled up from the static comments table) and
-    adds their counts to the summary. The ids of its new posts, which later batches
-    leave out, commit together with the summary."""
-    state = VersionedState(spark, workspace.join(root, "state"))
+    forum ignoring case, comments rolled up from the static comments table) and stores
+    their counts as a partition of its own, so that a repeated batch counts once.
+    Spark's state store remembers the ids of earlier posts."""
+    path = workspace.join(root, "counts")
     # Comments are static here: roll them up once, then each batch only joins.
-    rolled_all = P.comment_rollup(P.latest_comments(comments), with_counts=False).checkpoint()
+    rolled = P.comment_rollup(P.latest_comments(comments), with_counts=False).checkpoint()
     stream = spark.readStream.schema(FORUM_POSTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        bid = epoch_id(epoch)
-        if state.applied(bid):
-            return
-        earlier = [workspace.join(r["folder"], "seen") for r in state.log()]
-        seen = spark.read.schema(SEEN).parquet(*earlier) if earlier else spark.createDataFrame([], SEEN)
-        summary = state.read("summary", SUMMARY)
-        arrived = P.latest_posts(batch)
-        new = arrived.join(seen, "post_id", "left_anti")
-        posts = P.canonical_community(new, forums)
-        raw = P.post_records(posts, rolled_all)
-        counts = S.daily_summary(C.labelled_posts(S.clean_posts(raw))).select("date", "community", "count_negative", "count_positive")
-        added = (
-            summary.select("date", "community", "count_negative", "count_positive")
-            .unionByName(counts)
-            .groupBy("date", "community")
-            .agg(F.sum("count_negative").alias("count_negative"), F.sum("count_positive").alias("count_positive"))
-        )
-        new_summary = S.summarize_counts(added).select(*[f.name for f in SUMMARY.fields])
-        state.commit(bid, {"seen": new.select("post_id"), "summary": new_summary})
-
-    run_available(spark, stream, apply, workspace.join(root, "checkpoint"), "daily_sentiment")
-    return state.read("summary", SUMMARY)
+    def apply(new: DataFrame, number: int) -> None:
+        raw = P.post_records(P.canonical_community(new, forums), rolled)
+        counts = S.daily_summary(C.labelled_posts(S.clean_posts(raw))).select(COUNTS.names)
+        replace_parts(counts.withColumn("_part", F.lit(number).cast("int")), path)
+
+    run_available(stream.dropDuplicates(["post_id"]), apply, workspace.join(root, "checkpoint"), "daily_sentiment")
+    counts = read_stored(spark, path, COUNTS).groupBy("date", "community").agg(*[F.sum(c).alias(c) for c in COUNTS.names[2:]])
+    return S.summarize_counts(counts).select(S.SUMMARY_COLUMNS)
