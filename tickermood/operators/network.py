@@ -11,6 +11,7 @@ weights (about 43k numbers) and per-epoch sums ever reach the driver.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -58,14 +59,14 @@ def _stack(features: pd.Series) -> np.ndarray:
     return np.stack(features.to_numpy()).astype(np.float64) if len(features) else np.zeros((0, INPUTS))
 
 
-def predict(df: DataFrame, weights: dict[str, np.ndarray], features: str = "features", out: str = "prediction") -> DataFrame:
-    """Append the network's output for each row's flat feature array."""
+def predict(df: DataFrame, weights: dict[str, np.ndarray], features: str = "features", out: str = "prediction", lens: Lens | None = None) -> DataFrame:
+    """Append the network's output for each row's flat feature array, seen through the ``lens`` it was trained with."""
     sc = df.sparkSession.sparkContext
     bc = sc.broadcast({k: np.asarray(v, dtype=np.float64) for k, v in weights.items()})
 
     @F.pandas_udf(T.DoubleType())
     def run(batch: pd.Series) -> pd.Series:
-        return pd.Series(forward(_stack(batch), bc.value))
+        return pd.Series(forward(lens.features(batch) if lens else _stack(batch), bc.value))
 
     return df.withColumn(out, run(F.col(features)))
 
@@ -137,25 +138,51 @@ def _step_grads(x: np.ndarray, y: np.ndarray, w: dict[str, np.ndarray]):
     return loss, grads
 
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("chunk", T.IntegerType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("loss_sum", T.DoubleType()),
-    T.StructField("steps", T.LongType()),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-# Parameters travel in chunks of this many values, so the per-epoch reduction is
-# a keyed sum over a few hundred rows whatever the number of tasks.
-CHUNK = 2048
+@dataclass
+class Lens:
+    """How a network sees the examples: its columns for the target and the part
+    ('train', 'val' or other) each example plays, and the features that it reads. ``low`` and ``width``
+    scale all features, ``target_low`` and ``target_width`` the target."""
+
+    target: str = "target"
+    split: str = "split"
+    inputs: np.ndarray | None = None
+    low: np.ndarray | float = 0.0
+    width: np.ndarray | float = 1.0
+    target_low: float = 0.0
+    target_width: float = 1.0
+
+    def features(self, column: pd.Series) -> np.ndarray:
+        x = (_stack(column) - self.low) / self.width
+        return x if self.inputs is None else x[:, self.inputs]
+
+    def targets(self, column: pd.Series) -> np.ndarray:
+        return (column.to_numpy(dtype=np.float64) - self.target_low) / self.target_width
+
+
+#: Tasks send parameters as whole numbers in rows of this many, so that Spark can add
+#: them up as they come, with the same result in any order.
+COLUMNS = 32
+#: Binary digits behind the point of parameters, first and second moments, and losses.
+DIGITS = {"p": 44, "m": 50, "v": 56, "loss": 32}
+SUMS = [f"c{i}" for i in range(COLUMNS)]
+STATE_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("chunk", T.IntegerType()),
+                             *[T.StructField(c, T.LongType()) for c in SUMS]])
 
 
-def _epoch_fn(bc_state, lr: float, batch: int, seed: int, epoch: int, train: bool,
+def whole_numbers(values: np.ndarray, kind: str) -> np.ndarray:
+    """Values in fixed point, one row for each ``COLUMNS`` of them. What is too large
+    even for a sum, as after a diverged step, is cut off."""
+    scaled = np.rint(np.clip(np.nan_to_num(values) * 2.0 ** DIGITS[kind], -(2.0**62), 2.0**62)).astype(np.int64)
+    return np.pad(scaled, (0, -len(scaled) % COLUMNS)).reshape(-1, COLUMNS)
+
+
+def _epoch_fn(bc_models, batch: int, seed: int, epoch: int, train: bool,
               beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8):
-    """Per partition: the validation loss of the broadcast weights on its 'val'
-    rows, and shuffled mini-batch Adam from the broadcast state on its 'train'
-    rows. Emits the trained parameters and moments weighted by rows, in chunks,
-    plus one row of loss sums per kind."""
+    """Per partition and model: the validation loss of the broadcast weights on its
+    'val' rows, and shuffled mini-batch Adam from the broadcast state on its 'train'
+    rows. Emits the trained parameters and moments, weighted by its share of all training rows, and a row of
+    counts and losses."""
     def run(batches):
         from pyspark import TaskContext
 
@@ -163,88 +190,109 @@ def _epoch_fn(bc_state, lr: float, batch: int, seed: int, epoch: int, train: boo
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True).sort_values(["ticker", "date"], kind="mergesort")
-        state = bc_state.value
-        shp = state["shapes"]
-        w = _unflatten(state["params"].copy(), shp)
+        pid = TaskContext.get().partitionId() if TaskContext.get() else 0
         out = []
-        val = pdf[pdf["split"] == "val"]
-        if len(val):
-            pred = forward(_stack(val["features"]), w)
-            loss, _ = _huber_grad(pred - val["target"].to_numpy(dtype=np.float64))
-            out.append(("val_meta", 0, len(val), float(loss.sum()), 0, np.zeros(0)))
-        tr = pdf[pdf["split"] == "train"]
-        if train and len(tr):
-            x = _stack(tr["features"])
-            y = tr["target"].to_numpy(dtype=np.float64)
-            m = _unflatten(state["m"].copy(), shp)
-            v = _unflatten(state["v"].copy(), shp)
-            t = int(state["t"])
-            pid = TaskContext.get().partitionId() if TaskContext.get() else 0
-            rng = np.random.default_rng([seed, epoch, pid])
-            order = rng.permutation(len(y))
-            loss_sum = 0.0
-            steps = 0
-            for s in range(0, len(y), batch):
-                idx = order[s:s + batch]
-                loss, grads = _step_grads(x[idx], y[idx], w)
-                loss_sum += float(loss.sum())
-                t += 1
-                steps += 1
-                for n in LAYERS:
-                    m[n] = beta1 * m[n] + (1 - beta1) * grads[n]
-                    v[n] = beta2 * v[n] + (1 - beta2) * grads[n] ** 2
-                    mh = m[n] / (1 - beta1 ** t)
-                    vh = v[n] / (1 - beta2 ** t)
-                    w[n] = w[n] - lr * mh / (np.sqrt(vh) + eps)
-            rows = len(y)
-            for kind, d in (("p", w), ("m", m), ("v", v)):
-                vec = _flatten(d) * rows
-                for c, start in enumerate(range(0, len(vec), CHUNK)):
-                    out.append((kind, c, rows, 0.0, 0, vec[start:start + CHUNK]))
-            out.append(("meta", 0, rows, loss_sum, steps * rows, np.zeros(0)))
-        if out:
-            kinds, chunks, rows_, losses, steps_, values = zip(*out)
-            yield pd.DataFrame({"kind": kinds, "chunk": chunks, "rows": rows_, "loss_sum": losses,
-                                "steps": steps_, "values": list(values)})
+        for name, (lens, state, lr) in bc_models.value.items():
+            shp = state["shapes"]
+            w = _unflatten(state["params"].copy(), shp)
+            meta = np.zeros(5)
+            val = pdf[pdf[lens.split] == "val"]
+            if len(val):
+                loss, _ = _huber_grad(forward(lens.features(val["features"]), w) - lens.targets(val[lens.target]))
+                meta[:2] = len(val), loss.sum()
+            tr = pdf[pdf[lens.split] == "train"]
+            if train and len(tr):
+                x, y = lens.features(tr["features"]), lens.targets(tr[lens.target])
+                m = _unflatten(state["m"].copy(), shp)
+                v = _unflatten(state["v"].copy(), shp)
+                t = int(state["t"])
+                order = np.random.default_rng([seed, epoch, pid]).permutation(len(y))
+                for s in range(0, len(y), batch):
+                    idx = order[s:s + batch]
+                    loss, grads = _step_grads(x[idx], y[idx], w)
+                    meta[3] += loss.sum()
+                    t += 1
+                    for n in LAYERS:
+                        m[n] = beta1 * m[n] + (1 - beta1) * grads[n]
+                        v[n] = beta2 * v[n] + (1 - beta2) * grads[n] ** 2
+                        mh = m[n] / (1 - beta1 ** t)
+                        vh = v[n] / (1 - beta2 ** t)
+                        w[n] = w[n] - lr * mh / (np.sqrt(vh) + eps)
+                share = len(y) / state["rows"]
+                meta[2], meta[4] = len(y), (t - state["t"]) * share
+                for kind, d in (("p", w), ("m", m), ("v", v)):
+                    out.append(_sums(name, kind, whole_numbers(_flatten(d) * share, kind)))
+            out.append(_sums(name, "loss", whole_numbers(meta, "loss")))
+        yield pd.concat(out, ignore_index=True)
 
     return run
 
 
-def run_round(data: DataFrame, state: dict, lr: float, batch: int, seed: int, epoch: int, train: bool = True):
-    """One Spark job over ``data`` (columns ticker, date, features, target, split):
-    the validation loss of the current weights and, with ``train``, one epoch of
-    training from them. Returns (next state or None, mean training loss or None,
-    mean validation loss or None). Partition averages are reduced in Spark by
-    chunk, so the driver receives the model once per epoch."""
-    sc = data.sparkSession.sparkContext
-    bc = sc.broadcast(state)
-    out = data.mapInPandas(_epoch_fn(bc, lr, batch, seed, epoch, train), STATE_SCHEMA)
-    summed = F.aggregate(
-        F.array_sort(F.collect_list("values")),  # one order, whichever task ends first
-        F.array_repeat(F.lit(0.0), F.max(F.size("values"))),
-        lambda acc, x: F.zip_with(acc, x, lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))),
-    )
-    sums = out.groupBy("kind", "chunk").agg(
-        summed.alias("s"), F.sum("rows").alias("r"), F.sum("loss_sum").alias("l"), F.sum("steps").alias("st")
-    )
-    rows = sums.collect()
+def _sums(model: str, kind: str, numbers: np.ndarray) -> pd.DataFrame:
+    out = pd.DataFrame(numbers, columns=SUMS)
+    out.insert(0, "chunk", np.arange(len(out), dtype=np.int32))
+    out.insert(0, "kind", kind)
+    out.insert(0, "model", model)
+    return out
+
+
+def run_round(data: DataFrame, models: dict[str, tuple[Lens, dict, float]], batch: int, seed: int, epoch: int, train: bool = True) -> dict:
+    """One Spark job over ``data`` (columns ticker, date, features and those that the lenses name) for
+    all ``models``, each a lens, a state and a learning rate: the validation loss of the current weights and, with
+    ``train``, one epoch of training from them.
+
+    Returns for each model (next state or None, mean training loss or None, mean validation loss or None).
+    Spark adds up the tasks' parameters, so the driver receives each model once.
+    """
+    bc = data.sparkSession.sparkContext.broadcast(models)
+    out = data.mapInPandas(_epoch_fn(bc, batch, seed, epoch, train), STATE_SCHEMA)
+    sums = out.groupBy("model", "kind", "chunk").agg(*[F.sum(c).alias(c) for c in SUMS]).toArrow().to_pandas()
     bc.unpersist()
-    by_kind = {r["kind"]: r for r in rows if r["kind"] in ("meta", "val_meta")}
-    val_loss = by_kind["val_meta"]["l"] / by_kind["val_meta"]["r"] if "val_meta" in by_kind else None
-    if "meta" not in by_kind:
-        return None, None, val_loss
-    meta = by_kind["meta"]
-    total = float(meta["r"])
-    size = len(state["params"])
-    new = {k: np.zeros(size) for k in ("p", "m", "v")}
-    for r in rows:
-        if r["kind"] in new:
-            start = r["chunk"] * CHUNK
-            vals = np.asarray(r["s"], dtype=np.float64) / total
-            new[r["kind"]][start:start + len(vals)] = vals
-    steps = int(round(meta["st"] / total))
-    nxt = dict(state, params=new["p"], m=new["m"], v=new["v"], t=int(state["t"]) + steps)
-    return nxt, meta["l"] / total, val_loss
+    found = {key: some.sort_values("chunk")[SUMS].to_numpy() for key, some in sums.groupby(["model", "kind"])}
+
+    def total(name: str, kind: str, size: int) -> np.ndarray:
+        return found[name, kind].ravel()[:size] / 2.0 ** DIGITS[kind] if (name, kind) in found else np.zeros(size)
+
+    results = {}
+    for name, (_, state, _) in models.items():
+        n_val, val_loss, n_train, train_loss, steps = total(name, "loss", 5)
+        nxt = None
+        if n_train:
+            p, m, v = (total(name, kind, len(state["params"])) for kind in "pmv")
+            nxt = dict(state, params=p, m=m, v=np.maximum(v, 0), t=int(state["t"]) + max(1, round(steps)))
+        results[name] = nxt, train_loss / n_train if n_train else None, val_loss / n_val if n_val else None
+    return results
+
+
+def fresh_state(rows: int, seed: int, inputs: int = INPUTS, hidden: int = HIDDEN) -> dict:
+    """What training starts from, for ``rows`` training examples in all."""
+    flat = _flatten(init_weights(seed, inputs, hidden))
+    return {"shapes": shapes(inputs, hidden), "params": flat, "m": np.zeros_like(flat), "v": np.zeros_like(flat), "t": 0, "rows": rows}
+
+
+def train_side_by_side(data: DataFrame, lenses: dict[str, Lens], epochs: int = 50, batch: int = 64, lr: float = 1e-3, seed: int = 42, hidden: int = HIDDEN) -> dict:
+    """Weights of one network for each lens, all trained over ``data`` in the same jobs.
+
+    Each keeps the weights of its epoch with the lowest validation loss, or the last ones without
+    validation examples. Lenses without training examples are left out. The learning rates follow
+    the plateau rule one epoch late.
+    """
+    rows = data.agg(*[F.count_if(F.col(lens.split) == "train").alias(name) for name, lens in lenses.items()]).first()
+    models = {}
+    for name, lens in lenses.items():
+        if rows[name]:
+            inputs = INPUTS if lens.inputs is None else len(lens.inputs)
+            models[name] = lens, fresh_state(rows[name], seed, inputs, hidden), lr
+    rates, best = {name: Plateau(lr) for name in models}, {name: (math.inf, None) for name in models}
+    for epoch in range(1, epochs + 2 if models else 1):
+        for name, (nxt, _, val_loss) in run_round(data, models, batch, seed, epoch, train=epoch <= epochs).items():
+            lens, state, _ = models[name]
+            if epoch > 1 and (val_loss is None or val_loss < best[name][0]):
+                best[name] = math.inf if val_loss is None else val_loss, state["params"]
+            if epoch > 1 and val_loss is not None:
+                rates[name].step(val_loss)
+            models[name] = lens, nxt or state, rates[name].lr
+    return {name: _unflatten(best[name][1], state["shapes"]) for name, (_, state, _) in models.items()}
 
 
 def mean_loss(df: DataFrame, weights: dict[str, np.ndarray]) -> float | None:
@@ -294,10 +342,12 @@ def train(train_df: DataFrame, val_df: DataFrame, epochs: int = 50, batch: int =
         .unionByName(val_df.select("ticker", "date", "features", "target", F.lit("val").alias("split")))
         .cache()
     )
-    w0 = init_weights(seed, inputs, hidden)
-    shp = shapes(inputs, hidden)
-    flat = _flatten(w0)
-    state = {"shapes": shp, "params": flat, "m": np.zeros_like(flat), "v": np.zeros_like(flat), "t": 0}
+    state = fresh_state(data.where("split = 'train'").count(), seed, inputs, hidden)
+    shp, lens = state["shapes"], Lens()
+
+    def one_round(rate: float, train: bool = True):
+        return run_round(data, {"": (lens, state, rate)}, batch, seed, epoch, train)[""]
+
     sched = Plateau(lr)
     history = []
     best_w, best_loss, best_epoch = None, math.inf, None
@@ -314,16 +364,16 @@ def train(train_df: DataFrame, val_df: DataFrame, epochs: int = 50, batch: int =
     epoch = 1
     while epoch <= epochs:
         used = sched.lr
-        nxt, train_loss, val_prev = run_round(data, state, used, batch, seed, epoch, train=True)
+        nxt, train_loss, val_prev = one_round(used)
         if pending is not None:
             settle(float(val_prev) if val_prev is not None else float("nan"))
             if sched.lr != used:  # the rate changed after the previous epoch: redo this one
                 used = sched.lr
-                nxt, train_loss, _ = run_round(data, state, used, batch, seed, epoch, train=True)
+                nxt, train_loss, _ = one_round(used)
         pending = (epoch, float(train_loss), float(used), _unflatten(nxt["params"], shp))
         state = nxt
         epoch += 1
-    _, _, val_last = run_round(data, state, sched.lr, batch, seed, epoch, train=False)
+    _, _, val_last = one_round(sched.lr, train=False)
     settle(float(val_last) if val_last is not None else float("nan"))
     data.unpersist()
     rows = [(e, tl, vl, lr_, e == best_epoch) for e, tl, vl, lr_ in history]
