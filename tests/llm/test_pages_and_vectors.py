@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -93,3 +94,31 @@ def test_components_of_chains_and_stars(spark):
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     chain, star = names[:100], names[150:250]
     assert found == {n: min(g) for g in (chain, star) for n in g if n != min(g)}
+
+
+PARAGRAPH = "The river rose slowly in the night, and by the morning the lower fields were under water."
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "comments-open widgets-on", "page-with-menu footer-dark"])
+def test_names_of_the_whole_page_do_not_matter(field, name):
+    page = f'<body class="{name}"><nav><a href="/">Home</a></nav><article><h1>The river rose</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></article></body>'
+    assert html_extract.main_text(page, field) == f"The river rose\n{PARAGRAPH}\n{PARAGRAPH}"
+
+
+def test_forms_asides_and_hidden_text_within_an_article(field):
+    inside = ["<form><label>Your mail</label><button>Send it</button></form>", "<aside><p>More from this author</p></aside>", "<noscript><p>Turn scripts on</p></noscript>",
+              "<template><li>item</li></template>", "<p>See <svg><title>icon</title></svg> it.</p>"]
+    page = f"<body><article><h1>The river rose</h1><p>{PARAGRAPH}</p>{''.join(inside)}<p>{PARAGRAPH}</p></article></body>"
+    assert html_extract.main_text(page, field) == f"The river rose\n{PARAGRAPH}\nSee it.\n{PARAGRAPH}"
+
+
+def test_deeply_nested_pages_take_no_longer():
+    start = time.perf_counter()
+    assert len(html_extract.read_blocks("<div class=x>a" * 20_000)) == 20_000
+    assert time.perf_counter() - start < 5
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, float(i % 2), 0.5]) for i in range(6)] + [(10, [1.0, 2.0]), (11, [2.0, 4.0]), (12, [1.0, 0.0]), (13, [3.0])]
+    found = pivot_index.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: r["component_id"] for r in found} == {0: 0, 2: 0, 4: 0, 1: 1, 3: 1, 5: 1, 10: 10, 11: 10, 12: 12, 13: 13}

@@ -225,3 +225,21 @@ def test_toxicity_without_both_classes(spark):
         machine = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         scores = {round(r["score"]) for r in toxicity.with_toxicity(docs, machine).collect()}
         assert scores == {int(bool(labels and labels[0][1]))}
+
+
+def test_lines_that_merely_begin_alike_stay(spark):
+    # Made-up prose and source code: four unrelated documents each.
+    rng = random.Random(21)
+    prose = lambda: " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(15))
+    alike = [["There is no other way", "There is no hope left", "There is no bread today", "There is no time now"],
+             ["I went to Rome", "I went to school", "I went to sleep", "I went to bed"], ["return x"] * 4, ["}"] * 4]
+    texts = [f"{prose()}\n{line}\n{prose()}" for lines in alike for line in lines]
+    got = line_templates.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == texts
+
+
+def test_everyday_phrases_are_no_leaks(spark):
+    items = spark.createDataFrame(list(enumerate(["Paris", "42", "What is it?", "Who painted the blue horse"])), "item_id int, text string")
+    texts = ["She lives in Paris, aged 42. What is it? Nobody knows.", "They asked: who painted the blue horse?"]
+    found = decontaminate.contaminated(documents(spark, texts), items).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 3)]

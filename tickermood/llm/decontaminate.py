@@ -30,11 +30,13 @@ SMALL_WORDS = (
 ).split()
 #: Units of measure that count as parameters when they follow a number.
 UNITS = (
-    "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ton tons tonnes "
+    "mm cm m km mi inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ton tons tonnes "
     "ounce ounces pound pounds ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours "
     "day days week weeks month months year years cent cents dollar dollars euro euros rupee rupees percent degrees "
     "mph kmh watts volts joules newtons"
 ).split()
+#: Words of a question, and those of them that aren't small; with fewer it is an everyday phrase and proves nothing.
+SHORTEST, TELLING = 3, 2
 #: Words in a window, a power of two.
 WIDTH = 8
 #: Benchmark windows held in memory by every task at once.
@@ -104,7 +106,8 @@ def short_questions(docs: DataFrame, benchmark: DataFrame, key: str, text: str)
     """``(doc, item, n_windows, word_at, changed)`` for questions too short for a window
     that ``docs(doc, plain)`` hold word for word; None if there are no such questions."""
     short = benchmark.select(F.col(key).alias("item"), without_names(plain_words(text_or_empty(text))).alias("phrase"))
-    short = short.withColumn("width", F.size(words(F.col("phrase")))).where(F.col("width").between(1, WIDTH - 1)).checkpoint()
+    short = short.withColumn("width", F.size(words(F.col("phrase")))).where(F.col("width").between(SHORTEST, WIDTH - 1))
+    short = short.where(F.size(F.filter(F.array_distinct(words(F.col("phrase"))), lambda w: ~w.isin(SMALL_WORDS))) >= TELLING).checkpoint()
     widths = sorted(r["width"] for r in short.select("width").distinct().collect())
     if not widths:
         return None
@@ -130,8 +133,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     holds a benchmark question or a passage of one.
 
     A passage counts from six neighbouring windows of eight words, thirteen words in
-    all, or every window of a shorter question; questions under eight words match
-    whole and word for word. Windows without placeholders count
+    all, or every window of a shorter question; questions of three to seven words match
+    whole and word for word, and everyday phrases aren't looked for. Windows without placeholders count
     by themselves; others count if the passage's names map one to one.
     ``word_at`` is the first matching word, a name of several words counted as one
     except for questions under eight words. Null texts match nothing, and

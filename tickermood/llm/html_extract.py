@@ -25,20 +25,20 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html li main menu nav ol option p pre section select summary table tbody td textarea tfoot th thead title tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Tags whose text is never shown as part of a page.
-HIDDEN_TAGS = frozenset("script style template noscript head svg iframe object".split())
+#: Tags whose text isn't part of what a page says: never shown, beside the text, or a form's controls.
+HIDDEN_TAGS = frozenset("script style template noscript head svg iframe object aside button datalist label legend select textarea".split())
 #: Tags that can stand in a head or leave it open. Its end tag may be left out: any other one ends it.
 HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: A new tag ends an open one of these kinds, as their end tags may be left out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-ENDS_NOT_BEYOND = frozenset("ul ol dl table article section div main".split())
+ENDS_NOT_BEYOND = frozenset("ul ol dl table article section div main".split()) | HIDDEN_TAGS
 NAME_PARTS = re.compile(r"[a-z]+")
 
 
 @dataclass
 class Block:
     text: str
-    features: set[str]
+    features: frozenset[str]
     label: str | None
 
 
@@ -48,7 +48,8 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...], str | None]] = []
+        # Open elements, each with the features and the label of the blocks in it.
+        self.open: list[tuple[str, frozenset[str], str | None]] = []
         self.text: list[str] = []
         self.linked = self.hidden = 0
 
@@ -56,22 +57,29 @@ class BlockReader(HTMLParser):
         if self.hidden and tag not in HEAD_TAGS:
             self.close_head(tag == "body")
         if tag in BLOCK_TAGS:
-            self.end_block()
+            if not self.hidden:
+                self.end_block()
             self.close_implied({"p"} | ENDS.get(tag, set()))
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID_TAGS:
             return
         given = {k: v or "" for k, v in attrs}
-        named = " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()
-        self.open.append((tag, tuple(NAME_PARTS.findall(named)), given.get("data-label")))
+        # What a whole page is called says nothing about a block in it.
+        named = " ".join(given.get(k, "") for k in ("class", "id", "role")).lower() if tag not in ("html", "body") else ""
+        _, around, label = self.open[-1] if self.open else ("", frozenset(), None)
+        new = {f"in {tag}", *(f"named {n}" for n in NAME_PARTS.findall(named))}
+        self.open.append((tag, around if new <= around else around | new, given.get("data-label") or label))
         self.hidden += tag in HIDDEN_TAGS
 
     def handle_endtag(self, tag):
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS and not self.hidden:
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                # What is hidden doesn't part the text around it, but the end of its parent does.
+                if self.hidden and tag in BLOCK_TAGS and not any(t in HIDDEN_TAGS for t, *_ in self.open[:i]):
+                    self.end_block()
                 return self.close_to(i)
             if tag not in BLOCK_TAGS and self.open[i][0] in BLOCK_TAGS:
                 return None
@@ -109,8 +117,7 @@ class BlockReader(HTMLParser):
         raw = "".join(self.text)
         text = " ".join(raw.split())
         if text:
-            around = {f"in {tag}" for tag, *_ in self.open} | {f"named {n}" for _, names, _ in self.open for n in names}
-            label = next((x for *_, x in reversed(self.open) if x), None)
+            _, around, label = self.open[-1] if self.open else ("", frozenset(), None)
             self.blocks.append(Block(text, around | look(text, self.linked / len(raw)), label))
         self.text, self.linked = [], 0
 

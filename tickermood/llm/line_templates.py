@@ -7,7 +7,8 @@ other words are constant, and those that far fewer have are variable fields, so
 "Page 3 of 17, printed by Ann" and its sisters are one template, however many
 pages Ann printed.
 
-Lines of one or two words are compared as they are.
+Lines of one or two words are compared as they are, and lines without any word stay. The
+shorter a line is, the likelier it recurs by chance, so the more documents must share it, and more so in a large corpus.
 
 A template is dropped where unrelated documents share it. Copies of one document
 share nearly all their lines, which says nothing about any of them. So the documents
@@ -29,10 +30,15 @@ from xxhash import xxh64_intdigest
 from tickermood.llm.common import text_or_empty
 
 DIGIT = re.compile("[0-9]")
+WORDY = re.compile(r"\w")
 #: Leading words that choose a leaf.
 DEPTH = 3
-#: Share of a line's words that must be constant for its template to count.
+#: Share of a line's words behind the leading ones that must be constant for its template to count.
 CONSTANT = 0.6
+#: Shorter lines need more documents than ``min_docs``, as a line of one word needs so many times more.
+SHORT = 6
+#: Share of all documents that a line of one word must be in; each further word needs a quarter of that.
+CHANCE = 0.01
 #: A word is constant if so large a share of the lines that agree in these words have it.
 AGREEING = 0.5
 #: Share of a document's other words that must tell it apart; with less it is a copy.
@@ -41,7 +47,7 @@ APART = 0.2
 
 def parse(docs: DataFrame, min_words: int, with_text: bool = False) -> DataFrame:
     """``(doc, at, words, leaf, line_hash)`` for each line of ``docs(doc, text)`` with
-    words in it, and its text on request. Words with digits are masked in lines of
+    a letter or digit in it, and its text on request. Words with digits are masked in lines of
     ``min_words`` or more; a shorter line has a leaf of its own. ``at`` numbers the
     lines of a document from 0."""
 
@@ -53,7 +59,8 @@ def parse(docs: DataFrame, min_words: int, with_text: bool = False) -> DataFrame
                 for text in some["text"]:
                     before = len(found)
                     for at, line in enumerate(text.split("\n")):
-                        if words := line.split():
+                        if WORDY.search(line):
+                            words = line.split()
                             short = len(words) < min_words
                             if not short and DIGIT.search(line):
                                 words = ["*" if DIGIT.search(w) else w for w in words]
@@ -82,12 +89,12 @@ def templates(docs: DataFrame, lines: DataFrame, min_docs: int, min_words: int)
     plain = leaves.where("line_hash = other").select("line_hash", F.col("leaf").alias("template"))
     kinds = parse(docs, min_words, with_text=True).join(leaves.where("line_hash <> other").select("leaf"), "leaf")
     kinds = kinds.groupBy("leaf", "words", "line_hash", "line").agg(F.count("*").alias("n"))
-    kinds = kinds.select("leaf", "words", "line_hash", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    kinds = kinds.select("leaf", "words", "line_hash", "n", F.posexplode(F.split("line", " ")).alias("place", "word")).where(F.col("place") >= DEPTH)
     kinds = kinds.select("leaf", "words", "line_hash", "n", F.xxhash64("place", "word").alias("word")).checkpoint()
     common = kinds.groupBy("leaf", "word").agg(F.sum("n").alias("lines")).where(F.col("lines") >= min_docs)
     constant = kinds.join(common, ["leaf", "word"]).groupBy("leaf", "words", "line_hash").agg(
         F.sort_array(F.collect_list(F.struct("lines", "word")), asc=False).alias("common"))
-    needed = F.ceil(CONSTANT * F.col("words")).cast("int")
+    needed = F.greatest(F.ceil(CONSTANT * (F.col("words") - DEPTH)), F.lit(1)).cast("int")
     constant = constant.where(F.size("common") >= needed).withColumn("agreeing", F.element_at("common", needed)["lines"])
     fixed = F.filter("common", lambda w: w["lines"] >= AGREEING * F.col("agreeing"))
     return plain.union(constant.select("line_hash", F.xxhash64("leaf", F.array_sort(F.transform(fixed, lambda w: w["word"])))))
@@ -108,23 +115,24 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame
     lines = lines.where(F.col("docs") >= min_docs).join(spread, "doc")
     apart = F.filter("spread", lambda s: s["docs"] * min_docs <= F.col("docs"))
     total = lambda part: F.aggregate(apart, F.lit(0.0), lambda sum_, s: sum_ + part(s))
-    lines = lines.select("doc", "at", "template", (F.col("all_words") - F.col("words")).alias("others"),
+    lines = lines.select("doc", "at", "template", "words", (F.col("all_words") - F.col("words")).alias("others"),
                          total(lambda s: s["words"]).alias("apart"), total(lambda s: s["words"] / s["docs"]).alias("once"))
     # Each of n copies counts as an n-th of a document.
     part = F.when((F.col("apart") > 0) & (F.col("apart") >= APART * F.col("others")), F.col("once") / F.col("apart")).otherwise(0)
-    lines = lines.select("doc", "at", "template", part.alias("part")).checkpoint()
-    shared = lines.groupBy("template", "doc").agg(F.max("part").alias("part")).groupBy("template").agg(
-        F.round(F.sum("part") + F.max(F.when(F.col("part") == 0, 1).otherwise(0)), 6).alias("sources"))
-    return lines.join(shared.where(F.col("sources") >= min_docs), "template").select("doc", "at")
+    lines = lines.select("doc", "at", "template", "words", part.alias("part")).checkpoint()
+    shared = lines.groupBy("template", "doc").agg(F.max("part").alias("part"), F.max("words").alias("words")).groupBy("template").agg(
+        F.round(F.sum("part") + F.max(F.when(F.col("part") == 0, 1).otherwise(0)), 6).alias("sources"), F.max("words").alias("words"))
+    needed = F.greatest(min_docs * F.ceil(SHORT / F.col("words")), docs.count() * CHANCE / F.pow(F.lit(4.0), F.col("words") - 1))
+    return lines.join(shared.where(F.col("sources") >= needed).select("template"), "template").select("doc", "at")
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 3, min_words: int = 3, dropped: str = "n_dropped") -> DataFrame:
     """``docs`` with the recurring lines cut out of ``text`` and counted in ``dropped``.
 
-    A template recurs if ``min_docs`` unrelated documents have it; lines under
+    A template of six words or more recurs if ``min_docs`` unrelated documents have it, a shorter one if more have; lines under
     ``min_words`` words recur by their exact words. The other lines keep their order and exact
     text. A null text stays null and a document may end up empty. Rows with equal
-    keys are taken as parts of one document.
+    keys are taken as parts of one document. An existing column ``dropped`` is replaced.
     """
     gone = recurring_lines(docs.select(F.col(key).alias("doc"), text_or_empty(text).alias("text")), min_docs, min_words)
     gone = gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("at").alias("_gone"))

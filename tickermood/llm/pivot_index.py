@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -120,6 +121,24 @@ def compare_lists(listed: DataFrame, threshold: float) -> DataFrame:
     return tiles.mapInPandas(compare, "point long, links long, root long")
 
 
+def linked(points: DataFrame, threshold: float, nearest: int) -> DataFrame:
+    """``(vector, links, component)`` for different vectors of one length."""
+    wanted = pivot_count(points.count())
+    sample = points.orderBy(F.xxhash64("point"), "point").limit(wanted).select("vector").collect()
+    if len(sample) > 1:
+        pivots = unit(r["vector"] for r in sample)
+        described = describe(points, pivots, nearest).checkpoint()
+        found = compare_lists(inverted_lists(described, nearest, len(pivots)), threshold)
+        groups = components(found.select(F.col("point").alias("a"), F.col("root").alias("b")))
+        grouped = groups.union(groups.select("component", "component").distinct()).toDF("point", "list")
+        links = compare_lists(points.join(grouped, "point"), threshold).groupBy("point").agg(F.sum("links").alias("links"))
+        points = points.join(links, "point", "left").join(groups, F.col("point") == F.col("node"), "left")
+    else:
+        points = points.withColumns({"links": F.lit(0).cast("long"), "component": F.lit(None).cast("long")})
+    return points.select("vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+                         F.coalesce("component", "point").alias("component"))
+
+
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95, nearest: int = 6) -> DataFrame:
     """``(key, n_links, component_id, kept)`` for every row of ``vectors``.
 
@@ -127,29 +146,15 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     more. ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest key reachable by links, and ``kept`` marks the row that bears it.
     Vectors that are null, empty, zero or hold null or non-finite numbers link with
-    nothing, and neither do those of another length than most. Other columns of
+    nothing, and vectors only with others of their length. Other columns of
     ``vectors`` are ignored.
     """
     rows = vectors.select(F.col(key).alias("_key"), F.col(vector).alias("_vector"))
     finite = F.forall("_vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False)))
     usable = rows.where(finite & F.exists("_vector", lambda x: x != 0))
-    usual = usable.groupBy(F.size("_vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = usable.where(F.size("_vector") == (usual["size"] if usual else 0))
     points = usable.groupBy(F.col("_vector").alias("vector")).agg(F.min("_key").alias("point"), F.count("*").alias("copies")).checkpoint()
-    wanted = pivot_count(points.count())
-    sample = points.orderBy(F.xxhash64("point"), "point").limit(wanted).select("vector").collect()
-    if len(sample) > 1:
-        pivots = unit(r["vector"] for r in sample)
-        described = describe(points, pivots, nearest).checkpoint()
-        found = compare_lists(inverted_lists(described, nearest, len(pivots)), threshold)
-        groups = components(found.select(F.col("point").alias("a"), F.col("root").alias("b")))
-        grouped = groups.union(groups.select("component", "component").distinct()).toDF("point", "list")
-        links = compare_lists(points.join(grouped, "point"), threshold).groupBy("point").agg(F.sum("links").alias("links"))
-        points = points.join(links, "point", "left").join(groups, F.col("point") == F.col("node"), "left")
-    else:
-        points = points.withColumns({"links": F.lit(0).cast("long"), "component": F.lit(None).cast("long")})
-    points = points.select("vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
-                           F.coalesce("component", "point").alias("component"))
+    lengths = [r["length"] for r in points.select(F.size("vector").alias("length")).distinct().collect()]
+    points = reduce(DataFrame.union, [linked(points.where(F.size("vector") == n), threshold, nearest) for n in lengths] or [linked(points, threshold, nearest)])
     out = rows.join(points, F.col("_vector") == F.col("vector"), "left")
     component = F.coalesce("component", "_key")
     return out.select(F.col("_key").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
