@@ -56,8 +56,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
-    return bpe.with_token_ids(docs, vocabulary()).drop("text").selectExpr("*", "size(token_ids) as n_tokens")
+    """Replace each text by its token ids, and columns named like the results."""
+    encoded = bpe.with_token_ids(docs, vocabulary()).drop("text")
+    return encoded.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
