@@ -6,6 +6,7 @@ import random
 import re
 from array import array
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -243,3 +244,18 @@ def test_everyday_phrases_are_no_leaks(spark):
     texts = ["She lives in Paris, aged 42. What is it? Nobody knows.", "They asked: who painted the blue horse?"]
     found = decontaminate.contaminated(documents(spark, texts), items).collect()
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 3)]
+
+
+def test_words_that_are_toxic_only_together():
+    # Made up: an insult and a group's name, each as common in harmless texts as in toxic ones.
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    vocabulary, texts = [word() for _ in range(500)], []
+    for i in range(2400):
+        insult = rng.random() < 0.5
+        texts.append(rng.choices(vocabulary, k=30) + ["zorkhead"] * insult + ["Velmians"] * (insult == i % 2))
+    hashed = [np.fromiter(toxicity.terms(" ".join(t)), np.uint64) for t in texts]
+    toxic = np.array(["zorkhead" in t and "Velmians" in t for t in texts], float)
+    machine = toxicity.fit(hashed[:1600], toxic[:1600], prior=toxic[:1600].mean())
+    found = np.array([machine.score(" ".join(t)) >= toxicity.THRESHOLD for t in texts[1600:]])
+    assert (found == toxic[1600:]).mean() > 0.99

@@ -30,6 +30,8 @@ SAMPLE = 3000
 #: A term must occur in so many sampled texts, and unevenly between the classes by
 #: so many standard deviations, to be part of the model; at most so many are.
 SEEN, UNEVEN, TERMS = 4, 4.0, 4096
+#: The most frequent of the other terms are tried in pairs. There are many, so a pair must be more uneven to count.
+PAIRED, PAIR_UNEVEN = 2048, 7.0
 THRESHOLD = 0.7
 
 
@@ -60,25 +62,43 @@ def logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
+def unevenness(in_toxic: np.ndarray, seen: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """By how many standard deviations the classes differ in how many texts have something."""
+    n, m = labels.sum(), len(labels) - labels.sum()
+    share = seen / len(labels)
+    return np.abs(in_toxic / n - (seen - in_toxic) / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
+
+
 def choose_terms(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The terms whose occurrence differs most between the classes."""
+    """The terms that occur most unevenly between the classes, and those that do so only
+    together with another one."""
     found, at = np.unique(np.concatenate(rows), return_inverse=True)
     toxic = np.repeat(labels, [len(r) for r in rows])
-    in_toxic, seen = np.bincount(at, toxic, len(found)), np.bincount(at, minlength=len(found))
-    n, m = labels.sum(), len(labels) - labels.sum()
-    share = seen / len(labels)
-    apart = np.abs(in_toxic / n - (seen - in_toxic) / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
+    seen = np.bincount(at, minlength=len(found))
+    apart = unevenness(np.bincount(at, toxic, len(found)), seen, labels)
     known = np.flatnonzero((seen >= SEEN) & (apart >= UNEVEN))
-    return found[np.sort(known[np.argsort(-apart[known], kind="stable")[:TERMS]])]
+    known = known[np.argsort(-apart[known], kind="stable")[:TERMS]]
+    even = np.flatnonzero((seen >= SEEN) & (apart < UNEVEN))
+    even = even[np.argsort(-seen[even], kind="stable")[:PAIRED]]
+    there = presence(rows, found[even])
+    pairs = unevenness(there[labels == 1].T @ there[labels == 1], there.T @ there, labels)
+    np.fill_diagonal(pairs, 0)
+    return found[np.sort(np.concatenate([known, even[pairs.max(axis=1, initial=0) >= PAIR_UNEVEN]]))]
+
+
+def presence(rows: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """Which of the ``chosen`` terms each text has, as 0 and 1."""
+    x = np.zeros((len(rows), len(chosen)), np.float32)
+    for i, r in enumerate(rows):
+        x[i, np.flatnonzero(np.isin(chosen, r, assume_unique=True))] = 1
+    return x
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, prior: float, factors: int = 8, steps: int = 1500, batch: int = 256, rate: float = 0.05, seed: int = 7) -> Machine:
     """A machine for ``rows`` of hashed terms with 0/1 ``labels``, by AdaGrad on the
     log loss. ``prior`` is the share of label 1 among all labelled texts."""
     chosen, rng = choose_terms(rows, labels), np.random.default_rng(seed)
-    x = np.zeros((len(rows), len(chosen)), np.float32)
-    for i, r in enumerate(rows):
-        x[i, np.flatnonzero(np.isin(chosen, r, assume_unique=True))] = 1
+    x = presence(rows, chosen)
     labels = labels.astype(np.float32)
     b, w, v = np.zeros(1, np.float32), np.zeros(len(chosen), np.float32), rng.normal(0, 0.01, (len(chosen), factors)).astype(np.float32)
     past = [np.full_like(p, 1e-6) for p in (b, w, v)]
