@@ -81,9 +81,13 @@ def choose_terms(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     even = np.flatnonzero((seen >= SEEN) & (apart < UNEVEN))
     even = even[np.argsort(-seen[even], kind="stable")[:PAIRED]]
     there = presence(rows, found[even])
-    pairs = unevenness(there[labels == 1].T @ there[labels == 1], there.T @ there, labels)
-    np.fill_diagonal(pairs, 0)
-    return found[np.sort(np.concatenate([known, even[pairs.max(axis=1, initial=0) >= PAIR_UNEVEN]]))]
+    in_toxic, strongest = there[labels == 1], np.zeros(len(even))
+    for start in range(0, len(even), 128):  # all pairs at once would take much memory
+        some = slice(start, start + 128)
+        pairs = unevenness(in_toxic[:, some].T @ in_toxic, there[:, some].T @ there, labels)
+        pairs[np.arange(len(pairs)), np.arange(len(pairs)) + start] = 0
+        strongest[some] = pairs.max(axis=1)
+    return found[np.sort(np.concatenate([known, even[strongest >= PAIR_UNEVEN]]))]
 
 
 def presence(rows: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
