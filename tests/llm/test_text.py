@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tickermood.llm import bpe, decontaminate, license_scan, line_templates, simhash, token_counts, toxicity
-from tickermood.llm.license_texts import NOTICES
+from tickermood.llm.license_texts import LICENSES
 
 ODD = [None, "", " ", "\n\n", "\x1c.\x1c", "a  b\t　c", "<|endoftext|> x", "é́ 日本\U0001f600", "ab" * 4000, "word " * 30_000]
 
@@ -188,22 +188,58 @@ def test_questions_in_several_blocks_give_the_same(spark, monkeypatch):
     assert sorted(decontaminate.contaminated(docs, questions).collect()) == sorted(whole) and len(whole) == 2
 
 
-def test_every_notice_is_recognised_and_differences_listed(spark):
-    texts = [f"Some words come first. {n} And others follow." for n in NOTICES.values()]
-    texts += [NOTICES["MIT (text)"].replace("free of charge", "at no cost"), "The license of the driver had expired.", *ODD]
-    got = license_scan.license_notices(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [(r["doc_id"], r["license"]) for r in got] == [*enumerate(NOTICES), (len(NOTICES), "MIT (text)")]
-    assert all(r["exact"] for r in got[:-1])
-    assert all(texts[r["doc_id"]][r["start_at"] : r["end_at"]] in texts[r["doc_id"]] for r in got)
-    assert (got[-1]["missing"], got[-1]["added"]) == (["free", "of", "charge"], ["at", "no", "cost"])
+GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the {} as published by the Free Software "
+    "Foundation; either version {} of the License, or (at your option) any later version."
+)
+LICENSED = {
+    "SPDX-License-Identifier: MIT": "MIT",
+    "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+    "SPDX-License-Identifier: MIT-0": None,
+    "License: BSD-3-Clause": "BSD-3-Clause",
+    "Licensed under the MIT License.": "MIT",
+    "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+    "Released under the GPLv3.": "GPL-3.0",
+    "Licensed under CC BY 3.0.": "CC-BY-3.0",
+    "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "All rights reserved.": "All rights reserved",
+    GNU.format("GNU General Public License", "2"): "GPL-2.0",
+    GNU.format("GNU General Public License", "3"): "GPL-3.0",
+    GNU.format("GNU Lesser General Public License", "2.1"): "LGPL-2.1",
+    GNU.format("GNU Affero General Public License", "3"): "AGPL-3.0",
+    "The license of the driver had expired. She studied at MIT and knows her rights.": None,
+}
+
+
+def test_licences_are_told_apart_by_name_and_version(spark):
+    # Made-up words around each notice.
+    around = "Some ordinary words come first, on a long walk by the river and through the old town. "
+    texts = [f"{before}{notice} {after}" for notice in LICENSED for before, after in (("", ""), (3 * around, 3 * around))]
+    got = license_scan.license_notices(documents(spark, texts + ODD)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["license"]) for r in got] == [(i, n) for i, n in enumerate(n for n in LICENSED.values() for _ in "ab") if n]
+
+
+def test_every_wording_is_found_whole_and_its_differences_listed():
+    for known in LICENSES:
+        for wording in known.texts:
+            notice = wording.replace("§", known.example).replace("#", "version 3")
+            (name, start, end, saved, missing, added), = license_scan.scan(f"Words before. {notice} Words after.")
+            assert name.startswith(known.id) and saved > 0 and not missing and not added
+            assert start == len("Words before. ") and len(notice) - 2 <= end - start <= len(notice)
+    changed = LICENSES[0].texts[0].replace("free of charge", "at no cost")
+    assert [(n[0], *n[4:]) for n in license_scan.scan(changed)] == [("MIT", ["free", "of", "charge"], ["at", "no", "cost"])]
 
 
 def test_short_notices_beside_changed_long_ones():
     # Made up: every third word of the long texts is another one, so none of them is a notice any more.
-    changed = [" ".join("word" if i % 3 == 0 else w for i, w in enumerate(n.split())) for n in NOTICES.values() if len(n) > 150]
-    for name in ("All rights reserved", "CC-BY-4.0", "MIT"):
+    long = [t for known in LICENSES for t in known.texts if len(t) > 150]
+    changed = [" ".join("word" if i % 3 == 0 else w for i, w in enumerate(t.split())) for t in long]
+    for notice, name in (("All rights reserved.", "All rights reserved"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Released under the MIT License.", "MIT")):
         for before in (changed[:1], changed):
-            assert [n[0] for n in license_scan.scan(" ".join([*before, NOTICES[name], *before]))] == [name]
+            assert [n[0] for n in license_scan.scan(" ".join([*before, notice, *before]))] == [name]
+            assert [n[0] for n in license_scan.scan(" ".join([notice, *before, notice, notice]))] == [name] * 3
 
 
 def test_pairs_of_words_decide_toxicity(spark):
