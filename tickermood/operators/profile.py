@@ -8,10 +8,12 @@ pair. Nothing is collected to the driver except the schema.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
-from tickermood.functions.stats import normal_interval, pearson
+from tickermood.functions.stats import nan_to_null, normal_interval, pearson
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -76,17 +78,26 @@ def _bucket_of(df: DataFrame, buckets: int) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], qs=QUARTILES, buckets: int = 1024) -> DataFrame:
-    """Exact quantiles with linear interpolation at ``q*(n-1)``, one row per column
-    (``column``, ``count`` and ``q0``, ``q1``, ... in the order of ``qs``).
+    """Exact quantiles of ``columns``, one row per column: see ``quantiles_of_values``."""
+    return quantiles_of_values(unpivot({c: F.col(c) for c in columns}, df), qs, buckets)
+
+
+def unpivot(values: dict[str, Column], df: DataFrame) -> DataFrame:
+    """``(column, value)`` for every present value."""
+    entries = [F.struct(F.lit(name).alias("column"), value.cast("double").alias("value")) for name, value in values.items()]
+    return df.select(_rows(entries)).where(F.col("value").isNotNull())
+
+
+def quantiles_of_values(long: DataFrame, qs=QUARTILES, buckets: int = 1024) -> DataFrame:
+    """Exact quantiles with linear interpolation at ``q*(n-1)``, one row per ``column``
+    of ``long`` (``column``, ``count`` and ``q0``, ``q1``, ... in the order of ``qs``).
 
     Distributed selection instead of one buffer of every distinct value:
     approximate quantiles cut each column into about ``buckets`` value ranges;
     per-range counts give each range's rank offset; only values in the ranges
-    holding a wanted rank are shuffled, as (value, count), and ranked exactly.
+    holding a wanted rank are shuffled, as (value, count), and ranked exactly. All
+    columns share these passes, however many there are.
     """
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]))
-    ).where(F.col("value").isNotNull())
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = long.groupBy("column").agg(
         F.count(F.lit(1)).alias("n"),
@@ -178,6 +189,61 @@ def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True
     )
 
 
+def seconds_or_number(field: T.StructField) -> Column | None:
+    """A column as double: numbers as they are but for NaN, dates and times as seconds
+    since 1970-01-01 UTC, None for other types."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.NumericType):
+        return nan_to_null(c.cast("double"))
+    if isinstance(field.dataType, T.DateType):
+        return F.unix_date(c) * F.lit(86_400.0)
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(c) / F.lit(1e6)
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), c) / F.lit(1e6)
+    return None
+
+
+def stored_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: its rows, missing values (NULL or NaN) and the
+    statistics of ``describe``, for dates and times in seconds and without deviation.
+
+    Each table is aggregated once for everything but the quartiles, and the
+    quartiles of all columns of all tables are selected together. Text and list
+    columns, and columns without values, have NULL statistics; an empty table has a
+    row for each of its columns.
+    """
+    reports, values = [], []
+    for name, df in tables.items():
+        numbers = {f.name: seconds_or_number(f) for f in df.schema.fields}
+        aggs, rows = [F.count(F.lit(1)).alias("_rows")], []
+        none = F.lit(None).cast("double")
+        for i, f in enumerate(df.schema.fields):
+            x = numbers[f.name]
+            aggs.append(F.count(F.col(f"`{f.name}`") if x is None else x).alias(f"_n{i}"))
+            stats = {"mean": none, "min": none, "max": none, "std": none}
+            if x is not None:
+                kinds = {"mean": F.avg, "min": F.min, "max": F.max} | ({"std": F.stddev_samp} if isinstance(f.dataType, T.NumericType) else {})
+                aggs += [kind(x).alias(f"_{stat}{i}") for stat, kind in kinds.items()]
+                stats |= {stat: F.col(f"_{stat}{i}") for stat in kinds}
+            missing = F.col("_rows") - F.col(f"_n{i}")
+            rows.append(F.struct(
+                F.lit(name).alias("table_name"), F.lit(f.name).alias("column"), F.col("_rows").alias("row_count"), missing.alias("missing_count"),
+                F.try_divide(F.lit(100.0) * missing, F.col("_rows").cast("double")).alias("missing_percent"),
+                *[c.alias(stat) for stat, c in stats.items()],
+            ))
+        reports.append(df.agg(*aggs).select(_rows(rows)))
+        present = {f"{name}.{c}": x for c, x in numbers.items() if x is not None}
+        values.append(unpivot(present or {name: F.lit(None)}, df))
+    report = functools.reduce(DataFrame.unionAll, reports)
+    found = quantiles_of_values(functools.reduce(DataFrame.unionAll, values)).withColumnRenamed("column", "_of")
+    # One row for each column.
+    return report.join(F.broadcast(found), F.concat_ws(".", "table_name", "column") == F.col("_of"), "left").select(
+        "table_name", "column", "row_count", "missing_count", "missing_percent", "mean", "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max", "std",
+    )
+
+
 def approx_quartiles(df: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
     return describe(df, columns, exact=False, accuracy=accuracy).select("column", "count", "p25", "p50", "p75")
 

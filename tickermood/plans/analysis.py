@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickermood import workspace
 from tickermood.operators import profile as R
 from tickermood.plans import common as C
+from tickermood.sources.tables import read_table
 
 DAILY_MEASURES = ["close", "count_positive", "count_negative", "count_total", "positive_ratio", "activity_count"]
 TREND_PAIRS = [("positive_ratio", "close"), ("activity_count", "close"), ("count_total", "close")]
@@ -73,3 +74,12 @@ def profile_merged_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or workspace.job_dir(spark, "profile_merged_table")
     merged = C.write_table(C.merged_table(spark, tables_dir), workspace.join(out_dir, "merged"))
     return profile_job(spark, merged, out_dir)
+
+
+def stored_table_report(spark: SparkSession, tables_dir: str, merged_path: str | None = None) -> DataFrame:
+    """Rows, missing values and statistics of every column of the landed tables and of
+    the merged table that the merge job has written, as they are stored."""
+    merged_path = merged_path or workspace.join(workspace.table_dir(spark, "merge_market_sentiment", tables_dir), "merged")
+    landed = ("price_bars", "forum_posts", "forum_comments", "forums", "instruments")
+    tables = {name: read_table(spark, tables_dir, name) for name in landed}
+    return R.stored_columns(tables | {"merged": spark.read.parquet(merged_path)})
