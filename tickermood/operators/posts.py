@@ -49,35 +49,35 @@ def latest_comments(comments: DataFrame, columns=COMMENT_COLUMNS) -> DataFrame:
     return latest_by_key(comments, "comment_id", list(columns))
 
 
-def top_level(comments: DataFrame) -> DataFrame:
-    """Top-level comments (no parent) with the columns a roll-up needs."""
-    return comments.where(F.col("parent_id").isNull()).select("post_id", "position", "comment_id", "body", "parent_id")
+def top_level(comments: DataFrame, *more: str) -> DataFrame:
+    """Top-level comments (no parent) with the columns a roll-up needs, and ``more``."""
+    return comments.where(F.col("parent_id").isNull()).select("post_id", "position", "comment_id", "body", "parent_id", *more)
 
 
 def comment_rollup(comments: DataFrame, cap: int = 100, separator: str = SEPARATOR,
-                   with_counts: bool = True) -> DataFrame:
-    """Per post: its first ``cap`` top-level comments by (position, comment_id)
+                   with_counts: bool = True, by: tuple[str, ...] = ("post_id",)) -> DataFrame:
+    """Per post (or other group ``by``): its first ``cap`` top-level comments by (position, comment_id)
     joined with ``separator``; NULL bodies count as ''. ``comments`` must already
-    hold one row per comment. Returns post_id, comments, n_joined and, with
+    hold one row per comment and group. Returns the group, comments, n_joined and, with
     ``with_counts``, n_top_level (the count before the cap)."""
-    top = comments.where(F.col("parent_id").isNull()).select("post_id", "position", "comment_id", "body")
-    w = Window.partitionBy("post_id").orderBy("position", "comment_id")
+    top = comments.where(F.col("parent_id").isNull()).select(*by, "position", "comment_id", "body")
+    w = Window.partitionBy(*by).orderBy("position", "comment_id")
     # row_number <= cap plans as a partial WindowGroupLimit before the shuffle.
     firsts = top.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
-    joined = firsts.groupBy("post_id").agg(
+    joined = firsts.groupBy(*by).agg(
         F.array_sort(
             F.collect_list(F.struct("position", "comment_id", F.coalesce(F.col("body"), F.lit("")).alias("body")))
         ).alias("_items")
     )
     out = joined.select(
-        "post_id",
+        *by,
         F.array_join(F.transform("_items", lambda s: s["body"]), separator).alias("comments"),
         F.size("_items").alias("n_joined"),
     )
     if not with_counts:
         return out
-    counts = top.groupBy("post_id").agg(F.count(F.lit(1)).alias("n_top_level"))
-    return out.join(counts, "post_id")
+    counts = top.groupBy(*by).agg(F.count(F.lit(1)).alias("n_top_level"))
+    return out.join(counts, [*by])
 
 
 def post_records(posts_latest: DataFrame, rollup: DataFrame) -> DataFrame:

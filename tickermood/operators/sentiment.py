@@ -51,14 +51,24 @@ def lexicon_labels(cleaned: DataFrame, text: str = "cleaned_comments", date_col:
         neg.alias("neg_hits"),
         blank.alias("_blank"),
     )
-    label = (
-        F.when(F.col("_blank"), "Negative")
-        .when(F.col("pos_hits") > F.col("neg_hits"), "Positive")
-        .when(F.col("neg_hits") > F.col("pos_hits"), "Negative")
-        .when(F.col("pos_hits") > 0, "Negative")
+    return labelled.withColumn("sentiment", lexicon_rule(F.col("pos_hits"), F.col("neg_hits"), F.col("_blank"))).drop("_blank")
+
+
+def lexicon_rule(pos_hits: Column, neg_hits: Column, blank: Column) -> Column:
+    """The label that ``lexicon_labels`` gives for counted words."""
+    return (
+        F.when(blank, "Negative")
+        .when(pos_hits > neg_hits, "Positive")
+        .when(neg_hits > pos_hits, "Negative")
+        .when(pos_hits > 0, "Negative")
         .otherwise("Positive")
     )
-    return labelled.withColumn("sentiment", label).drop("_blank")
+
+
+def lexicon_sentiment(cleaned: Column) -> Column:
+    """The label of one cleaned text."""
+    tokens = F.split(cleaned, " ")
+    return lexicon_rule(_count_in(tokens, POSITIVE_WORDS), _count_in(tokens, NEGATIVE_WORDS), F.length(F.trim(cleaned)) == 0)
 
 
 def softmax3(l0: Column, l1: Column, l2: Column) -> tuple[Column, Column, Column]:
