@@ -126,3 +126,43 @@ def asof_join_by_key(
         calendar, (F.col(key) == F.col("_rkey")) & (F.col(left_date) == F.col("_day")), "left"
     ).drop("_rkey", "_day")
     return joined.withColumnRenamed("_rdate", matched_date)
+
+
+def asof_join_times(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    matched_time: str = "matched_time",
+    range_seconds: int = 86_400,
+) -> DataFrame:
+    """Each left row with the values of the latest right row of its ``key`` at or before its
+    timestamp, and that row's time; NULLs if there is none, or if key or time is NULL.
+
+    Of right rows at the same time, the one with the greatest values in column order counts. Both
+    sides are merged in time ranges of ``range_seconds``, so a busy key is spread over as many tasks
+    as it has ranges; the last right row before each range is carried into it. Either side may be of
+    any size. Both are read twice, and their other columns must have different names.
+    """
+    values = [c for c in right.columns if c not in (key, right_time)]
+
+    def placed(df: DataFrame, time: str, row) -> DataFrame:
+        span = F.floor(F.unix_micros(time) / (range_seconds * 1_000_000))
+        return df.select(F.col(key).alias("_key"), span.alias("_range"), F.col(time).alias("_at"), row)
+
+    lefts = placed(left, left_time, F.struct(*left.columns).alias("_left"))
+    known = F.struct(F.col(right_time).alias("_time"), *values).alias("_right")
+    rights = placed(right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()), right_time, known)
+    # One row per key and range that either side has.
+    last = rights.select("_key", "_range", "_right").unionByName(lefts.select("_key", "_range"), allowMissingColumns=True)
+    last = last.groupBy("_key", "_range").agg(F.max("_right").alias("_right"))
+    earlier = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.withColumn("_right", F.last("_right", ignorenulls=True).over(earlier)).where(
+        F.col("_right").isNotNull() & F.col("_range").isNotNull())
+    # Within a range: the carried row, then right rows before left rows of the same time.
+    events = lefts.unionByName(rights, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    so_far = Window.partitionBy("_key", "_range").orderBy(F.asc_nulls_first("_at"), F.col("_left").isNotNull(), "_right").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    matched = events.withColumn("_found", F.last("_right", ignorenulls=True).over(so_far)).where(F.col("_left").isNotNull())
+    return matched.select("_left.*", F.col("_found._time").alias(matched_time), *[F.col("_found")[c].alias(c) for c in values])

@@ -9,6 +9,7 @@ from tickermood.functions.dates import MICROS_PER_DAY
 from tickermood.functions.text import clean_text
 from tickermood.operators import posts as P
 from tickermood.operators import sentiment as S
+from tickermood.operators.asof import asof_join_times
 from tickermood.plans import common as C
 from tickermood.sources.tables import read_table
 
@@ -72,3 +73,13 @@ def sentiment_signal_returns(spark: SparkSession, tables_dir: str, out_dir: str
     means = [f(F.col(f"return_{n}")).alias(f"{name}_{n}") for n in HOLD for name, f in (("mean_return", F.avg), ("n_return", F.count))]
     C.write_table(found.groupBy("ticker", "sentiment").agg(F.count("*").alias("n_posts"), *means), workspace.join(out_dir, "summary"))
     return found
+
+
+def last_close_at_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post and instrument that it names, with the latest close known when it was written."""
+    posts = C.current_posts(spark, tables_dir, ["post_id", "title", "body", "created_utc"]).checkpoint()
+    named = P.mentions(posts, P.instrument_aliases(read_table(spark, tables_dir, "instruments")))
+    named = named.join(posts.select("post_id", F.timestamp_seconds("created_utc").alias("created_at")), "post_id")
+    closes = known_closes(read_table(spark, tables_dir, "price_bars"))
+    closes = closes.select("ticker", F.timestamp_micros("known").alias("known_at"), F.col("entry_close").alias("last_close"))
+    return asof_join_times(named, closes, "ticker", "created_at", "known_at", "close_known_at")
