@@ -71,7 +71,7 @@ def profile_job(spark: SparkSession, merged: DataFrame, out_dir: str) -> DataFra
 def profile_merged_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report job: reads the merged table once (written first) and writes
     every report."""
-    out_dir = out_dir or workspace.job_dir(spark, "profile_merged_table")
+    out_dir = out_dir or workspace.table_dir(spark, "profile_merged_table", tables_dir)
     merged = C.write_table(C.merged_table(spark, tables_dir), workspace.join(out_dir, "merged"))
     return profile_job(spark, merged, out_dir)
 

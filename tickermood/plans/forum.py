@@ -15,7 +15,7 @@ from tickermood.sources.tables import read_table
 
 def dedup_forum_comments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current row per comment (latest fetch), written as the comments table."""
-    out_dir = out_dir or workspace.job_dir(spark, "dedup_forum_comments")
+    out_dir = out_dir or workspace.table_dir(spark, "dedup_forum_comments", tables_dir)
     return C.write_table(C.current_comments(spark, tables_dir), workspace.join(out_dir, "comments"))
 
 
@@ -75,7 +75,7 @@ def clean_forum_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
                       raw: DataFrame | None = None) -> DataFrame:
     """Cleaned posts (raw columns kept), written as the cleaned posts table. Pass
     ``raw`` posts where they are already landed."""
-    out_dir = out_dir or workspace.job_dir(spark, "clean_forum_posts")
+    out_dir = out_dir or workspace.table_dir(spark, "clean_forum_posts", tables_dir)
     raw = C.raw_posts(spark, tables_dir) if raw is None else raw
     return C.write_table(S.clean_posts(raw), workspace.join(out_dir, "cleaned_posts"))
 

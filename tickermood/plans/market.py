@@ -174,7 +174,7 @@ def series_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged table sorted by ticker then date, written in that order."""
-    out_dir = out_dir or workspace.job_dir(spark, "sort_series")
+    out_dir = out_dir or workspace.table_dir(spark, "sort_series", tables_dir)
     ordered = B.sort_series(C.merged_table(spark, tables_dir).select("ticker", "date", "close"))
     path = workspace.join(out_dir, "sorted")
     ordered.write.mode("overwrite").parquet(path)
