@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tickermood.operators import features as FT
 from tickermood.operators import network as NN
 from tickermood.operators import splits as SP
+from tickermood.plans import forecasting as FC
 
 
 def _examples(spark, n, tickers=("A", "B", "C")):
@@ -137,3 +138,17 @@ def test_training_with_parameter_averaging_over_partitions(spark):
     baseline = val.select(F.avg(0.5 * (F.col("target") - mean_t) ** 2)).first()[0]
     assert best[2] < baseline
     assert all(h[3] <= 1e-3 for h in history)
+
+
+def test_successive_windows_are_kept_once():
+    days = np.random.default_rng(2).normal(size=(100, 20)).astype(np.float32)
+    ends = [30, 31, 34, 35, 60, 99]
+    windows = np.stack([days[e - 30:e].ravel() for e in ends] + [np.full(600, np.nan, np.float32)])
+    values, starts = NN.overlaid(windows)
+    # Days 0 to 59, then 69 to 98, which continue none of them, and the missing values.
+    assert len(values) == (60 + 30 + 30) * 20
+    np.testing.assert_array_equal(np.stack([values[s:s + 600] for s in starts]), windows)
+
+
+def test_more_examples_lengthen_tasks_beyond_a_number():
+    assert [FC.training_tasks(n) for n in (0, 2000, 2001, 50_000_000)] == [1, 1, 2, FC.MOST_TASKS]
