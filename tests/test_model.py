@@ -26,6 +26,13 @@ def test_split_sizes_exact_and_repeatable(spark):
     assert a != c
 
 
+def test_rows_are_split_where_they_are(spark):
+    ex = _examples(spark, 104).unionByName(spark.createDataFrame([(None, dt.date(2020, 1, 1))], "ticker string, date date")).repartition(3)
+    got = SP.random_split_in_place(ex.withColumn("at", F.spark_partition_id()), seed=42).withColumn("now", F.spark_partition_id())
+    assert all(r["at"] == r["now"] for r in got.collect())
+    assert sorted(map(str, got.drop("at", "now").collect())) == sorted(map(str, SP.random_split(ex, seed=42).collect()))
+
+
 def test_time_split_is_ordered(spark):
     ex = _examples(spark, 105)
     got = sorted((r["date"], r["ticker"], r["split"]) for r in SP.time_split(ex).collect())
@@ -140,6 +147,18 @@ def test_training_with_parameter_averaging_over_partitions(spark):
     assert all(h[3] <= 1e-3 for h in history)
 
 
+def test_each_epoch_trains_once_though_the_rate_falls(spark, monkeypatch):
+    x = np.random.default_rng(4).uniform(size=(40, 600)).astype(np.float32)
+    rows = [("T", dt.date(2000, 1, 1) + dt.timedelta(days=i), v.tolist(), float(v[583])) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "ticker string, date date, features array<float>, target float").coalesce(1)
+    trained, one_round = [], NN.run_round
+    monkeypatch.setattr(NN, "run_round", lambda *a: trained.append(a[-1]) or one_round(*a))
+    # Steps this small change no weight, so no epoch makes progress after the first.
+    _, history = NN.train(df.where("date < '2000-02-01'"), df.where("date >= '2000-02-01'"), epochs=7, lr=1e-12)
+    assert [h[3] for h in history] == [1e-12] * 5 + [5e-13] * 2
+    assert trained.count(True) == 7
+
+
 def test_successive_windows_are_kept_once():
     days = np.random.default_rng(2).normal(size=(100, 20)).astype(np.float32)
     ends = [30, 31, 34, 35, 60, 99]
