@@ -159,6 +159,15 @@ def test_each_epoch_trains_once_though_the_rate_falls(spark, monkeypatch):
     assert trained.count(True) == 7
 
 
+def test_parameters_are_added_up_after_one_small_shuffle(spark):
+    sent = [("", "p", i % 3, *range(i, i + NN.COLUMNS)) for i in range(6)]
+    sums = NN.added_up(spark.createDataFrame(sent, NN.STATE_SCHEMA))
+    assert {r["chunk"]: r["c1"] for r in sums.collect()} == {0: 5, 1: 7, 2: 9}
+    plan = sums._jdf.queryExecution().sparkPlan().toString()
+    before_shuffle = plan[plan.index("Exchange" if "Exchange" in plan else "Repartition"):]
+    assert "Aggregate" in plan and "Aggregate" not in before_shuffle
+
+
 def test_successive_windows_are_kept_once():
     days = np.random.default_rng(2).normal(size=(100, 20)).astype(np.float32)
     ends = [30, 31, 34, 35, 60, 99]
