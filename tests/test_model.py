@@ -71,6 +71,16 @@ def test_windows_never_span_tickers(spark):
     assert len(ex[0]["features"]) == 600 and ex[0]["features"][0] == 0.0 and ex[0]["features"][-1] == 29.0
 
 
+def test_each_number_of_a_series_is_made_float_once(spark):
+    rows = [("A", dt.date(2020, 1, 1) + dt.timedelta(days=i), [i / 3, None], i / 3) for i in range(5)]
+    scaled = spark.createDataFrame(rows, "ticker string, date date, features array<double>, close_scaled double")
+    ex = FT.sequence_windows(scaled, n=3)
+    assert ex.schema["features"].dataType.elementType.simpleString() == "float"
+    assert ex.orderBy("date").first()["features"] == [v for i in range(3) for v in (float(np.float32(i / 3)), None)]
+    # A function applied to whole windows would convert each number once for every window that it is part of.
+    assert "lambda" not in ex._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_fixed_weights_forward(spark):
     w = NN.fixed_weights()
     assert w["w1"].shape == (64, 600) and w["w1"][0, 1] == pytest.approx(np.sin(1) / 100)
